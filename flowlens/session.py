@@ -8,6 +8,8 @@ all rows) and turns joins into broadcasts when a side proves small.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings applied by build_session; a cluster deployment passes its own
@@ -44,14 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that persist tables or cut lineage write below this folder, which a
-    cluster points at shared storage. It is read from the session and never
-    invented here.
+    cluster points at shared storage. It is read from the session. Only a
+    local-mode session without the setting (a test or a laptop run) gets a
+    fresh scratch folder of its own; a cluster session without it is an error,
+    because a machine-local folder is not visible to other executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        value = tempfile.mkdtemp(prefix="flowlens-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
