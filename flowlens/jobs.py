@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.plans import approx as A
 from flowlens.plans import breakdown as B
 from flowlens.plans import customers as C
+from flowlens.plans import hygiene as H
+from flowlens.plans import ingest as I
 from flowlens.plans import report as R
+from flowlens.plans import timeseries as TS
 from flowlens.session import job_dir
 from flowlens.sources import append_missing, load_tables, replace_partitions, replace_table, write_text_document
 
@@ -179,3 +183,185 @@ def daily_duty_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = R.daily_duty_reports(t.flows, t.accounts, t.drop_reasons, t.regions)
     stored = replace_partitions(reports, f"{job_dir(spark, 'daily_duty_reports')}/table", ["day"])
     return stored.select("day", "report")
+
+
+# Time series.
+def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_tables(spark, data_dir).flows
+
+
+def failure_rate_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.failure_rate_by_bucket(_flows(spark, data_dir))
+
+
+def customer_bucket_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.customer_bucket_series(_flows(spark, data_dir))
+
+
+def failure_rate_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.failure_rate_by_hour_of_week(_flows(spark, data_dir))
+
+
+def daily_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.daily_customer_rollup(_flows(spark, data_dir))
+
+
+def customer_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.customer_activity_span(_flows(spark, data_dir))
+
+
+def cumulative_failures_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.cumulative_failures_by_customer(_flows(spark, data_dir))
+
+
+def trailing_24h_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.trailing_24h_failure_rates(_flows(spark, data_dir))
+
+
+def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.week_over_week_change(_flows(spark, data_dir))
+
+
+def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.daily_failure_trend(_flows(spark, data_dir))
+
+
+def failure_spike_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.failure_spike_buckets(_flows(spark, data_dir))
+
+
+def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.failure_episodes(_flows(spark, data_dir))
+
+
+def trimmed_baseline_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.trimmed_baseline_failure_rate(_flows(spark, data_dir))
+
+
+def top_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.top_customers_per_day(_flows(spark, data_dir))
+
+
+def top_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.top_customer_churn(_flows(spark, data_dir))
+
+
+def customer_flow_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.customer_flow_concentration(_flows(spark, data_dir))
+
+
+def customer_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.customer_region_spread(_flows(spark, data_dir))
+
+
+def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.top_customers_per_region(_flows(spark, data_dir))
+
+
+def missing_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.missing_buckets(_flows(spark, data_dir))
+
+
+# Data hygiene.
+def flows_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.flows_duplicate_groups(_flows(spark, data_dir))
+
+
+def flows_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated flows, stored as a table that each run replaces."""
+    deduped = H.flows_deduplicated(_flows(spark, data_dir))
+    return replace_table(deduped, f"{job_dir(spark, 'flows_deduplicated')}/table")
+
+
+def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows go to a clean flow table, the others with their reason to a quarantine table."""
+    marked = H.flows_quarantine(_flows(spark, data_dir))
+    out = job_dir(spark, "flows_quarantine")
+    clean = replace_table(marked.filter("quarantine_reason IS NULL"), f"{out}/clean")
+    held = replace_table(marked.filter("quarantine_reason IS NOT NULL"), f"{out}/quarantine")
+    return clean.unionByName(held)
+
+
+def flows_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows stored partitioned by bucket day; a load replaces only the days it holds."""
+    stored = replace_partitions(H.with_day(_flows(spark, data_dir)), f"{job_dir(spark, 'flows_store_by_day')}/table",
+                                ["day"])
+    return stored.select("bucket_ts", "customer_id", "flows", "error", "drop_reason", "modules", "region_id",
+                         "ingest_ts", "day")
+
+
+def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.late_arrivals_by_day(_flows(spark, data_dir))
+
+
+def flows_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.flows_quality_profile(t.flows, t.drop_reasons, t.regions)
+
+
+def failed_flows_by_drop_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.failed_flows_by_drop_reason(t.flows, t.drop_reasons)
+
+
+def unlisted_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.unlisted_drop_reasons(t.flows, t.drop_reasons)
+
+
+def lookup_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.lookup_key_duplicates(t.drop_reasons, t.regions)
+
+
+def region_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.region_failure_breakdown(t.flows, t.regions)
+
+
+def region_failure_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return H.region_failure_map(t.flows, t.regions)
+
+
+def module_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.module_failure_breakdown(_flows(spark, data_dir))
+
+
+# Flow exports.
+def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed export rows and quarantined lines, stored per export; a rerun adds only exports not yet stored.
+
+    An export is written in one commit with all its lines, so the export id
+    alone tells whether it is stored.
+    """
+    exports = load_tables(spark, data_dir).flow_exports
+    out = job_dir(spark, "flow_export_ingest")
+    append_missing(I.flow_export_quarantine(exports), f"{out}/quarantine", ["export_id"])
+    stored = append_missing(I.flow_export_ingest(exports), f"{out}/flows", ["export_id"])
+    return stored.select(*I.PARSED_COLUMNS)
+
+
+def flow_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.flow_export_audit(load_tables(spark, data_dir).flow_exports)
+
+
+# Approximate aggregates.
+def approx_distinct_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_day(_flows(spark, data_dir))
+
+
+def approx_distinct_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_region(_flows(spark, data_dir))
+
+
+def approx_bucket_flow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_bucket_flow_percentiles(_flows(spark, data_dir))
+
+
+def approx_ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_ingest_lag_percentiles(_flows(spark, data_dir))
+
+
+def approx_heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_heavy_hitter_customers(_flows(spark, data_dir))
