@@ -25,11 +25,13 @@ def name_copies(accounts: DataFrame) -> DataFrame:
 
 
 def with_names(per_customer: DataFrame, accounts: DataFrame, measures: list[str],
-               key: str = "customer_id", extra_keys: tuple[str, ...] = ()) -> DataFrame:
+               key: str = "customer_id", extra_keys: tuple[str, ...] = (),
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach display names to per-customer sums, multiplying them by the account copies.
 
     ``per_customer`` has one row per ``extra_keys + (key,)``. Customers with no
-    account row keep their sums and are named by their id.
+    account row keep their sums and are named by their id. ``carry`` columns
+    are passed through unchanged.
     """
     names = name_copies(accounts)
     joined = per_customer.join(names, per_customer[key] == names["config_id"], "left")
@@ -37,7 +39,7 @@ def with_names(per_customer: DataFrame, accounts: DataFrame, measures: list[str]
     return joined.select(
         *[F.col(k) for k in extra_keys], F.col(key),
         F.coalesce(F.col("name"), F.col(key).cast("string")).alias("name"),
-        *[(F.col(m) * copies).cast("long").alias(m) for m in measures])
+        *[(F.col(m) * copies).cast("long").alias(m) for m in measures], *[F.col(c) for c in carry])
 
 
 def current_accounts(accounts: DataFrame) -> DataFrame:

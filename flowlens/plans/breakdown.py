@@ -25,13 +25,11 @@ from flowlens.operators.filters import for_customers, in_window
 from flowlens.operators.ranking import top_n
 from flowlens.operators.rules import DEFAULT_RULES, EXAMPLE_EXTRA_RULES, CauseRule, metric_column
 from flowlens.operators.scope import cause_scope, conjunction_name, metric_sums
-from flowlens.plans.customers import BUSIEST_ORDER
+from flowlens.plans.customers import busiest_order
 from flowlens.plans.defaults import (DEFAULT_CUSTOMER_IDS, DEFAULT_END, DEFAULT_START, NEXT_END, NEXT_START, TOP_K,
                                      TOP_N)
 
 BREAKDOWN_COLUMNS = ["metric_order", "metric", "flows_count", "total_flows", "percentage", "metric_rank", "value"]
-# Largest top-n list that is broadcast when joined back to per-customer sums.
-MAX_BROADCAST_TOP = 10_000
 
 
 def customer_cause_sums(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
@@ -91,18 +89,22 @@ def customer_cause_profiles(flows, drop_reasons, regions, start=DEFAULT_START, e
                        *[rate(metric_column(r), "total_flows").alias(f"m{r.order}_pct") for r in rules])
 
 
-def ranked_top_customers(per_customer: DataFrame, accounts: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` name groups from per-customer raw sums: customer_rank, customer_id, name, failed and total."""
-    sums = per_customer.select("customer_id", F.col("raw_failed_flows").alias("failed_flows"),
-                               F.col("raw_total_flows").alias("total_flows"))
-    return top_n(with_names(sums, accounts, ["failed_flows", "total_flows"]), n, BUSIEST_ORDER)
-
+def ranked_top_customers(per_customer: DataFrame, accounts: DataFrame, n: int,
+                         rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Top ``n`` name groups from per-customer sums, carrying the scope total and rule sums along.
 
-def _top_with_metrics(per_customer: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    keys = top.select("customer_rank", "customer_id", "name")
-    if n <= MAX_BROADCAST_TOP:
-        keys = F.broadcast(keys)
-    return keys.join(per_customer.drop("raw_total_flows", "raw_failed_flows"), "customer_id")
+    Columns: customer_rank, customer_id, name, failed_flows and total_flows
+    (raw, multiplied by account copies), scope_total_flows and ``m<order>``.
+    Carrying the metric sums through the ranking keeps the plan a single line
+    from the scan: nothing joins back to the per-customer aggregate.
+    """
+    sums = per_customer.select("customer_id", F.col("raw_failed_flows").alias("failed_flows"),
+                               F.col("raw_total_flows").alias("total_flows"),
+                               F.col("total_flows").alias("scope_total_flows"),
+                               *[metric_column(r) for r in rules])
+    named = with_names(sums, accounts, ["failed_flows", "total_flows"],
+                       carry=("scope_total_flows", *[metric_column(r) for r in rules]))
+    return top_n(named, n, busiest_order())
 
 
 def top_customer_breakdown(flows, accounts, drop_reasons, regions, start=DEFAULT_START, end=DEFAULT_END,
@@ -110,13 +112,14 @@ def top_customer_breakdown(flows, accounts, drop_reasons, regions, start=DEFAULT
                            top_k: int | None = None) -> DataFrame:
     """All metrics for each of the window's top customers, from a single pass over the window.
 
-    The per-customer aggregate feeds both the ranking and the metrics, so the
-    plan scans the window once and reuses the aggregate's shuffle.
+    One per-customer aggregate carries both the ranking sums and the rule
+    sums, so the window is scanned once and the ranking feeds the metrics
+    directly.
     """
     per_customer = customer_cause_sums(in_window(flows, start, end), drop_reasons, regions, rules)
-    top = ranked_top_customers(per_customer, accounts, n)
-    joined = _top_with_metrics(per_customer, top, n)
-    return metrics_long(joined, ["customer_rank", "customer_id", "name"], rules, top_k=top_k).select(
+    top = ranked_top_customers(per_customer, accounts, n, rules).drop("total_flows") \
+        .withColumnRenamed("scope_total_flows", "total_flows")
+    return metrics_long(top, ["customer_rank", "customer_id", "name"], rules, top_k=top_k).select(
         "customer_rank", "customer_id", "name", *BREAKDOWN_COLUMNS)
 
 

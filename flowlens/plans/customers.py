@@ -21,7 +21,9 @@ from flowlens.plans.defaults import DEFAULT_END, DEFAULT_START, TOP_N
 
 RANKED_COLUMNS = ["customer_rank", "customer_id", "name", "failed_flows", "total_flows", "percentage",
                   "customer_stats"]
-BUSIEST_ORDER = [F.col("total_flows").desc(), F.col("customer_id").asc(), F.col("name").asc()]
+def busiest_order() -> list:
+    """Total flows descending, then customer id and name ascending."""
+    return [F.col("total_flows").desc(), F.col("customer_id").asc(), F.col("name").asc()]
 
 
 def customer_sums(flows: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
@@ -49,7 +51,7 @@ def top_customers(flows: DataFrame, accounts: DataFrame, start: int = DEFAULT_ST
                   n: int = TOP_N) -> DataFrame:
     """The ``n`` busiest (customer_id, name) groups by total flows; ties by id, then name."""
     groups = with_names(customer_sums(in_window(flows, start, end)), accounts, ["failed_flows", "total_flows"])
-    return _with_rates(top_n(groups, n, BUSIEST_ORDER)).select(*RANKED_COLUMNS)
+    return _with_rates(top_n(groups, n, busiest_order())).select(*RANKED_COLUMNS)
 
 
 def top_customers_by_failed_flows(flows: DataFrame, accounts: DataFrame, start: int = DEFAULT_START,
@@ -67,7 +69,7 @@ def top_customers_current_names(flows: DataFrame, accounts: DataFrame, start: in
     current = current_accounts(accounts).select("config_id", "account")
     sums = customer_sums(in_window(flows, start, end))
     groups = with_names(sums, current, ["failed_flows", "total_flows"])
-    return _with_rates(top_n(groups, n, BUSIEST_ORDER)).select(*RANKED_COLUMNS)
+    return _with_rates(top_n(groups, n, busiest_order())).select(*RANKED_COLUMNS)
 
 
 def top_customers_by_failure_rate(flows: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END,

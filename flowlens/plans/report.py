@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from flowlens.functions import time as T
 from flowlens.functions.columns import rate, strip_ws, summary_line, total
 from flowlens.operators.accounts import with_names
-from flowlens.operators.breakdown import metrics_long
+from flowlens.operators.breakdown import cause_lines
 from flowlens.operators.filters import in_window
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule
 from flowlens.operators.scope import cause_scope, metric_sums
 from flowlens.plans.breakdown import customer_cause_sums
-from flowlens.plans.customers import BUSIEST_ORDER
+from flowlens.plans.customers import busiest_order
 from flowlens.plans.defaults import TOP_K, TOP_N
 
 HEADER_TAIL = "\n\nTop Customer Drops(By highest flows): \n\n"
@@ -89,24 +89,27 @@ def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame, regions: Dat
     return joined.groupBy("window_id", "customer_id").agg(*[total(m).alias(m) for m in measures])
 
 
-def ranked_window_customers(sums: DataFrame, accounts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` (customer_id, name) groups per window with failure rate and summary line."""
+def ranked_window_customers(sums: DataFrame, accounts: DataFrame, n: int = TOP_N,
+                            rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Top ``n`` (customer_id, name) groups per window with rate, summary line and rule sums."""
+    carried = ("scope_total_flows", *[f"m{r.order}" for r in rules])
     named = with_names(sums.select("window_id", "customer_id",
                                    F.col("raw_failed_flows").alias("failed_flows"),
-                                   F.col("raw_total_flows").alias("total_flows")),
-                       accounts, ["failed_flows", "total_flows"], extra_keys=("window_id",))
-    top = top_n_per_group(named, ["window_id"], n, BUSIEST_ORDER)
+                                   F.col("raw_total_flows").alias("total_flows"),
+                                   F.col("total_flows").alias("scope_total_flows"),
+                                   *[f"m{r.order}" for r in rules]),
+                       accounts, ["failed_flows", "total_flows"], extra_keys=("window_id",), carry=carried)
+    top = top_n_per_group(named, ["window_id"], n, busiest_order())
     return top.select("window_id", "customer_rank", "customer_id", "name", "failed_flows", "total_flows",
                       rate("failed_flows", "total_flows").alias("percentage"),
-                      summary_line("name", "failed_flows", "total_flows").alias("customer_stats"))
+                      summary_line("name", "failed_flows", "total_flows").alias("customer_stats"), *carried)
 
 
-def ranked_window_causes(sums: DataFrame, top: DataFrame, k: int = TOP_K,
-                         rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
-    """The ``k`` largest causes of every ranked customer of every window."""
-    keys = top.select("window_id", "customer_rank", "customer_id", "name")
-    joined = keys.join(sums.drop("raw_total_flows", "raw_failed_flows"), ["window_id", "customer_id"])
-    return metrics_long(joined, ["window_id", "customer_rank", "customer_id", "name"], rules, top_k=k)
+def customer_blocks(top: DataFrame, k: int = TOP_K, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Each ranked customer's report block: its name, then its ``k`` largest causes."""
+    causes = cause_lines(rules, k, total_col="scope_total_flows")
+    return top.select("window_id", "customer_rank", "customer_stats",
+                      F.concat("name", F.lit(" \n\n "), causes, F.lit(" \n\n")).alias("block"))
 
 
 def header(start: F.Column, end: F.Column, tz: F.Column) -> F.Column:
@@ -120,16 +123,12 @@ def payload_of(report: F.Column) -> F.Column:
     return F.to_json(F.struct(body.alias("body")))
 
 
-def report_documents(windows: DataFrame, top: DataFrame, causes: DataFrame) -> DataFrame:
-    """One report and payload per window row; a window without customers gets only the header."""
-    cause_text = causes.groupBy("window_id", "customer_rank").agg(
-        F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("metric_rank", F.concat("metric", F.lit(" \n "), "value")
-                                                 .alias("text")))),
-            lambda e: e["text"]), " \n\n ").alias("causes_text"))
-    blocks = top.join(cause_text, ["window_id", "customer_rank"], "left").select(
-        "window_id", "customer_rank", "customer_stats",
-        F.concat("name", F.lit(" \n\n "), F.coalesce("causes_text", F.lit("")), F.lit(" \n\n")).alias("block"))
+def report_documents(windows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One report and payload per window row; a window without customers gets only the header.
+
+    ``blocks`` holds at most ``n`` rows per window, so the ordered collect
+    per window is bounded by the ranking size.
+    """
     bodies = blocks.groupBy("window_id").agg(
         F.array_sort(F.collect_list(F.struct("customer_rank", "customer_stats", "block"))).alias("entries"))
     bodies = bodies.select("window_id", F.concat(
@@ -146,9 +145,8 @@ def window_reports(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFram
                    rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
     """Report and payload for every row of ``windows`` (columns kept, plus ``report`` and ``payload``)."""
     sums = window_customer_sums(flows, drop_reasons, regions, windows, rules)
-    top = ranked_window_customers(sums, accounts, n)
-    causes = ranked_window_causes(sums, top, k, rules)
-    return report_documents(windows, top, causes)
+    top = ranked_window_customers(sums, accounts, n, rules)
+    return report_documents(windows, customer_blocks(top, k, rules))
 
 
 def ops_duty_report(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
@@ -164,9 +162,8 @@ def ops_duty_report(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFra
     windows = single_window(spark, lo, hi, tz)
     sums = (customer_cause_sums(in_window(flows, lo, hi), drop_reasons, regions, rules)
             .withColumn("window_id", F.lit(0).cast("long")))
-    top = ranked_window_customers(sums, accounts, n)
-    causes = ranked_window_causes(sums, top, k, rules)
-    return report_documents(windows, top, causes).select("report", "payload")
+    top = ranked_window_customers(sums, accounts, n, rules)
+    return report_documents(windows, customer_blocks(top, k, rules)).select("report", "payload")
 
 
 def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataFrame:
@@ -224,7 +221,7 @@ def request_top_customers(requests: DataFrame, flows: DataFrame, accounts: DataF
     valid = checked.filter(F.col("status") == "ok")
     windows = valid.select(F.col("request_id").alias("window_id"), "start", "end", "tz")
     sums = window_customer_sums(flows, drop_reasons, regions, windows, rules=[])
-    top = ranked_window_customers(sums, accounts, n)
+    top = ranked_window_customers(sums, accounts, n, rules=[])
     return top.join(valid.select(F.col("request_id").alias("window_id"), "ticket"), "window_id").select(
         F.col("window_id").alias("request_id"), "ticket", "customer_rank", "customer_id", "name", "failed_flows",
         "total_flows", "percentage", "customer_stats")
