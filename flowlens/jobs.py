@@ -9,6 +9,9 @@ rows read back. Parameterised variants live in ``flowlens.plans``.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans import approx as A
@@ -18,8 +21,17 @@ from flowlens.plans import hygiene as H
 from flowlens.plans import ingest as I
 from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
-from flowlens.session import job_dir
+from flowlens.plans.incremental import daily_rollup_upsert as _upsert_daily_rollup
+from flowlens.session import job_dir as _job_root
 from flowlens.sources import append_missing, load_tables, replace_partitions, replace_table, write_text_document
+from flowlens.sources.tables import table_path
+from flowlens.streaming import jobs as S
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Output folder of one job for one input folder, so runs over different inputs never mix."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{_job_root(spark, name)}/{digest}"
 
 
 # Customer rankings and names.
@@ -69,7 +81,7 @@ def account_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account rows, stored as a table that each run replaces."""
     current = C.accounts_current(load_tables(spark, data_dir).accounts)
-    return replace_table(current, f"{job_dir(spark, 'accounts_current')}/table")
+    return replace_table(current, f"{job_dir(spark, 'accounts_current', data_dir)}/table")
 
 
 # Failure-cause breakdowns.
@@ -152,7 +164,7 @@ def ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the default window: stored as a table, a text document and a JSON body."""
     t = load_tables(spark, data_dir)
     report = R.ops_duty_report(t.flows, t.accounts, t.drop_reasons, t.regions)
-    out = job_dir(spark, "ops_duty_report")
+    out = job_dir(spark, "ops_duty_report", data_dir)
     stored = replace_table(report, f"{out}/table")
     write_text_document(stored, "report", f"{out}/report")
     write_text_document(stored, "payload", f"{out}/payload")
@@ -163,7 +175,7 @@ def duty_requests_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports for every request; a rerun adds only requests not yet stored."""
     t = load_tables(spark, data_dir)
     reports = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
-    out = job_dir(spark, "duty_requests_reports")
+    out = job_dir(spark, "duty_requests_reports", data_dir)
     stored = append_missing(reports, f"{out}/table", ["request_id"])
     return stored.select("request_id", "ticket", "status", "error_reason", "report", "payload")
 
@@ -172,7 +184,7 @@ def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-customer rows per valid request; a rerun adds only requests not yet stored."""
     t = load_tables(spark, data_dir)
     rows = R.request_top_customers(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
-    stored = append_missing(rows, f"{job_dir(spark, 'request_top_customers')}/table", ["request_id"])
+    stored = append_missing(rows, f"{job_dir(spark, 'request_top_customers', data_dir)}/table", ["request_id"])
     return stored.select("request_id", "ticket", "customer_rank", "customer_id", "name", "failed_flows",
                          "total_flows", "percentage", "customer_stats")
 
@@ -181,7 +193,7 @@ def daily_duty_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per day, stored by day; a rerun replaces the days it covers."""
     t = load_tables(spark, data_dir)
     reports = R.daily_duty_reports(t.flows, t.accounts, t.drop_reasons, t.regions)
-    stored = replace_partitions(reports, f"{job_dir(spark, 'daily_duty_reports')}/table", ["day"])
+    stored = replace_partitions(reports, f"{job_dir(spark, 'daily_duty_reports', data_dir)}/table", ["day"])
     return stored.select("day", "report")
 
 
@@ -270,13 +282,13 @@ def flows_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def flows_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated flows, stored as a table that each run replaces."""
     deduped = H.flows_deduplicated(_flows(spark, data_dir))
-    return replace_table(deduped, f"{job_dir(spark, 'flows_deduplicated')}/table")
+    return replace_table(deduped, f"{job_dir(spark, 'flows_deduplicated', data_dir)}/table")
 
 
 def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows go to a clean flow table, the others with their reason to a quarantine table."""
     marked = H.flows_quarantine(_flows(spark, data_dir))
-    out = job_dir(spark, "flows_quarantine")
+    out = job_dir(spark, "flows_quarantine", data_dir)
     clean = replace_table(marked.filter("quarantine_reason IS NULL"), f"{out}/clean")
     held = replace_table(marked.filter("quarantine_reason IS NOT NULL"), f"{out}/quarantine")
     return clean.unionByName(held)
@@ -284,7 +296,7 @@ def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flows_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows stored partitioned by bucket day; a load replaces only the days it holds."""
-    stored = replace_partitions(H.with_day(_flows(spark, data_dir)), f"{job_dir(spark, 'flows_store_by_day')}/table",
+    stored = replace_partitions(H.with_day(_flows(spark, data_dir)), f"{job_dir(spark, 'flows_store_by_day', data_dir)}/table",
                                 ["day"])
     return stored.select("bucket_ts", "customer_id", "flows", "error", "drop_reason", "modules", "region_id",
                          "ingest_ts", "day")
@@ -336,7 +348,7 @@ def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     alone tells whether it is stored.
     """
     exports = load_tables(spark, data_dir).flow_exports
-    out = job_dir(spark, "flow_export_ingest")
+    out = job_dir(spark, "flow_export_ingest", data_dir)
     append_missing(I.flow_export_quarantine(exports), f"{out}/quarantine", ["export_id"])
     stored = append_missing(I.flow_export_ingest(exports), f"{out}/flows", ["export_id"])
     return stored.select(*I.PARSED_COLUMNS)
@@ -365,3 +377,48 @@ def approx_ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_heavy_hitter_customers(_flows(spark, data_dir))
+
+
+# Incremental and streaming jobs.
+def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _upsert_daily_rollup(_flows(spark, data_dir), job_dir(spark, "daily_rollup_upsert", data_dir))
+
+
+def _flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.flow_stream(spark, S.single_file_glob(table_path(data_dir, "flows")))
+
+
+def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.customer_totals(_flow_stream(spark, data_dir), job_dir(spark, "streaming_customer_totals", data_dir))
+
+
+def streaming_bucket_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.bucket_failure_rates(_flow_stream(spark, data_dir),
+                                  job_dir(spark, "streaming_bucket_failure_rates", data_dir))
+
+
+def streaming_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return S.top_customers(_flow_stream(spark, data_dir), t.accounts,
+                           job_dir(spark, "streaming_top_customers", data_dir))
+
+
+def streaming_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return S.failure_breakdown(_flow_stream(spark, data_dir), t.drop_reasons, t.regions,
+                               job_dir(spark, "streaming_failure_breakdown", data_dir))
+
+
+def streaming_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts emitted by the stream as buckets close, plus those of buckets still open at the end."""
+    closed = S.spike_alerts(_flow_stream(spark, data_dir), job_dir(spark, "streaming_spike_alerts", data_dir))
+    return closed.unionByName(S.open_bucket_alerts(_flows(spark, data_dir), closed))
+
+
+def streaming_flows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.flows_dedup(_flow_stream(spark, data_dir), job_dir(spark, "streaming_flows_dedup", data_dir))
+
+
+def streaming_flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = S.export_stream(spark, S.single_file_glob(table_path(data_dir, "flow_exports")))
+    return S.export_ingest(stream, job_dir(spark, "streaming_flow_export_ingest", data_dir))
