@@ -19,6 +19,7 @@ from flowlens.plans import breakdown as B
 from flowlens.plans import customers as C
 from flowlens.plans import hygiene as H
 from flowlens.plans import ingest as I
+from flowlens.plans import patterns as P
 from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
 from flowlens.plans.incremental import daily_rollup_upsert as _upsert_daily_rollup
@@ -422,3 +423,26 @@ def streaming_flows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = S.export_stream(spark, S.single_file_glob(table_path(data_dir, "flow_exports")))
     return S.export_ingest(stream, job_dir(spark, "streaming_flow_export_ingest", data_dir))
+
+
+# Window rows, roll-ups and learned patterns.
+def flows_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.flows_in_window(_flows(spark, data_dir))
+
+
+def failure_rollup_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.failure_rollup_cube(_flows(spark, data_dir))
+
+
+def customer_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return P.customer_cause_clusters(t.flows, t.drop_reasons, t.regions)
+
+
+def failure_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.failure_forecast_next_day(_flows(spark, data_dir))
+
+
+def bucket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return P.bucket_anomaly_scores(t.flows, t.drop_reasons)

@@ -74,12 +74,14 @@ def region_lookup(regions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("region_copies"))
 
 
-def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
+def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame | None,
                 rules: Sequence[CauseRule] = DEFAULT_RULES,
                 conjunctions: Sequence[Sequence[CauseRule]] | None = None,
                 keep: Sequence[str] = (), none_of: Sequence[CauseRule] | None = None) -> DataFrame:
     """Flow rows with their weight in the lookup-joined scope and per-rule failed flows.
 
+    ``regions=None`` leaves out the region lookup (every row is one copy).
+
     Output columns: ``keep`` columns, ``flows`` (raw), ``failed`` (raw failed
     flows, error true), ``scope_flows`` (flows times lookup copies) and one
     long column per conjunction of rules (``m<order>`` for single rules,
@@ -92,11 +94,13 @@ def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
     if none_of is not None:
         _check_none_of(none_of)
     reasons = broadcast_if_bounded(reason_lookup(drop_reasons, conjunctions, none_of))
-    regs = broadcast_if_bounded(region_lookup(regions))
-    joined = (flows
-              .join(reasons, flows["drop_reason"] == reasons[REASON_KEY], "left")
-              .join(regs, flows["region_id"] == regs[REGION_KEY], "left"))
-    region_copies = F.coalesce(F.col("region_copies"), F.lit(1))
+    joined = flows.join(reasons, flows["drop_reason"] == reasons[REASON_KEY], "left")
+    if regions is not None:
+        regs = broadcast_if_bounded(region_lookup(regions))
+        joined = joined.join(regs, flows["region_id"] == regs[REGION_KEY], "left")
+        region_copies = F.coalesce(F.col("region_copies"), F.lit(1))
+    else:
+        region_copies = F.lit(1)
     reason_copies = F.coalesce(F.col("reason_copies"), F.lit(1))
     failed = is_true(F.col("error"))
     cols = [F.col(c) for c in keep]

@@ -260,3 +260,36 @@ MODULE_FAILURE_BREAKDOWN_SQL = (
     f"u AS (SELECT unnest(toks) AS module, flows, error FROM t) "
     f"SELECT module, {_RSUMS}, CASE WHEN sum(flows) = 0 THEN 0.0 ELSE CAST(coalesce(sum(CASE WHEN error THEN flows "
     f"END), 0) AS DOUBLE) * 100.0 / CAST(sum(flows) AS DOUBLE) END AS percentage FROM u GROUP BY module")
+
+
+def flows_in_window(flows: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """The flow rows with ``start <= bucket_ts <= end``, unchanged, repeats kept."""
+    return in_window(flows, start, end)
+
+
+ROLLUP_LEVELS = {0: 0, 1: 1, 3: 2, 7: 3}
+
+
+def failure_rollup_cube(flows: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """Flows and failures by (day, region text, drop reason) with subtotals per (day, region), per day and in all.
+
+    ``level`` tells rolled-up NULLs from NULL data: 0 for full detail, 1 per
+    (day, region), 2 per day, 3 for the grand total.
+    """
+    rows = in_window(flows, start, end).withColumn("day", T.utc_date(F.col("bucket_ts")))
+    cube = rows.rollup("day", "region_id", "drop_reason").agg(
+        F.grouping_id().alias("_gid"), total("flows").alias("total_flows"),
+        sum_when(is_true("error"), "flows").alias("failed_flows"))
+    level = F.lit(None).cast("int")
+    for gid, lvl in ROLLUP_LEVELS.items():
+        level = F.when(F.col("_gid") == gid, F.lit(lvl)).otherwise(level)
+    return cube.select(level.alias("level"), "day", "region_id", "drop_reason", "total_flows", "failed_flows")
+
+
+FLOWS_IN_WINDOW_SQL = f"SELECT * FROM flows WHERE {window_sql(DEFAULT_START, DEFAULT_END)}"
+FAILURE_ROLLUP_CUBE_SQL = (
+    f"SELECT CAST(CASE GROUPING_ID(day, region_id, drop_reason) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 "
+    f"ELSE 3 END AS INTEGER) AS level, day, region_id, drop_reason, CAST(sum(flows) AS BIGINT) AS total_flows, "
+    f"CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed_flows FROM ("
+    f"SELECT *, {_DAY} AS day FROM flows WHERE {window_sql(DEFAULT_START, DEFAULT_END)}) "
+    f"GROUP BY ROLLUP (day, region_id, drop_reason)")
