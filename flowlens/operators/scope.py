@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import contains_ci, is_true
-from flowlens.functions.sizing import broadcast_if_bounded
+from flowlens.functions.sizing import DEFAULT_BROADCAST_ROWS, is_bounded
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule, metric_column
 
 REASON_KEY = "_reason_key"
@@ -38,6 +38,16 @@ def conjunction_name(rules: Sequence[CauseRule]) -> str:
     return "m" + "_".join(str(r.order) for r in rules)
 
 
+def _small(lookup: DataFrame) -> DataFrame:
+    """A lookup proven small is collapsed in one partition, without a shuffle; a large one is left as it is."""
+    return lookup.coalesce(1) if is_bounded(lookup, DEFAULT_BROADCAST_ROWS) else lookup
+
+
+def _broadcast_small(lookup: DataFrame, collapsed: DataFrame) -> DataFrame:
+    """Broadcast a collapsed lookup when its source is proven small (collapsing never adds rows)."""
+    return F.broadcast(collapsed) if is_bounded(lookup, DEFAULT_BROADCAST_ROWS) else collapsed
+
+
 def _check_none_of(rules: Sequence[CauseRule]) -> None:
     if any(r.on_category and r.empty_reason_only for r in rules):
         raise ValueError("uncategorised flows need category rules without empty_reason_only")
@@ -50,7 +60,7 @@ def reason_lookup(drop_reasons: DataFrame, conjunctions: Sequence[Sequence[Cause
     With ``none_of``, ``hits_none`` counts the copies whose category matches
     none of those rules' category patterns (a NULL category matches none).
     """
-    aggs = [F.count(F.lit(1)).alias("reason_copies")]
+    aggs = [F.count(F.lit(1)).cast("long").alias("reason_copies")]
     if none_of is not None:
         any_cat = F.lit(False)
         for r in none_of:
@@ -65,12 +75,12 @@ def reason_lookup(drop_reasons: DataFrame, conjunctions: Sequence[Sequence[Cause
         for r in cat_rules:
             cond = cond & contains_ci(F.col("category"), r.pattern)
         aggs.append(F.sum(F.when(cond, 1).otherwise(0)).cast("long").alias("hits_" + conjunction_name(conj)))
-    return drop_reasons.groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
+    return _small(drop_reasons).groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
 
 
 def region_lookup(regions: DataFrame) -> DataFrame:
     """One row per region id written in decimal, with its number of copies."""
-    return regions.groupBy(F.col("region_id").cast("string").alias(REGION_KEY)).agg(
+    return _small(regions).groupBy(F.col("region_id").cast("string").alias(REGION_KEY)).agg(
         F.count(F.lit(1)).cast("long").alias("region_copies"))
 
 
@@ -93,10 +103,10 @@ def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame |
         conjunctions = [(r,) for r in rules]
     if none_of is not None:
         _check_none_of(none_of)
-    reasons = broadcast_if_bounded(reason_lookup(drop_reasons, conjunctions, none_of))
+    reasons = _broadcast_small(drop_reasons, reason_lookup(drop_reasons, conjunctions, none_of))
     joined = flows.join(reasons, flows["drop_reason"] == reasons[REASON_KEY], "left")
     if regions is not None:
-        regs = broadcast_if_bounded(region_lookup(regions))
+        regs = _broadcast_small(regions, region_lookup(regions))
         joined = joined.join(regs, flows["region_id"] == regs[REGION_KEY], "left")
         region_copies = F.coalesce(F.col("region_copies"), F.lit(1))
     else:

@@ -51,12 +51,15 @@ def _unescape(text: Column) -> Column:
     pieces = F.split(text, r"\\\\", -1)
     plain = F.transform(pieces, lambda p: F.replace(F.replace(p, F.lit("\\t"), F.lit("\t")),
                                                     F.lit("\\n"), F.lit("\n")))
-    return F.when(text == F.lit(NULL_MARK), F.lit(None).cast("string")).otherwise(F.array_join(plain, "\\"))
+    return (F.when(text == F.lit(NULL_MARK), F.lit(None).cast("string"))
+            .when(text.contains("\\"), F.array_join(plain, "\\"))
+            .otherwise(text))
 
 
 def classify_export_lines(exports: DataFrame) -> DataFrame:
     """Every export line with ``status`` ('skipped', 'parsed', 'quarantined'), ``reason`` and typed fields."""
-    line = F.regexp_replace(F.col("line"), r"\r\z", "")
+    raw = F.col("line")
+    line = F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw)
     fields = F.split(line, "\t", -1)
 
     def field(i: int) -> Column:

@@ -31,7 +31,8 @@ from flowlens.operators.breakdown import cause_lines
 from flowlens.operators.filters import in_window
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule
-from flowlens.operators.scope import cause_scope, metric_sums
+from flowlens.functions.sizing import is_bounded
+from flowlens.operators.scope import cause_scope
 from flowlens.plans.breakdown import customer_cause_sums
 from flowlens.plans.customers import busiest_order
 from flowlens.plans.defaults import TOP_K, TOP_N
@@ -39,6 +40,8 @@ from flowlens.plans.defaults import TOP_K, TOP_N
 HEADER_TAIL = "\n\nTop Customer Drops(By highest flows): \n\n"
 BOUND_PATTERN = re.compile(r"[+-]?[0-9]+")
 SUM_COLUMNS = ["raw_total_flows", "raw_failed_flows", "total_flows"]
+# Largest number of (window, day) pairs broadcast to the scan tasks.
+MAX_BROADCAST_PAIRS = 1_000_000
 
 
 def parse_bound(text: str) -> int:
@@ -60,33 +63,49 @@ def single_window(spark, start: int, end: int, tz: str | None = "UTC") -> DataFr
                                  "window_id long, start long, end long, tz string")
 
 
+def data_day_span(flows: DataFrame) -> tuple[int, int] | None:
+    """First and last UTC day (days since the epoch) holding flow rows; reads only ``bucket_ts``."""
+    row = flows.agg(F.min(T.unix_day(F.col("bucket_ts"))), F.max(T.unix_day(F.col("bucket_ts")))).first()
+    return None if row[0] is None else (int(row[0]), int(row[1]))
+
+
+def window_days(windows: DataFrame, span: tuple[int, int] | None) -> DataFrame:
+    """Every (window, UTC day) pair of the windows, clipped to the days the flow table spans.
+
+    A window typed as decades long therefore expands into the days that can
+    hold data, not into every day it names.
+    """
+    if span is None:
+        return windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
+                              T.epoch_to_ts(F.col("end")).alias("_end_ts"), F.lit(0).alias("_day")).limit(0)
+    first = F.greatest(F.floor(F.col("start") / T.DAY_SECONDS).cast("int"), F.lit(span[0]))
+    last = F.least(F.floor(F.col("end") / T.DAY_SECONDS).cast("int"), F.lit(span[1]))
+    return windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
+                          T.epoch_to_ts(F.col("end")).alias("_end_ts"),
+                          F.explode(F.when(first <= last, F.sequence(first, last))
+                                    .otherwise(F.array().cast("array<int>"))).alias("_day"))
+
+
 def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame, windows: DataFrame,
                          rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
     """Per (window_id, customer_id) sums for many windows from one pass over the flows.
 
-    Flows are rolled up per (customer, bucket_ts) first, so the range join
-    sees at most one row per customer and stored bucket time. Each window is
-    expanded into the UTC days it covers, clipped to the days the rollup
-    holds (a one-row global aggregate), and joined to the rollup on the day;
-    the exact bounds are applied after the equi-join.
+    Each scope row meets the windows containing it through an equi-join on
+    its UTC day with the (window, day) pairs, broadcast when their number is
+    provably bounded (beyond it, a shuffle join on the day, split by adaptive
+    skew handling); the exact bounds are applied right after. A row covered
+    by several windows is counted in each, and the partial aggregate that
+    follows in the same task collapses those copies before any shuffle.
     """
     measures = SUM_COLUMNS + [f"m{r.order}" for r in rules]
     scope = cause_scope(flows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
-    rollup = (scope.groupBy("customer_id", "bucket_ts")
-              .agg(total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
-                   *metric_sums(rules))
-              .withColumn("day", T.unix_day(F.col("bucket_ts"))))
-    span = rollup.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")).withColumn("_one", F.lit(1))
-    first = F.greatest(F.floor(F.col("start") / T.DAY_SECONDS).cast("int"), F.col("_lo"))
-    last = F.least(F.floor(F.col("end") / T.DAY_SECONDS).cast("int"), F.col("_hi"))
-    days = (windows.withColumn("_one", F.lit(1))
-            .join(F.broadcast(span), "_one")
-            .select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
-                    T.epoch_to_ts(F.col("end")).alias("_end_ts"),
-                    F.explode(F.when(first <= last, F.sequence(first, last))
-                              .otherwise(F.array().cast("array<int>"))).alias("day")))
-    joined = rollup.join(days, "day").filter(F.col("bucket_ts").between(F.col("_start_ts"), F.col("_end_ts")))
-    return joined.groupBy("window_id", "customer_id").agg(*[total(m).alias(m) for m in measures])
+    scope = scope.withColumn("_day", T.unix_day(F.col("bucket_ts")))
+    days = window_days(windows, data_day_span(flows))
+    days = F.broadcast(days) if is_bounded(days, MAX_BROADCAST_PAIRS) else days
+    joined = scope.join(days, "_day").filter(F.col("bucket_ts").between(F.col("_start_ts"), F.col("_end_ts")))
+    return joined.groupBy("window_id", "customer_id").agg(
+        total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
+        total("scope_flows").alias("total_flows"), *[total(f"m{r.order}").alias(f"m{r.order}") for r in rules])
 
 
 def ranked_window_customers(sums: DataFrame, accounts: DataFrame, n: int = TOP_N,
