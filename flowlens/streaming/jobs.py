@@ -153,15 +153,16 @@ ALERT_STATE = Ty.StructType([Ty.StructField("customer_id", Ty.ArrayType(Ty.LongT
                              Ty.StructField("bucket_micros", Ty.ArrayType(Ty.LongType())),
                              Ty.StructField("total_flows", Ty.ArrayType(Ty.LongType())),
                              Ty.StructField("failed_flows", Ty.ArrayType(Ty.LongType()))])
-# Groups of the alert state: each group holds the open buckets of the customers hashing to it.
+# Groups of the alert state: each group holds the open (customer, bucket) pairs hashing to it.
 ALERT_STATE_GROUPS = 256
 
 
 def spike_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
     """One alert per closed (customer, bucket) whose counted rows show a high failure rate.
 
-    Customers are hashed into a fixed number of state groups; a group keeps
-    the sums of its open (customer, bucket) pairs. The arrival clock
+    (customer, bucket) pairs are hashed into a fixed number of state groups,
+    so even a customer holding a large share of the rows spreads over many
+    groups; a group keeps the sums of its open pairs. The arrival clock
     (``ingest_ts``, watermark without delay) closes a bucket once it passes
     bucket end + 2 hours: the pair is evaluated then, its alert emitted once,
     and it leaves the state, so state holds only open buckets. An event-time
@@ -207,7 +208,7 @@ def spike_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
     rows = _counted(stream).filter("counted").select(
         "customer_id", F.unix_micros("bucket").alias("bucket_micros"), "flows",
         F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"), "ingest_ts",
-        F.pmod(F.xxhash64("customer_id"), F.lit(ALERT_STATE_GROUPS)).alias("_group"))
+        F.pmod(F.xxhash64("customer_id", "bucket"), F.lit(ALERT_STATE_GROUPS)).alias("_group"))
     alerts = (rows.withWatermark("ingest_ts", "0 seconds").groupBy("_group")
               .applyInPandasWithState(on_group, ALERT_SCHEMA, ALERT_STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
