@@ -297,8 +297,8 @@ def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flows_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows stored partitioned by bucket day; a load replaces only the days it holds."""
-    stored = replace_partitions(H.with_day(_flows(spark, data_dir)), f"{job_dir(spark, 'flows_store_by_day', data_dir)}/table",
-                                ["day"])
+    rows = H.day_file_layout(H.with_day(_flows(spark, data_dir)))
+    stored = replace_partitions(rows, f"{job_dir(spark, 'flows_store_by_day', data_dir)}/table", ["day"])
     return stored.select("bucket_ts", "customer_id", "flows", "error", "drop_reason", "modules", "region_id",
                          "ingest_ts", "day")
 

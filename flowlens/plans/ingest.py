@@ -30,12 +30,12 @@ def _fits_long(digits: Column) -> Column:
 
 
 def _count_ok(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False)) & _fits_long(text)
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False)) & _fits_long(text)
 
 
 def _timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC; NULL unless it names a real date and time."""
-    shape = F.coalesce(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.lit(False))
+    shape = F.coalesce(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.lit(False))
 
     def part(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).cast("int")

@@ -194,7 +194,7 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
     """
     def parsed(c):
         text = strip_ws(c)
-        shape = F.coalesce(text.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+        shape = F.coalesce(text.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
         digits = F.regexp_extract(text, r"^[+-]?0*([0-9]+)$", 1)
         negative = text.startswith("-") & (digits != "0")
         short = F.length(digits) <= 12

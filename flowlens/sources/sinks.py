@@ -58,5 +58,5 @@ def write_text_document(df: DataFrame, column: str, path: str) -> None:
     Spark ends every written row with a line feed, so one trailing line feed
     of the value is dropped first and the file holds the value unchanged.
     """
-    (df.select(F.regexp_replace(F.col(column), r"\n$", "").alias("value"))
+    (df.select(F.regexp_replace(F.col(column), r"\n\z", "").alias("value"))
      .coalesce(1).write.mode("overwrite").text(path))

@@ -47,6 +47,8 @@ def test_parser_on_crafted_lines(spark):
         "2026-03-02 00:15:00\t7\t10\ttrue\tcfg\tproxy",
         "2026-03-02 00:15:00\t7\t10\ttrue\tcfg\tproxy\t1\textra",
         "bad\tx\ty",
+        "2026-03-02 00:15:00\t7\n\t10\ttrue\tcfg\tproxy\t1",
+        "2026-03-02 00:15:00\n\t7\t10\ttrue\tcfg\tproxy\t1",
     ]
     exports = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)],
                                     "export_id long, line_no int, line string")

@@ -24,3 +24,53 @@ def test_replace_partitions_leaves_other_days(spark):
     replace_partitions(spark.createDataFrame([(d1, 1), (d2, 2)], "day date, v long"), path, ["day"])
     stored = replace_partitions(spark.createDataFrame([(d2, 5), (d2, 6)], "day date, v long"), path, ["day"])
     assert sorted((r.day, r.v) for r in stored.collect()) == [(d1, 1), (d2, 5), (d2, 6)]
+
+
+def test_report_document_round_trip(spark, tables):
+    from flowlens.plans import report as R
+    from flowlens.sources import write_text_document
+
+    row_df = R.ops_duty_report(tables.flows, tables.accounts, tables.drop_reasons, tables.regions)
+    path = f"{job_dir(spark, 'test_report_document')}/report"
+    write_text_document(row_df, "report", path)
+    stored = spark.read.text(path, wholetext=True).first().value
+    assert stored == row_df.first().report
+
+
+def test_store_by_day_round_trip_and_pruning(spark, tables):
+    from flowlens.operators.filters import in_window
+    from flowlens.plans import hygiene as H
+
+    path = f"{job_dir(spark, 'test_store_by_day')}/t"
+    rows = H.with_day(tables.flows)
+    stored = replace_partitions(H.day_file_layout(rows), path, ["day"])
+    cols = rows.columns
+    assert stored.select(*cols).exceptAll(rows).count() == 0 and rows.exceptAll(stored.select(*cols)).count() == 0
+    one_day = H.with_day(tables.flows).filter("day = DATE'2026-03-05'")
+    again = replace_partitions(H.day_file_layout(one_day), path, ["day"])
+    assert again.count() == rows.count()
+    windowed = in_window(spark.read.parquet(path), 1772409600, 1772496000)
+    plan = windowed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert windowed.count() == in_window(tables.flows, 1772409600, 1772496000).count()
+
+
+def test_export_files_source_matches_table_lines(spark, tables):
+    import os
+    import tempfile
+
+    from flowlens.plans import ingest as I
+    from flowlens.sources.exports import read_export_files
+
+    # Write a few exports of the table back out as text files, one file per export.
+    folder = tempfile.mkdtemp(prefix="flowlens-export-files-")
+    table = tables.flow_exports.toPandas().sort_values(["export_id", "line_no"])
+    for export_id, group in list(table.groupby("export_id"))[:3]:
+        with open(os.path.join(folder, f"export-{export_id}.tsv"), "w", newline="") as out:
+            out.write("\n".join(group["line"]) + "\n")
+    read = read_export_files(spark, folder)
+    got = sorted((os.path.basename(r.export_file), r.line_no, r.line) for r in read.collect())
+    want = sorted((f"export-{e}.tsv", int(n), line) for e, g in list(table.groupby("export_id"))[:3]
+                  for n, line in zip(g["line_no"], g["line"]))
+    assert got == want
+    assert I.flow_export_ingest(read.drop("export_file")).count() > 0
