@@ -74,6 +74,8 @@ CASES["lookup_key_duplicates"] = (lambda t: H.lookup_key_duplicates(t.drop_reaso
 CASES["region_failure_breakdown"] = (lambda t: H.region_failure_breakdown(t.flows, t.regions),
                                      H.REGION_FAILURE_BREAKDOWN_SQL)
 CASES["region_failure_map"] = (lambda t: H.region_failure_map(t.flows, t.regions), H.REGION_FAILURE_MAP_SQL)
+CASES["flows_in_window"] = (lambda t: H.flows_in_window(t.flows), H.FLOWS_IN_WINDOW_SQL)
+CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
