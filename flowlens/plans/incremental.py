@@ -1,12 +1,14 @@
 """Keeping the daily customer rollup current as flow rows arrive.
 
-Flows are consumed in batches by UTC date of arrival (``ingest_ts``). For each
-batch, every (customer, day) it touches is recomputed from all rows consumed
-so far and only the touched day partitions of the rollup table are replaced.
-Recomputing instead of adding makes a batch idempotent: applying it twice, or
-again after a stop between the table write and the log entry, leaves the same
-table. Applied batches are recorded in a log, so a restart resumes after the
-last one.
+Flows are consumed in batches by UTC date of arrival (``ingest_ts``). A batch
+is summed per (customer, bucket day) and added to the stored rollup; only the
+day partitions the batch touches are read and rewritten, so late rows update
+the earlier days they belong to and nothing else is touched. Every rollup row
+records the last batch applied to it (``applied_through``): batches are
+applied in ascending order, so a key whose mark is at or past the batch
+already holds it. Applying a batch again, including after a stop between the
+table write and the log entry, is therefore a no-op. Applied batches are
+also logged so a restart resumes after the last one.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from flowlens.plans.timeseries import daily_customer_rollup
 from flowlens.session import shared_dir
 from flowlens.sources.sinks import read_if_exists
 
-ROLLUP_COLUMNS = ["customer_id", "day", "rows", "total_flows", "failed_flows", "unknown_failed_flows",
-                  "null_error_flows"]
+KEYS = ["customer_id", "day"]
+MEASURES = ["rows", "total_flows", "failed_flows", "unknown_failed_flows", "null_error_flows"]
+ROLLUP_COLUMNS = KEYS + MEASURES
 
 
 def arrival_day(df: DataFrame) -> F.Column:
@@ -28,22 +31,27 @@ def arrival_day(df: DataFrame) -> F.Column:
 
 
 def apply_batch(flows: DataFrame, batch_day, table: str) -> None:
-    """Merge the rows that arrived on ``batch_day`` into the rollup table at ``table``."""
+    """Add the rows that arrived on ``batch_day`` to the rollup table at ``table``."""
     spark = flows.sparkSession
-    batch = flows.filter(arrival_day(flows) == F.lit(batch_day))
-    touched = batch.select("customer_id", T.utc_date(F.col("bucket_ts")).alias("day")).distinct()
-    touched_days = touched.select("day").distinct()
-    consumed = flows.filter(arrival_day(flows) <= F.lit(batch_day)).withColumn(
-        "day", T.utc_date(F.col("bucket_ts")))
-    consumed = consumed.join(F.broadcast(touched_days), "day", "left_semi")
-    fresh = daily_customer_rollup(consumed.drop("day")).join(touched, ["customer_id", "day"], "left_semi")
+    delta = daily_customer_rollup(flows.filter(arrival_day(flows) == F.lit(batch_day)))
+    touched_days = delta.select("day").distinct()
     existing = read_if_exists(spark, table)
-    if existing is not None:
-        kept = (existing.join(F.broadcast(touched_days), "day", "left_semi")
-                .join(touched, ["customer_id", "day"], "left_anti").select(*ROLLUP_COLUMNS))
-        fresh = fresh.select(*ROLLUP_COLUMNS).unionByName(kept)
+    if existing is None:
+        merged = delta.withColumn("applied_through", F.lit(batch_day))
+    else:
+        # Only the touched day partitions are read (partition pruning through the semi-join).
+        old = existing.join(F.broadcast(touched_days), "day", "left_semi")
+        joined = old.join(delta.select(*KEYS, *[F.col(m).alias(f"_d_{m}") for m in MEASURES]), KEYS, "full")
+        fresh = F.col("applied_through").isNull() | (F.col("applied_through") < F.lit(batch_day))
+        has_delta = F.col("_d_rows").isNotNull()
+        merged = joined.select(
+            *KEYS,
+            *[F.when(has_delta & fresh, F.coalesce(F.col(m), F.lit(0)) + F.col(f"_d_{m}")).otherwise(F.col(m))
+              .cast("long").alias(m) for m in MEASURES],
+            F.when(has_delta & fresh, F.lit(batch_day)).otherwise(F.col("applied_through")).alias("applied_through"))
     shared_dir(spark)
-    merged = fresh.select(*ROLLUP_COLUMNS).checkpoint(eager=True)
+    # The new partitions are computed from the old ones, so they are materialised before the overwrite.
+    merged = merged.select(*ROLLUP_COLUMNS, "applied_through").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(table))
 
