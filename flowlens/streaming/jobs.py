@@ -201,7 +201,7 @@ def spike_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
         hit = done[(done["total_flows"] >= min_flows) & (pct >= min_pct)]
         yield pd.DataFrame({
             "customer_id": hit["customer_id"].astype("int64"),
-            "bucket": pd.to_datetime(hit["bucket_micros"].astype("int64"), unit="us"),
+            "bucket": pd.to_datetime(hit["bucket_micros"].astype("int64"), unit="us", utc=True),
             "total_flows": hit["total_flows"].astype("int64"), "failed_flows": hit["failed_flows"].astype("int64"),
             "percentage": hit["failed_flows"] * 100.0 / hit["total_flows"]})[columns]
 
