@@ -74,17 +74,23 @@ def _region_keys(regions: DataFrame) -> DataFrame:
 
 
 def flows_quality_profile(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame) -> DataFrame:
-    """One row of data-quality counts over the whole flow table."""
-    joined = (flows
+    """One row of data-quality counts over the whole flow table.
+
+    Rows are grouped once by all eight columns (the grouping that finds exact
+    repeats); every other count is a condition on the group's values weighted
+    by its row count, so the table is read and shuffled once.
+    """
+    groups = flows.groupBy(*flows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    joined = (groups
               .join(_reason_keys(drop_reasons), F.col("drop_reason") == F.col("_reason_key"), "left")
               .join(_region_keys(regions), F.col("region_id") == F.col("_region_key"), "left"))
     lag = F.unix_micros("ingest_ts") - F.unix_micros("bucket_ts") - F.lit(T.BUCKET_SECONDS * T.MICROS)
 
     def rows_where(cond):
-        return F.count(F.when(cond, 1))
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
 
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("rows"),
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         rows_where(F.col("error").isNull()).alias("null_error_rows"),
         rows_where(F.col("drop_reason").isNull()).alias("null_reason_rows"),
         rows_where(F.col("drop_reason") == "").alias("empty_reason_rows"),
@@ -96,11 +102,8 @@ def flows_quality_profile(flows: DataFrame, drop_reasons: DataFrame, regions: Da
         rows_where(~T.on_grid(F.col("bucket_ts"))).alias("off_grid_rows"),
         rows_where(F.col("bucket_ts") > F.col("ingest_ts")).alias("ahead_rows"),
         rows_where(lag > F.lit(LATE_SECONDS * T.MICROS)).alias("late_rows"),
-        rows_where(F.col("flows") == 0).alias("zero_flow_rows"))
-    distinct_rows = flows.groupBy(*flows.columns).count().agg(F.count(F.lit(1)).alias("_distinct"))
-    both = counts.withColumn("_one", F.lit(1)).join(distinct_rows.withColumn("_one", F.lit(1)), "_one")
-    return both.select(*[c for c in counts.columns],
-                       (F.col("rows") - F.col("_distinct")).alias("repeat_rows"))
+        rows_where(F.col("flows") == 0).alias("zero_flow_rows"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeat_rows"))
 
 
 def failed_flows_by_drop_reason(flows: DataFrame, drop_reasons: DataFrame, start: int = DEFAULT_START,

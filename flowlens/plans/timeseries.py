@@ -93,9 +93,10 @@ def week_over_week_change(flows: DataFrame) -> DataFrame:
     """Weekly failure rate per customer and its change from the calendar week before."""
     weekly = _sums(flows.withColumn("week", T.week_start(F.col("bucket_ts"))), ["customer_id", "week"])
     weekly = weekly.withColumn("percentage", rate("failed_flows", "total_flows"))
-    prev = weekly.select("customer_id", F.date_add("week", 7).alias("week"),
-                         F.col("percentage").alias("prev_percentage"))
-    out = weekly.join(prev, ["customer_id", "week"], "left")
+    w = Window.partitionBy("customer_id").orderBy("week")
+    previous_week = F.lag("week").over(w)
+    out = weekly.withColumn("prev_percentage", F.when(previous_week == F.date_sub("week", 7),
+                                                      F.lag("percentage").over(w)))
     return out.select("customer_id", "week", "total_flows", "failed_flows", "percentage", "prev_percentage",
                       (F.col("percentage") - F.col("prev_percentage")).alias("delta"))
 
@@ -115,9 +116,10 @@ def failure_spike_buckets(flows: DataFrame, min_flows: int = 500, factor: float
                           margin: float = 10.0) -> DataFrame:
     """Buckets whose failure rate is far above the customer's own rate over all its rows."""
     series = customer_bucket_series(flows)
-    baseline = _sums(flows, ["customer_id"]).select(
-        "customer_id", rate("failed_flows", "total_flows").alias("baseline"))
-    joined = series.join(baseline, "customer_id")
+    # The baseline over all rows equals the rate over all of the customer's buckets, so it is taken
+    # from the series itself (one row per bucket per customer) and the flows are read once.
+    w = Window.partitionBy("customer_id")
+    joined = series.withColumn("baseline", rate(F.sum("failed_flows").over(w), F.sum("total_flows").over(w)))
     return joined.filter((F.col("total_flows") >= int(min_flows))
                          & (F.col("percentage") >= F.col("baseline") * F.lit(factor))
                          & (F.col("percentage") >= F.col("baseline") + F.lit(margin)))
@@ -182,18 +184,30 @@ def top_customers_per_day(flows: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_customer_churn(flows: DataFrame, n: int = 5) -> DataFrame:
-    """Customers entering or leaving the daily top ``n`` from one calendar day to the next."""
+    """Customers entering or leaving the daily top ``n`` from one calendar day to the next.
+
+    Everything comes from the daily top table (at most ``n`` rows per day):
+    the days with rows are exactly the days present in it, and a customer's
+    previous and next top days come from windows over its own top days.
+    """
     top = top_customers_per_day(flows, n).select("day", "customer_id")
-    days = flows.select(T.utc_date(F.col("bucket_ts")).alias("day")).distinct()
-    # The distinct days are few (one row per calendar day), so one window over them is cheap.
-    later_days = (days.withColumn("_first", F.min("day").over(Window.partitionBy()))
-                  .filter(F.col("day") > F.col("_first")).select("day"))
-    previous = top.select(F.date_add("day", 1).alias("day"), "customer_id")
-    entered = top.join(later_days, "day").join(previous, ["day", "customer_id"], "left_anti") \
-        .withColumn("change", F.lit("entered"))
-    left = previous.join(later_days, "day").join(top, ["day", "customer_id"], "left_anti") \
-        .withColumn("change", F.lit("left"))
-    return entered.unionByName(left)
+    everything = Window.partitionBy()
+    mine = Window.partitionBy("customer_id").orderBy("day")
+    marked = top.select(
+        "day", "customer_id",
+        # The top table has at most n rows per calendar day, so these whole-table windows stay small.
+        F.min("day").over(everything).alias("_first"),
+        F.collect_set("day").over(everything).alias("_days"),
+        F.lag("day").over(mine).alias("_prev"), F.lead("day").over(mine).alias("_next"))
+    entered = (F.col("day") > F.col("_first")) & (F.col("_prev").isNull()
+                                                  | (F.col("_prev") != F.date_sub("day", 1)))
+    left_day = F.date_add("day", 1)
+    left = (F.col("_next").isNull() | (F.col("_next") != left_day)) & F.array_contains("_days", left_day)
+    changes = F.array(
+        F.when(entered, F.struct(F.col("day").alias("day"), F.lit("entered").alias("change"))),
+        F.when(left, F.struct(left_day.alias("day"), F.lit("left").alias("change"))))
+    out = marked.select("customer_id", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
+    return out.select(F.col("c.day").alias("day"), "customer_id", F.col("c.change").alias("change"))
 
 
 def customer_flow_concentration(flows: DataFrame) -> DataFrame:
