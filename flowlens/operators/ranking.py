@@ -55,6 +55,7 @@ def running_share(df: DataFrame, value: str, order: Sequence[Column], partitions
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_off"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_off"),
         F.sum("_s").over(Window.partitionBy()).alias("_grand"))
+    # One offset row per range partition: bounded by the partition count.
     joined = local.join(F.broadcast(offsets), "_part")
     grand = F.col("_grand")
     cumulative = F.col("_cum") + F.col("_s_off")

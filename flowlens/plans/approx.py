@@ -63,6 +63,7 @@ def approx_heavy_hitter_customers(flows: DataFrame, min_share: float = 0.01) ->
     The volumes are exact, which is within any error bound a sketch would give.
     """
     sums = flows.groupBy("customer_id").agg(total("flows").alias("est_flows"))
+    # A global aggregate has exactly one row, so broadcasting it is always safe.
     grand = sums.agg(total("est_flows").alias("_grand")).withColumn("_one", F.lit(1))
     joined = sums.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one")
     return joined.filter((F.col("_grand") > 0) & (F.col("est_flows") >= F.col("_grand") * F.lit(min_share))) \

@@ -26,21 +26,24 @@ MEASURES = ["rows", "total_flows", "failed_flows", "unknown_failed_flows", "null
 ROLLUP_COLUMNS = KEYS + MEASURES
 
 
-def arrival_day(df: DataFrame) -> F.Column:
+def arrival_day() -> F.Column:
+    """UTC date of arrival, the batch key of the rollup."""
     return T.utc_date(F.col("ingest_ts"))
 
 
 def apply_batch(flows: DataFrame, batch_day, table: str) -> None:
     """Add the rows that arrived on ``batch_day`` to the rollup table at ``table``."""
     spark = flows.sparkSession
-    delta = daily_customer_rollup(flows.filter(arrival_day(flows) == F.lit(batch_day)))
-    touched_days = delta.select("day").distinct()
+    batch = flows.filter(arrival_day() == F.lit(batch_day))
+    delta = daily_customer_rollup(batch)
+    # The bucket days one arrival day touches are few (bounded by the calendar, not by the row count);
+    # as literals they prune the stored rollup to exactly those day partitions.
+    touched = sorted(r.day for r in batch.select(T.utc_date(F.col("bucket_ts")).alias("day")).distinct().collect())
     existing = read_if_exists(spark, table)
     if existing is None:
         merged = delta.withColumn("applied_through", F.lit(batch_day))
     else:
-        # Only the touched day partitions are read (partition pruning through the semi-join).
-        old = existing.join(F.broadcast(touched_days), "day", "left_semi")
+        old = existing.filter(F.col("day").isin(touched))
         joined = old.join(delta.select(*KEYS, *[F.col(m).alias(f"_d_{m}") for m in MEASURES]), KEYS, "full")
         fresh = F.col("applied_through").isNull() | (F.col("applied_through") < F.lit(batch_day))
         has_delta = F.col("_d_rows").isNotNull()
@@ -60,7 +63,7 @@ def daily_rollup_upsert(flows: DataFrame, out_dir: str) -> DataFrame:
     """Apply every arrival day not yet in the log, in ascending order; return the rollup table."""
     spark = flows.sparkSession
     table, log = f"{out_dir}/rollup", f"{out_dir}/applied"
-    days = [r.batch_day for r in flows.select(arrival_day(flows).alias("batch_day")).distinct()
+    days = [r.batch_day for r in flows.select(arrival_day().alias("batch_day")).distinct()
             .orderBy("batch_day").collect()]
     done = read_if_exists(spark, log)
     applied = {r.batch_day for r in done.collect()} if done is not None else set()

@@ -61,3 +61,23 @@ def test_failure_rates_contain_top_customers(tables):
     top = C.top_customers(tables.flows, tables.accounts).orderBy("customer_rank").collect()
     assert [(r.customer_id, r.name, r.customer_stats) for r in first] == \
         [(r.customer_id, r.name, r.customer_stats) for r in top]
+
+
+def test_caller_rules_from_tuples(tables):
+    from flowlens.operators.rules import rules_from_tuples
+
+    # (metric_order, label, column, pattern, empty_reason_only); labels are made up for the test.
+    rules = rules_from_tuples([
+        (1, "No reason", "drop_reason", "", True),
+        (2, "No reason via TLS", "modules", "TLS", True),
+        (3, "Config codes", "drop_reason", "CFG_", False),
+        (4, "Timeouts", "category", "timeout", False),
+    ])
+    got = {r.metric_order: r.flows_count for r in
+           B.custom_rule_breakdown(tables.flows, tables.drop_reasons, tables.regions, rules).collect()}
+    default = _pooled(B.failure_breakdown_all(tables.flows, tables.drop_reasons, tables.regions))
+    assert got[1] == default[3][0] and got[2] == default[4][0]
+    assert got[3] > 0 and got[4] > 0
+    import pytest
+    with pytest.raises(ValueError):
+        rules_from_tuples([(1, "a", "category", "x", False), (1, "b", "category", "y", False)])
