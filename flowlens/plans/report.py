@@ -18,7 +18,9 @@ below groups by ``window_id``.
 
 from __future__ import annotations
 
+import functools
 import re
+import zoneinfo
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -214,10 +216,10 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
         reason.alias("error_reason"))
 
 
-def known_time_zones() -> list[str]:
-    """IANA zone names known to this installation."""
-    import zoneinfo
-    return sorted(zoneinfo.available_timezones())
+@functools.lru_cache(maxsize=1)
+def known_time_zones() -> tuple[str, ...]:
+    """IANA zone names known to this installation (read once per process)."""
+    return tuple(sorted(zoneinfo.available_timezones()))
 
 
 def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame,
