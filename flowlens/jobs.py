@@ -184,7 +184,7 @@ def duty_requests_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-customer rows per valid request; a rerun adds only requests not yet stored."""
     t = load_tables(spark, data_dir)
-    rows = R.request_top_customers(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
+    rows = R.request_top_customers(t.duty_requests, t.flows, t.accounts)
     stored = append_missing(rows, f"{job_dir(spark, 'request_top_customers', data_dir)}/table", ["request_id"])
     return stored.select("request_id", "ticket", "customer_rank", "customer_id", "name", "failed_flows",
                          "total_flows", "percentage", "customer_stats")

@@ -6,10 +6,11 @@ a ``windows`` frame (``window_id``, ``start``, ``end``, ``tz``), and every step
 below groups by ``window_id``.
 
 * Sums: for a single window, the window filter is pushed into the Parquet scan
-  and flows are summed per customer. For many windows, flows are first rolled
-  up per (customer, bucket) and the rollup is range-joined to the windows
-  through the UTC days each window covers, so the fact table is read once
-  however many windows there are.
+  and flows are summed per customer. For many windows, each row meets the
+  windows containing it through an equi-join on its UTC day with the
+  broadcast (window, day) pairs, and a partial aggregate per (window,
+  customer) follows in the same task, so the fact table is read once however
+  many windows there are.
 * Ranking: a per-window top-n (Spark limits every window group before the
   sort), then the ``k`` largest causes per ranked customer from the same sums.
 * Text: ordered ``collect_list`` over at most ``n`` customers and ``k`` causes
@@ -27,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
-from flowlens.functions.columns import rate, strip_ws, summary_line, total
+from flowlens.functions.columns import is_true, rate, strip_ws, summary_line, total
+from flowlens.functions.sizing import is_bounded
 from flowlens.operators.accounts import with_names
 from flowlens.operators.breakdown import cause_lines
 from flowlens.operators.filters import in_window
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule
-from flowlens.functions.sizing import is_bounded
 from flowlens.operators.scope import cause_scope
 from flowlens.plans.breakdown import customer_cause_sums
 from flowlens.plans.customers import busiest_order
@@ -88,8 +89,8 @@ def window_days(windows: DataFrame, span: tuple[int, int] | None) -> DataFrame:
                                     .otherwise(F.array().cast("array<int>"))).alias("_day"))
 
 
-def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame, windows: DataFrame,
-                         rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
+                         windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
     """Per (window_id, customer_id) sums for many windows from one pass over the flows.
 
     Each scope row meets the windows containing it through an equi-join on
@@ -98,9 +99,14 @@ def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame, regions: Dat
     skew handling); the exact bounds are applied right after. A row covered
     by several windows is counted in each, and the partial aggregate that
     follows in the same task collapses those copies before any shuffle.
+    Without rules (rankings only) the lookups are not needed and not joined.
     """
-    measures = SUM_COLUMNS + [f"m{r.order}" for r in rules]
-    scope = cause_scope(flows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
+    if rules:
+        scope = cause_scope(flows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
+    else:
+        scope = flows.select("customer_id", "bucket_ts", "flows",
+                             F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"),
+                             F.col("flows").alias("scope_flows"))
     scope = scope.withColumn("_day", T.unix_day(F.col("bucket_ts")))
     days = window_days(windows, data_day_span(flows))
     days = F.broadcast(days) if is_bounded(days, MAX_BROADCAST_PAIRS) else days
@@ -197,7 +203,7 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
     def parsed(c):
         text = strip_ws(c)
         shape = F.coalesce(text.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
-        digits = F.regexp_extract(text, r"^[+-]?0*([0-9]+)$", 1)
+        digits = F.regexp_extract(text, r"^[+-]?0*([0-9]+)\z", 1)
         negative = text.startswith("-") & (digits != "0")
         short = F.length(digits) <= 12
         value = F.when(shape & ~negative & short, digits.cast("long"))
@@ -235,13 +241,13 @@ def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataF
         "request_id", "ticket", "status", "error_reason", "report", "payload")
 
 
-def request_top_customers(requests: DataFrame, flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame,
-                          regions: DataFrame, n: int = TOP_N, known_zones: Sequence[str] | None = None) -> DataFrame:
+def request_top_customers(requests: DataFrame, flows: DataFrame, accounts: DataFrame, n: int = TOP_N,
+                          known_zones: Sequence[str] | None = None) -> DataFrame:
     """The top-customer rows behind every valid request, tagged with request_id and ticket."""
     checked = validated_requests(requests, known_zones or known_time_zones())
     valid = checked.filter(F.col("status") == "ok")
     windows = valid.select(F.col("request_id").alias("window_id"), "start", "end", "tz")
-    sums = window_customer_sums(flows, drop_reasons, regions, windows, rules=[])
+    sums = window_customer_sums(flows, None, None, windows, rules=[])
     top = ranked_window_customers(sums, accounts, n, rules=[])
     return top.join(valid.select(F.col("request_id").alias("window_id"), "ticket"), "window_id").select(
         F.col("window_id").alias("request_id"), "ticket", "customer_rank", "customer_id", "name", "failed_flows",

@@ -42,7 +42,7 @@ def test_request_reports_equal_single_reports(small):
 
 def test_request_top_customers_equal_single_rankings(small):
     t = small
-    got = R.request_top_customers(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions).collect()
+    got = R.request_top_customers(t.duty_requests, t.flows, t.accounts).collect()
     valid = R.validated_requests(t.duty_requests, R.known_time_zones()).filter("status = 'ok'").collect()
     for req in valid:
         mine = sorted((r.customer_rank, r.customer_id, r.name, r.customer_stats) for r in got
