@@ -27,6 +27,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Settings sized for a fact table of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    (so a task's share fits executor memory and spills rarely), with at least
+    three tasks per core; adaptive execution then coalesces partitions that
+    turn out small after partial aggregation and splits skewed ones.
+    """
+    partitions = max(3 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(total_cores),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(app_name: str = "flowlens", master: str | None = None,
                   shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""

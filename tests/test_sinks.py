@@ -74,3 +74,11 @@ def test_export_files_source_matches_table_lines(spark, tables):
                   for n, line in zip(g["line_no"], g["line"]))
     assert got == want
     assert I.flow_export_ingest(read.drop("export_file")).count() > 0
+
+
+def test_scale_conf_sizes_partitions():
+    from flowlens.session import scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"]) == 24
