@@ -173,12 +173,20 @@ def ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duty_requests_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports for every request; a rerun adds only requests not yet stored."""
+    """Reports for every valid request and a quarantine of invalid ones with their reason.
+
+    Both tables are keyed by request_id; a rerun adds only requests not yet
+    stored, so a stop part-way loses and duplicates nothing.
+    """
     t = load_tables(spark, data_dir)
-    reports = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
     out = job_dir(spark, "duty_requests_reports", data_dir)
-    stored = append_missing(reports, f"{out}/table", ["request_id"])
-    return stored.select("request_id", "ticket", "status", "error_reason", "report", "payload")
+    # Computed once and kept in the shared folder; both tables are written from it.
+    results = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions) \
+        .checkpoint(eager=True)
+    columns = ["request_id", "ticket", "status", "error_reason", "report", "payload"]
+    held = append_missing(results.filter("status = 'invalid'"), f"{out}/quarantine", ["request_id"])
+    reports = append_missing(results.filter("status = 'ok'"), f"{out}/reports", ["request_id"])
+    return reports.select(*columns).unionByName(held.select(*columns))
 
 
 def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,8 +296,8 @@ def flows_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows go to a clean flow table, the others with their reason to a quarantine table."""
-    marked = H.flows_quarantine(_flows(spark, data_dir))
     out = job_dir(spark, "flows_quarantine", data_dir)
+    marked = H.flows_quarantine(_flows(spark, data_dir))
     clean = replace_table(marked.filter("quarantine_reason IS NULL"), f"{out}/clean")
     held = replace_table(marked.filter("quarantine_reason IS NOT NULL"), f"{out}/quarantine")
     return clean.unionByName(held)
@@ -350,8 +358,12 @@ def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     exports = load_tables(spark, data_dir).flow_exports
     out = job_dir(spark, "flow_export_ingest", data_dir)
-    append_missing(I.flow_export_quarantine(exports), f"{out}/quarantine", ["export_id"])
-    stored = append_missing(I.flow_export_ingest(exports), f"{out}/flows", ["export_id"])
+    # Every line is classified once and kept in the shared folder; both tables are written from it.
+    lines = I.classify_export_lines(exports).checkpoint(eager=True)
+    append_missing(lines.filter("status = 'quarantined'").select("export_id", "line_no", "line", "reason"),
+                   f"{out}/quarantine", ["export_id"])
+    stored = append_missing(lines.filter("status = 'parsed'").select(*I.PARSED_COLUMNS), f"{out}/flows",
+                            ["export_id"])
     return stored.select(*I.PARSED_COLUMNS)
 
 
