@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(builder):
+    """Build an expression once per Spark context and set of (hashable) arguments, then reuse it.
+
+    Column expressions are immutable and unresolved, so one object can serve
+    every plan that needs it; building them afresh costs hundreds of calls
+    into the JVM each. Calls with unhashable arguments (such as Column
+    objects) are built every time.
+    """
+    built: dict = {}
+
+    @functools.wraps(builder)
+    def wrapper(*args, **kwargs):
+        context = SparkContext._active_spark_context
+        key = (id(context), args, tuple(sorted(kwargs.items())))
+        try:
+            hash(key)
+        except TypeError:
+            return builder(*args, **kwargs)
+        if key not in built:
+            built[key] = builder(*args, **kwargs)
+        return built[key]
+
+    return wrapper
+
+
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -15,6 +43,7 @@ def is_true(flag) -> Column:
     return F.coalesce(col(flag), F.lit(False))
 
 
+@reusable
 def display_name(account, customer_id) -> Column:
     """The account name, or the customer id as decimal text when the name is NULL or ''."""
     account, customer_id = col(account), col(customer_id)
@@ -30,11 +59,13 @@ def total(value) -> Column:
     return F.coalesce(F.sum(col(value)), F.lit(0)).cast("long")
 
 
+@reusable
 def contains_ci(text, pattern: str) -> Column:
     """Case-insensitive substring test; NULL text never matches."""
     return F.coalesce(F.lower(col(text)).contains(F.lower(F.lit(pattern))), F.lit(False))
 
 
+@reusable
 def rate(part, whole) -> Column:
     """``part * 100 / whole`` as a double, 0 when the whole is 0 or NULL."""
     part, whole = col(part), col(whole)
@@ -42,6 +73,7 @@ def rate(part, whole) -> Column:
             .otherwise(part.cast("double") * F.lit(100.0) / whole.cast("double")))
 
 
+@reusable
 def ratio(part, whole) -> Column:
     """``part / whole`` as a double, 0 when the whole is 0 or NULL."""
     part, whole = col(part), col(whole)
@@ -49,6 +81,7 @@ def ratio(part, whole) -> Column:
             .otherwise(part.cast("double") / whole.cast("double")))
 
 
+@reusable
 def percent_text(part, whole) -> Column:
     """``part * 100 / whole`` rounded half-even to two decimals, as text without trailing zeros.
 
@@ -72,12 +105,14 @@ def percent_text(part, whole) -> Column:
     return F.when(whole.isNull() | (whole == 0), F.lit("0")).otherwise(text)
 
 
+@reusable
 def summary_line(name, failed, total_flows) -> Column:
     """``<name> : <failed>/<total> : <pct>%`` as in the on-call report."""
     return F.concat(col(name), F.lit(" : "), col(failed).cast("string"), F.lit("/"),
                     col(total_flows).cast("string"), F.lit(" : "), percent_text(failed, total_flows), F.lit("%"))
 
 
+@reusable
 def metric_value(count, total_flows) -> Column:
     """``<count>:<pct>%`` as in the on-call report."""
     return F.concat(col(count).cast("string"), F.lit(":"), percent_text(count, total_flows), F.lit("%"))

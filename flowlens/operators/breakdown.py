@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import metric_value, rate
+from flowlens.functions.columns import metric_value, rate, reusable
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule, metric_column
 
 
+@reusable
 def ranked_entries(rules: Sequence[CauseRule] = DEFAULT_RULES, top_k: int | None = None) -> Column:
     """The row's metrics as an array of structs sorted by count descending, then metric order.
 
@@ -34,6 +35,7 @@ def ranked_entries(rules: Sequence[CauseRule] = DEFAULT_RULES, top_k: int | None
     return ranked
 
 
+@reusable
 def cause_lines(rules: Sequence[CauseRule] = DEFAULT_RULES, top_k: int | None = None,
                 total_col: str = "total_flows") -> Column:
     """The report text of a row's largest causes: ``<metric> \n <value>`` joined by `` \n\n ``."""

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import contains_ci, is_true
+from flowlens.functions.columns import contains_ci, is_true, reusable
 from flowlens.functions.sizing import DEFAULT_BROADCAST_ROWS, is_bounded
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule, metric_column
 
@@ -24,6 +24,7 @@ REASON_KEY = "_reason_key"
 REGION_KEY = "_region_key"
 
 
+@reusable
 def _fact_condition(rule: CauseRule) -> Column:
     """The part of a rule decided by the flow row itself."""
     cond = F.lit(True)
@@ -60,6 +61,13 @@ def reason_lookup(drop_reasons: DataFrame, conjunctions: Sequence[Sequence[Cause
     With ``none_of``, ``hits_none`` counts the copies whose category matches
     none of those rules' category patterns (a NULL category matches none).
     """
+    aggs = _reason_aggregates(tuple(tuple(c) for c in conjunctions),
+                              None if none_of is None else tuple(none_of))
+    return _small(drop_reasons).groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
+
+
+@reusable
+def _reason_aggregates(conjunctions: tuple, none_of: tuple | None) -> tuple[Column, ...]:
     aggs = [F.count(F.lit(1)).cast("long").alias("reason_copies")]
     if none_of is not None:
         any_cat = F.lit(False)
@@ -75,7 +83,7 @@ def reason_lookup(drop_reasons: DataFrame, conjunctions: Sequence[Sequence[Cause
         for r in cat_rules:
             cond = cond & contains_ci(F.col("category"), r.pattern)
         aggs.append(F.sum(F.when(cond, 1).otherwise(0)).cast("long").alias("hits_" + conjunction_name(conj)))
-    return _small(drop_reasons).groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
+    return tuple(aggs)
 
 
 def region_lookup(regions: DataFrame) -> DataFrame:
@@ -108,9 +116,15 @@ def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame |
     if regions is not None:
         regs = _broadcast_small(regions, region_lookup(regions))
         joined = joined.join(regs, flows["region_id"] == regs[REGION_KEY], "left")
-        region_copies = F.coalesce(F.col("region_copies"), F.lit(1))
-    else:
-        region_copies = F.lit(1)
+    cols = _scope_columns(tuple(tuple(c) for c in conjunctions), tuple(keep),
+                          None if none_of is None else tuple(none_of), regions is not None)
+    return joined.select(*cols)
+
+
+@reusable
+def _scope_columns(conjunctions: tuple, keep: tuple, none_of: tuple | None, with_regions: bool) -> tuple:
+    """The output columns of a cause scope; they depend only on the rules and kept columns."""
+    region_copies = F.coalesce(F.col("region_copies"), F.lit(1)) if with_regions else F.lit(1)
     reason_copies = F.coalesce(F.col("reason_copies"), F.lit(1))
     failed = is_true(F.col("error"))
     cols = [F.col(c) for c in keep]
@@ -135,11 +149,12 @@ def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame |
         uncovered = F.coalesce(F.col("hits_none"), F.lit(1))
         cols.append(F.when(failed & ~fact_hit, F.col("flows") * uncovered * region_copies).otherwise(F.lit(0))
                     .cast("long").alias("uncategorised"))
-    return joined.select(*cols)
+    return tuple(cols)
 
 
-def metric_sums(rules: Sequence[CauseRule] = DEFAULT_RULES) -> list[Column]:
+@reusable
+def metric_sums(rules: Sequence[CauseRule] = DEFAULT_RULES) -> tuple[Column, ...]:
     """Aggregates over a cause scope: scope total and one sum per rule."""
     out = [F.coalesce(F.sum("scope_flows"), F.lit(0)).cast("long").alias("total_flows")]
     out += [F.coalesce(F.sum(metric_column(r)), F.lit(0)).cast("long").alias(metric_column(r)) for r in rules]
-    return out
+    return tuple(out)
