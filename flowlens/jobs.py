@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.plans import approx as A
 from flowlens.plans import breakdown as B
@@ -175,18 +176,16 @@ def ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duty_requests_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports for every valid request and a quarantine of invalid ones with their reason.
 
-    Both tables are keyed by request_id; a rerun adds only requests not yet
-    stored, so a stop part-way loses and duplicates nothing.
+    One table keyed by request_id, partitioned by status: ``status=ok`` holds
+    the reports and ``status=invalid`` the quarantined requests, written in
+    one pass. A rerun adds only requests not yet stored, so a stop part-way
+    loses and duplicates nothing.
     """
     t = load_tables(spark, data_dir)
+    results = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
     out = job_dir(spark, "duty_requests_reports", data_dir)
-    # Computed once and kept in the shared folder; both tables are written from it.
-    results = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions) \
-        .checkpoint(eager=True)
-    columns = ["request_id", "ticket", "status", "error_reason", "report", "payload"]
-    held = append_missing(results.filter("status = 'invalid'"), f"{out}/quarantine", ["request_id"])
-    reports = append_missing(results.filter("status = 'ok'"), f"{out}/reports", ["request_id"])
-    return reports.select(*columns).unionByName(held.select(*columns))
+    stored = append_missing(results, f"{out}/table", ["request_id"], partition_by=["status"])
+    return stored.select("request_id", "ticket", "status", "error_reason", "report", "payload")
 
 
 def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,12 +294,17 @@ def flows_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows go to a clean flow table, the others with their reason to a quarantine table."""
+    """Flow rows split by their time stamps into a clean table and a quarantine, in one pass.
+
+    The rows are written once, partitioned by ``kind``: ``kind=clean`` is the
+    clean flow table and ``kind=quarantine`` the quarantined rows with their
+    reason; each folder reads as a table of its own.
+    """
     out = job_dir(spark, "flows_quarantine", data_dir)
     marked = H.flows_quarantine(_flows(spark, data_dir))
-    clean = replace_table(marked.filter("quarantine_reason IS NULL"), f"{out}/clean")
-    held = replace_table(marked.filter("quarantine_reason IS NOT NULL"), f"{out}/quarantine")
-    return clean.unionByName(held)
+    kind = F.when(F.col("quarantine_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    stored = replace_table(marked.withColumn("kind", kind), f"{out}/flows", ["kind"])
+    return stored.drop("kind")
 
 
 def flows_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
