@@ -426,6 +426,13 @@ def streaming_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
                                job_dir(spark, "streaming_failure_breakdown", data_dir))
 
 
+def streaming_ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-call report over everything the flow stream has delivered, kept current per batch."""
+    t = load_tables(spark, data_dir)
+    return S.duty_report(_flow_stream(spark, data_dir), t.accounts, t.drop_reasons, t.regions,
+                         job_dir(spark, "streaming_ops_duty_report", data_dir))
+
+
 def streaming_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts emitted by the stream as buckets close, plus those of buckets still open at the end."""
     closed = S.spike_alerts(_flow_stream(spark, data_dir), job_dir(spark, "streaming_spike_alerts", data_dir))

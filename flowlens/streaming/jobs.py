@@ -30,6 +30,7 @@ from flowlens.operators.rules import DEFAULT_RULES, CauseRule
 from flowlens.operators.scope import cause_scope, metric_sums
 from flowlens.plans import ingest as I
 from flowlens.plans.customers import busiest_order
+from flowlens.plans.report import customer_blocks, ranked_window_customers, report_documents
 from flowlens.sources.sinks import read_if_exists
 
 # Rows count for their bucket only if they arrive within this long after the bucket ends.
@@ -118,6 +119,35 @@ def top_customers(stream: DataFrame, accounts: DataFrame, out_dir: str, n: int =
     return stream.sparkSession.read.parquet(f"{out_dir}/table")
 
 
+def duty_report(stream: DataFrame, accounts: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
+                out_dir: str, n: int = 5, k: int = 3, tz: str = "UTC",
+                rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """The on-call report over all arrived rows, rewritten after every batch.
+
+    State holds one row per customer (raw sums, scope total, one sum per rule)
+    plus the earliest and latest bucket seen; each batch turns the current
+    state into the report with the same ranking and text as the batch report,
+    the bounds being the first and last bucket that arrived.
+    """
+    scope = cause_scope(stream, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
+    sums = scope.groupBy("customer_id").agg(
+        total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"), *metric_sums(rules),
+        F.min("bucket_ts").alias("_first"), F.max("bucket_ts").alias("_last"))
+
+    def write(df: DataFrame, _batch_id: int) -> None:
+        state = df.withColumn("window_id", F.lit(0).cast("long"))
+        bounds = state.agg(F.unix_seconds(F.min("_first")).alias("start"),
+                           F.unix_seconds(F.max("_last")).alias("end")).select(
+            F.lit(0).cast("long").alias("window_id"), F.coalesce("start", F.lit(0)).alias("start"),
+            F.coalesce("end", F.lit(0)).alias("end"), F.lit(tz).alias("tz"))
+        top = ranked_window_customers(state.drop("_first", "_last"), accounts, n, rules)
+        _replace(report_documents(bounds, customer_blocks(top, k, rules)).select("report", "payload"),
+                 f"{out_dir}/table")
+
+    run_until_caught_up(sums, "complete", write, f"{out_dir}/checkpoint")
+    return stream.sparkSession.read.parquet(f"{out_dir}/table")
+
+
 def _counted(stream: DataFrame) -> DataFrame:
     """Rows with their bucket and whether they arrived before the bucket closed."""
     bucket = T.bucket_start(F.col("bucket_ts"))

@@ -131,3 +131,14 @@ def test_daily_rollup_upsert_resumes_and_is_idempotent(spark, small):
     got = daily_rollup_upsert(flows, out)
     assert _same(got, TS.daily_customer_rollup(flows))
     assert _same(daily_rollup_upsert(flows, out), TS.daily_customer_rollup(flows))
+
+
+def test_streaming_report_equals_batch_report_over_all_rows(spark, small, arrivals):
+    from flowlens.plans import report as R
+
+    got = _run_twice(spark, arrivals,
+                     lambda st, out: S.duty_report(st, small.accounts, small.drop_reasons, small.regions, out))
+    span = small.flows.agg(F.unix_seconds(F.min("bucket_ts")), F.unix_seconds(F.max("bucket_ts"))).first()
+    want = R.ops_duty_report(small.flows, small.accounts, small.drop_reasons, small.regions, str(span[0]),
+                             str(span[1]))
+    assert got.first().report == want.first().report
