@@ -142,3 +142,31 @@ def test_streaming_report_equals_batch_report_over_all_rows(spark, small, arriva
     want = R.ops_duty_report(small.flows, small.accounts, small.drop_reasons, small.regions, str(span[0]),
                              str(span[1]))
     assert got.first().report == want.first().report
+
+
+def test_dedup_edges_on_made_up_rows(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from flowlens import schemas
+
+    # Made-up deliveries exercising the 72-hour horizon, chains, identical twins and NULL values.
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    a = (t0, 1, 5, True, "", "tls", "1")
+    b = (t0, 2, 7, False, "cfg", "proxy", "2")
+    c = (t0, 3, 9, None, None, None, None)
+    rows = [(*a, t0), (*a, t0 + 72 * h), (*a, t0 + 144 * h + dt.timedelta(microseconds=1)),
+            (*b, t0 + h), (*b, t0 + h), (*c, t0 + 2 * h), (*c, t0 + 3 * h)]
+    columns = [f.name for f in schemas.FLOWS.fields]
+    table = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema=pa.schema([
+        ("bucket_ts", pa.timestamp("us", tz="UTC")), ("customer_id", pa.int64()), ("flows", pa.int64()),
+        ("error", pa.bool_()), ("drop_reason", pa.string()), ("modules", pa.string()), ("region_id", pa.string()),
+        ("ingest_ts", pa.timestamp("us", tz="UTC"))]))
+    folder = tempfile.mkdtemp(prefix="flowlens-dedup-in-")
+    pq.write_table(table, os.path.join(folder, "part-0.parquet"))
+    kept = S.flows_dedup(S.flow_stream(spark, folder), tempfile.mkdtemp(prefix="flowlens-dedup-out-")).collect()
+    got = sorted((r.customer_id, r.ingest_ts.astimezone(dt.timezone.utc) if r.ingest_ts.tzinfo
+                  else r.ingest_ts.replace(tzinfo=dt.timezone.utc)) for r in kept)
+    assert got == [(1, t0), (1, t0 + 144 * h + dt.timedelta(microseconds=1)), (2, t0 + h), (3, t0 + 2 * h)]
