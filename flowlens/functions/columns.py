@@ -81,27 +81,28 @@ def ratio(part, whole) -> Column:
             .otherwise(part.cast("double") / whole.cast("double")))
 
 
+def _hundredths(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half-even to an integer, for integral ``num`` and positive ``den``."""
+    rem = F.pmod(num, den)
+    quot = (num - rem) / den
+    up = (rem * 2 > den) | ((rem * 2 == den) & (F.pmod(quot, F.lit(2)) == 1))
+    return quot + F.when(up, F.lit(1)).otherwise(F.lit(0))
+
+
 @reusable
 def percent_text(part, whole) -> Column:
     """``part * 100 / whole`` rounded half-even to two decimals, as text without trailing zeros.
 
-    The rounding is done on the exact rational value with decimal integer
-    arithmetic (``45``, ``12.5``, ``0.12``), never on a binary double, so a
-    value such as 2.675 rounds the way the decimal number does. A zero or NULL
-    whole gives ``0``.
+    The rounding is done on the exact rational value with 38-digit decimal
+    integer arithmetic (``45``, ``12.5``, ``0.12``), never on a binary double,
+    so a value such as 2.675 rounds the way the decimal number does. The
+    rounded value is written as a two-place decimal and its trailing zeros
+    (and a bare point) are dropped. A zero or NULL whole gives ``0``.
     """
     part, whole = col(part), col(whole)
-    num = part.cast("decimal(38,0)") * F.lit(10000)
-    den = whole.cast("decimal(38,0)")
-    rem = F.pmod(num, den)
-    quot = ((num - rem) / den).cast("long")
-    up = (rem * 2 > den) | ((rem * 2 == den) & (F.pmod(quot, F.lit(2)) == 1))
-    hundredths = quot + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    cents = F.pmod(hundredths, F.lit(100))
-    units = ((hundredths - cents) / F.lit(100)).cast("long").cast("string")
-    text = (F.when(cents == 0, units)
-            .when(F.pmod(cents, F.lit(10)) == 0, F.concat(units, F.lit("."), (cents / 10).cast("int").cast("string")))
-            .otherwise(F.concat(units, F.lit("."), F.lpad(cents.cast("string"), 2, "0"))))
+    hundredths = _hundredths(part.cast("decimal(38,0)") * F.lit(10000), whole.cast("decimal(38,0)"))
+    two_places = (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)").cast("string")
+    text = F.regexp_replace(two_places, r"\.?0+\z", "")
     return F.when(whole.isNull() | (whole == 0), F.lit("0")).otherwise(text)
 
 

@@ -86,3 +86,12 @@ def test_heavy_hitters_exact_share(tables):
     grand = totals["t"].sum()
     want = set(totals.loc[totals["t"] >= 0.01 * grand, "customer_id"])
     assert {r.customer_id for r in A.approx_heavy_hitter_customers(tables.flows).collect()} == want
+
+
+def test_percent_text_exact_beyond_fast_range(spark):
+    # Counts far above any real flow volume take the decimal path and still round exactly.
+    big = 10 ** 17
+    cases = [(big + 5 * 10 ** 12, 2 * big, "50"), (125 * 10 ** 15, 10 ** 18, "12.5"),
+             (2675 * 10 ** 13, 10 ** 18, "2.68"), (1, 3 * 10 ** 16, "0")]
+    df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n long, d long")
+    assert [r[0] for r in df.select(percent_text("n", "d")).collect()] == [t for _, _, t in cases]
