@@ -57,31 +57,38 @@ def _unescape(text: Column) -> Column:
 
 
 def classify_export_lines(exports: DataFrame) -> DataFrame:
-    """Every export line with ``status`` ('skipped', 'parsed', 'quarantined'), ``reason`` and typed fields."""
+    """Every export line with ``status`` ('skipped', 'parsed', 'quarantined'), ``reason`` and typed fields.
+
+    The work is staged: the line is cleaned and split once, the seven fields
+    are taken from the split once, and the checks then read those columns, so
+    no step repeats the split or the conversions.
+    """
     raw = F.col("line")
-    line = F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw)
-    fields = F.split(line, "\t", -1)
-
-    def field(i: int) -> Column:
-        return F.try_element_at(fields, F.lit(i + 1))
-
-    ts = _timestamp(field(0))
-    flag = field(3)
-    error = (F.when(flag.isin("true", "1"), F.lit(True)).when(flag.isin("false", "0"), F.lit(False)))
-    error_ok = flag.isin("true", "1", "false", "0", NULL_MARK)
-    skipped = F.coalesce(line.rlike(r"^\s*$"), F.lit(True)) | (line == F.lit(HEADER_LINE))
-    reason = (F.when(F.size(fields) != 7, F.lit("field_count"))
-              .when(ts.isNull(), F.lit("bucket_ts"))
-              .when(~_count_ok(field(1)), F.lit("customer_id"))
-              .when(~_count_ok(field(2)), F.lit("flows"))
-              .when(~F.coalesce(error_ok, F.lit(False)), F.lit("error")))
+    cleaned = exports.select(
+        "export_id", "line_no", "line",
+        F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw).alias("_line"))
+    split = cleaned.select("*", F.split("_line", "\t", -1).alias("_fields"))
+    fields = split.select(
+        "export_id", "line_no", "line", "_line", F.size("_fields").alias("_n"),
+        *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_f{i}") for i in range(7)])
+    typed = fields.select(
+        "*", _timestamp(F.col("_f0")).alias("bucket_ts"),
+        _count_ok(F.col("_f1")).alias("_cid_ok"), _count_ok(F.col("_f2")).alias("_flows_ok"))
+    flag = F.col("_f3")
+    skipped = F.coalesce(F.col("_line").rlike(r"^\s*$"), F.lit(True)) | (F.col("_line") == F.lit(HEADER_LINE))
+    reason = (F.when(F.col("_n") != 7, F.lit("field_count"))
+              .when(F.col("bucket_ts").isNull(), F.lit("bucket_ts"))
+              .when(~F.col("_cid_ok"), F.lit("customer_id"))
+              .when(~F.col("_flows_ok"), F.lit("flows"))
+              .when(~F.coalesce(flag.isin("true", "1", "false", "0", NULL_MARK), F.lit(False)), F.lit("error")))
     status = F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
-    return exports.select(
+    return typed.select(
         "export_id", "line_no", "line", status.alias("status"), F.when(~skipped, reason).alias("reason"),
-        ts.alias("bucket_ts"), F.when(_count_ok(field(1)), field(1).cast("long")).alias("customer_id"),
-        F.when(_count_ok(field(2)), field(2).cast("long")).alias("flows"), error.alias("error"),
-        _unescape(field(4)).alias("drop_reason"), _unescape(field(5)).alias("modules"),
-        _unescape(field(6)).alias("region_id"))
+        "bucket_ts", F.when(F.col("_cid_ok"), F.col("_f1").cast("long")).alias("customer_id"),
+        F.when(F.col("_flows_ok"), F.col("_f2").cast("long")).alias("flows"),
+        F.when(flag.isin("true", "1"), F.lit(True)).when(flag.isin("false", "0"), F.lit(False)).alias("error"),
+        _unescape(F.col("_f4")).alias("drop_reason"), _unescape(F.col("_f5")).alias("modules"),
+        _unescape(F.col("_f6")).alias("region_id"))
 
 
 def flow_export_ingest(exports: DataFrame) -> DataFrame:
