@@ -82,3 +82,15 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(scale_conf(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_views_answer_sql(spark, sf001, tables):
+    from flowlens.plans import customers as C
+    from flowlens.plans.views import register_views
+
+    names = register_views(spark, sf001, ["top_customers", "failure_breakdown_all"])
+    assert "flows" in names and "top_customers" in names
+    via_sql = spark.sql("SELECT customer_rank, customer_stats FROM top_customers ORDER BY customer_rank").collect()
+    direct = C.top_customers(tables.flows, tables.accounts).orderBy("customer_rank").collect()
+    assert [tuple(r) for r in via_sql] == [(r.customer_rank, r.customer_stats) for r in direct]
+    assert spark.sql("SELECT count(*) FROM failure_breakdown_all").first()[0] == 7
