@@ -7,6 +7,7 @@ import pytest
 from flowlens.plans import breakdown as B
 from flowlens.plans import customers as C
 from flowlens.plans import hygiene as H
+from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
 from tests.compare import assert_same_rows
 
@@ -75,6 +76,8 @@ CASES["region_failure_breakdown"] = (lambda t: H.region_failure_breakdown(t.flow
                                      H.REGION_FAILURE_BREAKDOWN_SQL)
 CASES["region_failure_map"] = (lambda t: H.region_failure_map(t.flows, t.regions), H.REGION_FAILURE_MAP_SQL)
 CASES["flows_in_window"] = (lambda t: H.flows_in_window(t.flows), H.FLOWS_IN_WINDOW_SQL)
+CASES["daily_duty_reports"] = (lambda t: R.daily_duty_reports(t.flows, t.accounts, t.drop_reasons, t.regions),
+                               R.DAILY_DUTY_REPORTS_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
