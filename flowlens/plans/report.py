@@ -311,3 +311,34 @@ FROM days LEFT JOIN body ON days.day = body.day
 
 
 DAILY_DUTY_REPORTS_SQL = _daily_reports_sql()
+
+
+def _request_top_customers_sql(n: int = TOP_N) -> str:
+    zones = ", ".join("'" + z.replace("'", "''") + "'" for z in known_time_zones())
+
+    def bound(c: str) -> str:
+        text = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+        return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') AND TRY_CAST({text} AS HUGEINT) "
+                f"BETWEEN 0 AND {T.MAX_EPOCH_SECONDS} THEN CAST(TRY_CAST({text} AS HUGEINT) AS BIGINT) END")
+
+    return f"""
+WITH r AS (SELECT request_id, ticket, {bound('start_arg')} AS s, {bound('end_arg')} AS e, tz FROM duty_requests),
+valid AS (SELECT * FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND (tz IS NULL OR tz = '' OR tz IN ({zones}))),
+named AS (SELECT v.request_id, v.ticket, f.customer_id, {display_name_sql('a.account', 'f.customer_id')} AS name,
+                 f.flows, f.error
+          FROM valid v JOIN flows f ON f.bucket_ts BETWEEN to_timestamp(v.s) AND to_timestamp(v.e)
+          LEFT JOIN accounts a ON f.customer_id = a.config_id),
+g AS (SELECT request_id, ticket, customer_id, name,
+             CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed_flows,
+             CAST(sum(flows) AS BIGINT) AS total_flows FROM named GROUP BY ALL)
+SELECT request_id, ticket, CAST(rk AS INTEGER) AS customer_rank, customer_id, name, failed_flows, total_flows,
+       CASE WHEN total_flows = 0 THEN 0.0 ELSE CAST(failed_flows AS DOUBLE) * 100.0 / CAST(total_flows AS DOUBLE)
+       END AS percentage,
+       name || ' : ' || CAST(failed_flows AS VARCHAR) || '/' || CAST(total_flows AS VARCHAR) || ' : ' ||
+       {pct_text_sql('failed_flows', 'total_flows')} || '%' AS customer_stats
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total_flows DESC, customer_id, name) AS rk FROM g)
+WHERE rk <= {int(n)}
+"""
+
+
+REQUEST_TOP_CUSTOMERS_SQL = _request_top_customers_sql()

@@ -78,6 +78,8 @@ CASES["region_failure_map"] = (lambda t: H.region_failure_map(t.flows, t.regions
 CASES["flows_in_window"] = (lambda t: H.flows_in_window(t.flows), H.FLOWS_IN_WINDOW_SQL)
 CASES["daily_duty_reports"] = (lambda t: R.daily_duty_reports(t.flows, t.accounts, t.drop_reasons, t.regions),
                                R.DAILY_DUTY_REPORTS_SQL)
+CASES["request_top_customers"] = (lambda t: R.request_top_customers(t.duty_requests, t.flows, t.accounts),
+                                  R.REQUEST_TOP_CUSTOMERS_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
