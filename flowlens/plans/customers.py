@@ -133,12 +133,13 @@ def accounts_current(accounts: DataFrame) -> DataFrame:
 
 # Reference queries (DuckDB, default parameters) that the tests compare the jobs with.
 def top_customers_sql(start: int = DEFAULT_START, end: int = DEFAULT_END, n: int = TOP_N,
-                      order: str = "total_flows DESC, customer_id, name", all_groups: bool = False) -> str:
+                      order: str = "total_flows DESC, customer_id, name", all_groups: bool = False,
+                      where: str | None = None) -> str:
     body = f"""
 WITH j AS (
   SELECT f.customer_id, {display_name_sql('a.account', 'f.customer_id')} AS name, f.flows, f.error
   FROM flows f LEFT JOIN accounts a ON f.customer_id = a.config_id
-  WHERE {window_sql(start, end, 'f.bucket_ts')}
+  WHERE {where or window_sql(start, end, 'f.bucket_ts')}
 ), g AS (
   SELECT customer_id, name,
          CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed_flows,

@@ -29,7 +29,8 @@ from flowlens.operators.ranking import top_n
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule
 from flowlens.operators.scope import cause_scope, metric_sums
 from flowlens.plans import ingest as I
-from flowlens.plans.customers import busiest_order
+from flowlens.functions.sql import metric_sums_sql, metrics_long_sql, rate_sql, scope_sql
+from flowlens.plans.customers import busiest_order, top_customers_sql
 from flowlens.plans.report import customer_blocks, ranked_window_customers, report_documents
 from flowlens.sources.sinks import read_if_exists
 
@@ -321,3 +322,38 @@ def export_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
     run_until_caught_up(stream, "append", write, f"{out_dir}/checkpoint")
     parsed = read_if_exists(stream.sparkSession, f"{out_dir}/flows")
     return parsed.select(*I.PARSED_COLUMNS)
+
+
+# Reference queries (DuckDB): the final result of each job once every row has arrived.
+def _final_results_sql() -> dict[str, str]:
+    bucket = "to_timestamp(floor(epoch(bucket_ts) / 900) * 900)"
+    counted = (f"epoch_us(ingest_ts) <= epoch_us({bucket}) + "
+               f"{(T.BUCKET_SECONDS + CLOSE_AFTER_SECONDS) * T.MICROS}")
+    failed = "CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT)"
+    values = "bucket_ts, customer_id, flows, error, drop_reason, modules, region_id"
+    return {
+        "customer_totals": (f"SELECT customer_id, CAST(sum(flows) AS BIGINT) AS total_flows, {failed} AS failed_flows "
+                            f"FROM flows GROUP BY customer_id"),
+        "failure_breakdown": (f"WITH s AS ({scope_sql('TRUE')}), w AS (SELECT {metric_sums_sql(DEFAULT_RULES)} "
+                              f"FROM s) {metrics_long_sql('w', [], DEFAULT_RULES)}"),
+        "top_customers": top_customers_sql(where="TRUE"),
+        "bucket_failure_rates": (
+            f"SELECT bucket, total_flows, failed_flows, {rate_sql('failed_flows', 'total_flows')} AS percentage, "
+            f"dropped_rows FROM (SELECT {bucket} AS bucket, "
+            f"CAST(coalesce(sum(flows) FILTER (WHERE {counted}), 0) AS BIGINT) AS total_flows, "
+            f"CAST(coalesce(sum(flows) FILTER (WHERE {counted} AND error), 0) AS BIGINT) AS failed_flows, "
+            f"count(*) FILTER (WHERE {counted}) AS counted_rows, count(*) FILTER (WHERE NOT ({counted})) AS dropped_rows "
+            f"FROM flows GROUP BY 1) WHERE counted_rows > 0"),
+        "spike_alerts": (
+            f"SELECT customer_id, bucket, total_flows, failed_flows, percentage FROM ("
+            f"SELECT customer_id, {bucket} AS bucket, CAST(sum(flows) AS BIGINT) AS total_flows, {failed} AS failed_flows, "
+            f"{rate_sql(failed, 'sum(flows)')} AS percentage FROM flows WHERE {counted} GROUP BY 1, 2) "
+            f"WHERE total_flows >= {ALERT_MIN_FLOWS} AND percentage >= {ALERT_MIN_PERCENT}"),
+        "flows_dedup": (
+            f"SELECT {values}, ingest_ts FROM (SELECT *, lag(ingest_ts) OVER (PARTITION BY {values} ORDER BY ingest_ts) "
+            f"AS prev FROM flows) WHERE prev IS NULL OR epoch_us(ingest_ts) - epoch_us(prev) > "
+            f"{DEDUP_HORIZON_SECONDS * T.MICROS}"),
+    }
+
+
+FINAL_RESULTS_SQL = _final_results_sql()
