@@ -43,7 +43,7 @@ def _timestamp(text: Column) -> Column:
     seconds = part(18, 2)
     ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds,
                               F.lit("UTC"))
-    return F.when(shape & (seconds < 60), ts)
+    return F.when(shape & (seconds < 60) & (part(1, 4) >= 1), ts)
 
 
 def _unescape(text: Column) -> Column:
@@ -111,3 +111,50 @@ def flow_export_audit(exports: DataFrame) -> DataFrame:
     counts += [F.count(F.when((F.col("status") == "quarantined") & (F.col("reason") == r), 1)).alias(f"bad_{r}")
                for r in REASONS]
     return classified.groupBy("export_id").agg(*counts)
+
+
+# Reference queries (DuckDB) that the tests compare the parser with.
+def _classified_lines_sql() -> str:
+    tab, nl = "chr(9)", "chr(10)"
+    header = " || chr(9) || ".join(f"'{c}'" for c in EXPORT_FIELDS)
+    ts_shape = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+    def count_ok(x: str) -> str:
+        return f"(coalesce(regexp_full_match({x}, '[0-9]+'), FALSE) AND TRY_CAST({x} AS BIGINT) IS NOT NULL)"
+
+    def unescape(x: str) -> str:
+        return (f"CASE WHEN {x} = '\\N' THEN NULL WHEN contains({x}, '\\') THEN array_to_string(list_transform("
+                f"string_split({x}, '\\\\'), lambda p: replace(replace(p, '\\t', {tab}), '\\n', {nl})), '\\') "
+                f"ELSE {x} END")
+
+    ts = (f"CASE WHEN coalesce(regexp_full_match(f[1], {ts_shape}), FALSE) AND CAST(substr(f[1], 18, 2) AS INTEGER) < 60 "
+          f"AND CAST(substr(f[1], 1, 4) AS INTEGER) >= 1 "
+          f"THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END")
+    return f"""
+WITH l AS (SELECT export_id, line_no, line,
+                  CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS ln
+           FROM flow_exports),
+c AS (SELECT *, string_split(ln, {tab}) AS f FROM l),
+k AS (SELECT *, regexp_full_match(ln, '[ \\t\\n\\x0B\\f\\r]*') OR ln = {header} AS skipped, len(f) AS n,
+             {ts} AS ts FROM c),
+r AS (SELECT *, CASE WHEN n <> 7 THEN 'field_count' WHEN ts IS NULL THEN 'bucket_ts'
+                     WHEN NOT {count_ok('f[2]')} THEN 'customer_id' WHEN NOT {count_ok('f[3]')} THEN 'flows'
+                     WHEN f[4] NOT IN ('true', '1', 'false', '0', '\\N') THEN 'error' END AS reason FROM k)
+SELECT export_id, line_no, line,
+       CASE WHEN skipped THEN 'skipped' WHEN reason IS NULL THEN 'parsed' ELSE 'quarantined' END AS status,
+       CASE WHEN NOT skipped THEN reason END AS reason, ts AS bucket_ts,
+       CASE WHEN {count_ok('f[2]')} THEN TRY_CAST(f[2] AS BIGINT) END AS customer_id,
+       CASE WHEN {count_ok('f[3]')} THEN TRY_CAST(f[3] AS BIGINT) END AS flows,
+       CASE WHEN f[4] IN ('true', '1') THEN TRUE WHEN f[4] IN ('false', '0') THEN FALSE END AS error,
+       {unescape('f[5]')} AS drop_reason, {unescape('f[6]')} AS modules, {unescape('f[7]')} AS region_id
+FROM r"""
+
+
+CLASSIFIED_LINES_SQL = _classified_lines_sql()
+FLOW_EXPORT_INGEST_SQL = (f"SELECT {', '.join(PARSED_COLUMNS)} FROM ({CLASSIFIED_LINES_SQL}) "
+                          f"WHERE status = 'parsed'")
+FLOW_EXPORT_AUDIT_SQL = (
+    f"SELECT export_id, count(*) AS lines, count(*) FILTER (WHERE status = 'skipped') AS skipped, "
+    f"count(*) FILTER (WHERE status = 'parsed') AS parsed, " + ", ".join(
+        f"count(*) FILTER (WHERE status = 'quarantined' AND reason = '{r}') AS bad_{r}" for r in REASONS) +
+    f" FROM ({CLASSIFIED_LINES_SQL}) GROUP BY export_id")

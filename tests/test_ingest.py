@@ -49,6 +49,9 @@ def test_parser_on_crafted_lines(spark):
         "bad\tx\ty",
         "2026-03-02 00:15:00\t7\n\t10\ttrue\tcfg\tproxy\t1",
         "2026-03-02 00:15:00\n\t7\t10\ttrue\tcfg\tproxy\t1",
+        "0000-01-01 00:00:00\t7\t10\ttrue\tcfg\tproxy\t1",
+        "2026-03-02 24:00:00\t7\t10\ttrue\tcfg\tproxy\t1",
+        "\x0b",
     ]
     exports = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)],
                                     "export_id long, line_no int, line string")
@@ -57,4 +60,4 @@ def test_parser_on_crafted_lines(spark):
     audit = I.flow_export_audit(exports).collect()[0]
     assert audit.lines == len(lines)
     assert audit.lines == audit.skipped + audit.parsed + sum(audit[f"bad_{r}"] for r in I.REASONS)
-    assert audit.skipped == 4 and audit.parsed == 4
+    assert audit.skipped == 5 and audit.parsed == 4

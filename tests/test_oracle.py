@@ -7,6 +7,7 @@ import pytest
 from flowlens.plans import breakdown as B
 from flowlens.plans import customers as C
 from flowlens.plans import hygiene as H
+from flowlens.plans import ingest as I
 from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
 from tests.compare import assert_same_rows
@@ -80,6 +81,8 @@ CASES["daily_duty_reports"] = (lambda t: R.daily_duty_reports(t.flows, t.account
                                R.DAILY_DUTY_REPORTS_SQL)
 CASES["request_top_customers"] = (lambda t: R.request_top_customers(t.duty_requests, t.flows, t.accounts),
                                   R.REQUEST_TOP_CUSTOMERS_SQL)
+CASES["flow_export_ingest"] = (lambda t: I.flow_export_ingest(t.flow_exports), I.FLOW_EXPORT_INGEST_SQL)
+CASES["flow_export_audit"] = (lambda t: I.flow_export_audit(t.flow_exports), I.FLOW_EXPORT_AUDIT_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
