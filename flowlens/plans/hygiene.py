@@ -309,3 +309,4 @@ FAILURE_ROLLUP_CUBE_SQL = (
     f"CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed_flows FROM ("
     f"SELECT *, {_DAY} AS day FROM flows WHERE {window_sql(DEFAULT_START, DEFAULT_END)}) "
     f"GROUP BY ROLLUP (day, region_id, drop_reason)")
+FLOWS_STORE_BY_DAY_SQL = f"SELECT *, {_DAY} AS day FROM flows"

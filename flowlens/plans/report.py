@@ -272,45 +272,50 @@ def daily_duty_reports(flows: DataFrame, accounts: DataFrame, drop_reasons: Data
     return window_reports(flows, accounts, drop_reasons, regions, windows, n, k).select("day", "report")
 
 
-# Reference query (DuckDB) that the tests compare the daily reports with.
-def _daily_reports_sql(first_day: str = "2026-03-02", last_day: str = "2026-03-29", n: int = TOP_N,
-                       k: int = TOP_K) -> str:
+# Reference queries (DuckDB) that the tests compare the reports with.
+def _reports_sql(windows: str, n: int = TOP_N, k: int = TOP_K) -> str:
+    """Report text per window of ``windows`` (a relation of ``wid``, ``s``, ``e`` epoch bounds), as ``wid, report``."""
     nl = "chr(10)"
-    window = "f.bucket_ts BETWEEN to_timestamp(d.s) AND to_timestamp(d.s + 86400)"
-    scope = scope_sql(window, "d.day, f.customer_id").replace(
-        "FROM flows f", "FROM (SELECT CAST(x AS DATE) AS day, CAST(epoch(x) AS BIGINT) AS s FROM "
-        f"range(TIMESTAMP '{first_day}', TIMESTAMP '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)) d "
-        "JOIN flows f ON TRUE")
+    window = "f.bucket_ts BETWEEN to_timestamp(d.s) AND to_timestamp(d.e)"
+    scope = scope_sql(window, "d.wid, f.customer_id").replace("FROM flows f", f"FROM ({windows}) d JOIN flows f ON TRUE")
     return f"""
-WITH days AS (SELECT CAST(x AS DATE) AS day, CAST(epoch(x) AS BIGINT) AS s
-              FROM range(TIMESTAMP '{first_day}', TIMESTAMP '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)),
-named AS (SELECT d.day, f.customer_id, {display_name_sql('a.account', 'f.customer_id')} AS name, f.flows, f.error
+WITH days AS ({windows}),
+named AS (SELECT d.wid, f.customer_id, {display_name_sql('a.account', 'f.customer_id')} AS name, f.flows, f.error
           FROM days d JOIN flows f ON {window} LEFT JOIN accounts a ON f.customer_id = a.config_id),
-g AS (SELECT day, customer_id, name, CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed,
+g AS (SELECT wid, customer_id, name, CAST(coalesce(sum(CASE WHEN error THEN flows END), 0) AS BIGINT) AS failed,
              CAST(sum(flows) AS BIGINT) AS total FROM named GROUP BY ALL),
-top AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY total DESC, customer_id, name) AS rk FROM g
+top AS (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY total DESC, customer_id, name) AS rk FROM g
         QUALIFY rk <= {int(n)}),
 s AS ({scope}),
-w AS (SELECT day, customer_id, {metric_sums_sql(DEFAULT_RULES)} FROM s GROUP BY day, customer_id),
-m AS ({metrics_long_sql('w', ['day', 'customer_id'], DEFAULT_RULES, top_k=k)}),
+w AS (SELECT wid, customer_id, {metric_sums_sql(DEFAULT_RULES)} FROM s GROUP BY wid, customer_id),
+m AS ({metrics_long_sql('w', ['wid', 'customer_id'], DEFAULT_RULES, top_k=k)}),
 blocks AS (
-  SELECT top.day, top.rk, top.name || ' ' || {nl} || {nl} || ' ' ||
+  SELECT top.wid, top.rk, top.name || ' ' || {nl} || {nl} || ' ' ||
          coalesce(string_agg(m.metric || ' ' || {nl} || ' ' || m.value, ' ' || {nl} || {nl} || ' '
                              ORDER BY m.metric_rank), '') || ' ' || {nl} || {nl} AS block,
          top.name || ' : ' || CAST(top.failed AS VARCHAR) || '/' || CAST(top.total AS VARCHAR) || ' : ' ||
          {pct_text_sql('top.failed', 'top.total')} || '%' AS stats
-  FROM top LEFT JOIN m ON m.day = top.day AND m.customer_id = top.customer_id
-  GROUP BY top.day, top.rk, top.name, top.failed, top.total),
-body AS (SELECT day, string_agg(stats, ' ' || {nl} || ' ' ORDER BY rk) || ' ' || {nl} || {nl} ||
-                     string_agg(block, '' ORDER BY rk) AS body FROM blocks GROUP BY day)
-SELECT days.day, 'From: ' || strftime(timezone('UTC', to_timestamp(days.s)), '%Y-%m-%d %H:%M:%S') || ' To: ' ||
-       strftime(timezone('UTC', to_timestamp(days.s + 86400)), '%Y-%m-%d %H:%M:%S') || {nl} || {nl} ||
+  FROM top LEFT JOIN m ON m.wid = top.wid AND m.customer_id = top.customer_id
+  GROUP BY top.wid, top.rk, top.name, top.failed, top.total),
+body AS (SELECT wid, string_agg(stats, ' ' || {nl} || ' ' ORDER BY rk) || ' ' || {nl} || {nl} ||
+                     string_agg(block, '' ORDER BY rk) AS body FROM blocks GROUP BY wid)
+SELECT days.wid, 'From: ' || strftime(timezone('UTC', to_timestamp(days.s)), '%Y-%m-%d %H:%M:%S') || ' To: ' ||
+       strftime(timezone('UTC', to_timestamp(days.e)), '%Y-%m-%d %H:%M:%S') || {nl} || {nl} ||
        'Top Customer Drops(By highest flows): ' || {nl} || {nl} || coalesce(body.body, '') AS report
-FROM days LEFT JOIN body ON days.day = body.day
+FROM days LEFT JOIN body ON days.wid = body.wid
 """
 
 
+def _daily_reports_sql(first_day: str = "2026-03-02", last_day: str = "2026-03-29") -> str:
+    days = (f"SELECT CAST(x AS DATE) AS wid, CAST(epoch(x) AS BIGINT) AS s, CAST(epoch(x) AS BIGINT) + 86400 AS e "
+            f"FROM range(TIMESTAMP '{first_day}', TIMESTAMP '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)")
+    return f"SELECT wid AS day, report FROM ({_reports_sql(days)})"
+
+
 DAILY_DUTY_REPORTS_SQL = _daily_reports_sql()
+OPS_DUTY_REPORT_SQL = (
+    "SELECT report, to_json({'body': '    ' || regexp_replace(report, chr(10) || '+$', '')}) AS payload FROM ("
+    + _reports_sql("SELECT 0 AS wid, CAST(1772409600 AS BIGINT) AS s, CAST(1773014400 AS BIGINT) AS e") + ")")
 
 
 def _request_top_customers_sql(n: int = TOP_N) -> str:
