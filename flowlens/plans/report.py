@@ -274,7 +274,7 @@ def daily_duty_reports(flows: DataFrame, accounts: DataFrame, drop_reasons: Data
 
 # Reference queries (DuckDB) that the tests compare the reports with.
 def _reports_sql(windows: str, n: int = TOP_N, k: int = TOP_K) -> str:
-    """Report text per window of ``windows`` (a relation of ``wid``, ``s``, ``e`` epoch bounds), as ``wid, report``."""
+    """Report text per window of ``windows`` (``wid``, epoch bounds ``s`` and ``e``, zone ``tz``) as ``wid, report``."""
     nl = "chr(10)"
     window = "f.bucket_ts BETWEEN to_timestamp(d.s) AND to_timestamp(d.e)"
     scope = scope_sql(window, "d.wid, f.customer_id").replace("FROM flows f", f"FROM ({windows}) d JOIN flows f ON TRUE")
@@ -299,15 +299,16 @@ blocks AS (
   GROUP BY top.wid, top.rk, top.name, top.failed, top.total),
 body AS (SELECT wid, string_agg(stats, ' ' || {nl} || ' ' ORDER BY rk) || ' ' || {nl} || {nl} ||
                      string_agg(block, '' ORDER BY rk) AS body FROM blocks GROUP BY wid)
-SELECT days.wid, 'From: ' || strftime(timezone('UTC', to_timestamp(days.s)), '%Y-%m-%d %H:%M:%S') || ' To: ' ||
-       strftime(timezone('UTC', to_timestamp(days.e)), '%Y-%m-%d %H:%M:%S') || {nl} || {nl} ||
+SELECT days.wid, 'From: ' || strftime(timezone(days.tz, to_timestamp(days.s)), '%Y-%m-%d %H:%M:%S') || ' To: ' ||
+       strftime(timezone(days.tz, to_timestamp(days.e)), '%Y-%m-%d %H:%M:%S') || {nl} || {nl} ||
        'Top Customer Drops(By highest flows): ' || {nl} || {nl} || coalesce(body.body, '') AS report
 FROM days LEFT JOIN body ON days.wid = body.wid
 """
 
 
 def _daily_reports_sql(first_day: str = "2026-03-02", last_day: str = "2026-03-29") -> str:
-    days = (f"SELECT CAST(x AS DATE) AS wid, CAST(epoch(x) AS BIGINT) AS s, CAST(epoch(x) AS BIGINT) + 86400 AS e "
+    days = (f"SELECT CAST(x AS DATE) AS wid, CAST(epoch(x) AS BIGINT) AS s, CAST(epoch(x) AS BIGINT) + 86400 AS e, "
+            f"'UTC' AS tz "
             f"FROM range(TIMESTAMP '{first_day}', TIMESTAMP '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)")
     return f"SELECT wid AS day, report FROM ({_reports_sql(days)})"
 
@@ -315,7 +316,12 @@ def _daily_reports_sql(first_day: str = "2026-03-02", last_day: str = "2026-03-2
 DAILY_DUTY_REPORTS_SQL = _daily_reports_sql()
 OPS_DUTY_REPORT_SQL = (
     "SELECT report, to_json({'body': '    ' || regexp_replace(report, chr(10) || '+$', '')}) AS payload FROM ("
-    + _reports_sql("SELECT 0 AS wid, CAST(1772409600 AS BIGINT) AS s, CAST(1773014400 AS BIGINT) AS e") + ")")
+    + _reports_sql("SELECT 0 AS wid, CAST(1772409600 AS BIGINT) AS s, CAST(1773014400 AS BIGINT) AS e, 'UTC' AS tz")
+    + ")")
+
+
+def _payload_sql(report: str) -> str:
+    return f"to_json({{'body': '    ' || regexp_replace({report}, chr(10) || '+$', '')}})"
 
 
 def _request_top_customers_sql(n: int = TOP_N) -> str:
@@ -347,3 +353,28 @@ WHERE rk <= {int(n)}
 
 
 REQUEST_TOP_CUSTOMERS_SQL = _request_top_customers_sql()
+
+
+def _duty_requests_reports_sql() -> str:
+    zones = ", ".join("'" + z.replace("'", "''") + "'" for z in known_time_zones())
+
+    def bound(c: str) -> str:
+        text = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+        return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') AND TRY_CAST({text} AS HUGEINT) "
+                f"BETWEEN 0 AND {T.MAX_EPOCH_SECONDS} THEN CAST(TRY_CAST({text} AS HUGEINT) AS BIGINT) END")
+
+    checked = (f"SELECT request_id, ticket, {bound('start_arg')} AS s, {bound('end_arg')} AS e, "
+               f"CASE WHEN tz IS NULL OR tz = '' THEN 'UTC' ELSE tz END AS tz, "
+               f"CASE WHEN {bound('start_arg')} IS NULL THEN 'start_arg' WHEN {bound('end_arg')} IS NULL THEN 'end_arg' "
+               f"WHEN NOT (tz IS NULL OR tz = '' OR tz IN ({zones})) THEN 'tz' END AS error_reason FROM duty_requests")
+    windows = f"SELECT request_id AS wid, s, e, tz FROM ({checked}) WHERE error_reason IS NULL"
+    return (f"SELECT c.request_id, c.ticket, CASE WHEN c.error_reason IS NULL THEN 'ok' ELSE 'invalid' END AS status, "
+            f"c.error_reason, r.report, CASE WHEN r.report IS NOT NULL THEN {_payload_sql('r.report')} END AS payload "
+            f"FROM ({checked}) c LEFT JOIN ({_reports_sql(windows)}) r ON c.request_id = r.wid")
+
+
+DUTY_REQUESTS_REPORTS_SQL = _duty_requests_reports_sql()
+STREAMING_OPS_DUTY_REPORT_SQL = (
+    f"SELECT report, {_payload_sql('report')} AS payload FROM ("
+    + _reports_sql("SELECT 0 AS wid, CAST(epoch(min(bucket_ts)) AS BIGINT) AS s, "
+                   "CAST(epoch(max(bucket_ts)) AS BIGINT) AS e, 'UTC' AS tz FROM flows") + ")")

@@ -85,6 +85,9 @@ CASES["flow_export_ingest"] = (lambda t: I.flow_export_ingest(t.flow_exports), I
 CASES["flow_export_audit"] = (lambda t: I.flow_export_audit(t.flow_exports), I.FLOW_EXPORT_AUDIT_SQL)
 CASES["ops_duty_report"] = (lambda t: R.ops_duty_report(t.flows, t.accounts, t.drop_reasons, t.regions),
                             R.OPS_DUTY_REPORT_SQL)
+CASES["duty_requests_reports"] = (
+    lambda t: R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions),
+    R.DUTY_REQUESTS_REPORTS_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
