@@ -94,3 +94,13 @@ def test_views_answer_sql(spark, sf001, tables):
     direct = C.top_customers(tables.flows, tables.accounts).orderBy("customer_rank").collect()
     assert [tuple(r) for r in via_sql] == [(r.customer_rank, r.customer_stats) for r in direct]
     assert spark.sql("SELECT count(*) FROM failure_breakdown_all").first()[0] == 7
+
+
+def test_command_line_lists_every_job(capsys):
+    from flowlens import jobs
+    from flowlens.__main__ import job_names, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert listed == job_names() and "ops_duty_report" in listed and len(listed) >= 80
+    assert all(callable(getattr(jobs, n)) for n in listed)
