@@ -29,3 +29,24 @@ def test_breakdown_reads_only_needed_columns(tables):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "flows.parquet" in line][0]
     schema = scan.split("ReadSchema:")[-1]
     assert "customer_id" not in schema and "ingest_ts" not in schema
+
+
+def test_many_window_reports_read_flows_once_with_broadcast_days(tables):
+    df = R.daily_duty_reports(tables.flows, tables.accounts, tables.drop_reasons, tables.regions)
+    plan = _plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "flows.parquet" in line]
+    assert len(scans) == 1
+    assert "CartesianProduct" not in plan
+    day_joins = [line for line in plan.splitlines() if "Join" in line and "_day" in line]
+    assert day_joins and all("BroadcastHashJoin" in line for line in day_joins)
+
+
+def test_customer_list_filter_reaches_the_scan(spark, tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(B.failure_breakdown_customers(tables.flows, tables.drop_reasons, tables.regions))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "flows.parquet" in line][0]
+    pushed = scan.split("PushedFilters:")[1]
+    assert "In(customer_id" in pushed and "GreaterThanOrEqual(bucket_ts" in pushed
