@@ -4,7 +4,8 @@ A job reads the input tables of the folder (``<folder>/<table>.parquet``),
 runs its plan with the default parameters and, where the job keeps a table or
 a document, writes it below the shared folder named by
 ``spark.checkpoint.dir`` (``<shared>/flowlens/<job>/<digest of the data
-folder>/``) and returns the stored rows read back. Parameterised variants live in ``flowlens.plans``.
+folder>/``) and returns the stored rows read back. Parameterised variants
+live in ``flowlens.plans``.
 """
 
 from __future__ import annotations
