@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ def in_window(flows: DataFrame, start: int, end: int, column: str = "bucket_ts")
     start, end = int(start), int(end)
     out = flows.filter(F.col(column).between(T.epoch_literal(start), T.epoch_literal(end)))
     if "day" in flows.columns:
-        first = F.lit(T._dt.datetime.fromtimestamp(start, tz=T._dt.timezone.utc).date())
-        last = F.lit(T._dt.datetime.fromtimestamp(end, tz=T._dt.timezone.utc).date())
+        first = F.lit(dt.datetime.fromtimestamp(start, tz=dt.timezone.utc).date())
+        last = F.lit(dt.datetime.fromtimestamp(end, tz=dt.timezone.utc).date())
         out = out.filter(F.col("day").between(first, last))
     return out
 
