@@ -11,6 +11,7 @@ joined for candidates, which are then compared exactly.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -181,10 +182,11 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Other columns are ignored.
 
     Exact copies are reduced to one document first. Members of a band bucket
-    are compared with ``LEADERS`` of them, which covers every pair of a small
-    bucket. Buckets that still hold several groups get other leaders, turn
-    after turn, until a turn links nothing; so thousands of near copies fall
-    into one group at a few comparisons each.
+    are compared with the ``LEADERS`` most central ones, which covers every
+    pair of a bucket of up to ``LEADERS`` + 1. Buckets that still hold several
+    groups get the next leaders, until a turn links nothing; so thousands of
+    near copies fall into one group at a few comparisons each. In a larger
+    bucket, two similar documents stay apart if neither is like any leader.
     """
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(with_text_column(own, "s", SIGNED, "text", _sign("text")).select("id", "s.*"), "signatures")
@@ -192,11 +194,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     nodes = stored(signed.join(copies, "copy").drop("copy"), "copies")
     single = nodes.where((F.col("id") == F.col("node")) & (F.col("weight") > 0)).dropDuplicates(["node"])
     rows = single.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(rows.join(shared, "bucket"), "buckets")
     texts = stored(own.join(stored(members.select(F.col("node").alias("id")).distinct(), "candidates"), "id", "left_semi")
                    .dropDuplicates(["id"]), "candidate-texts")
-    members = stored(members.join(single.select("node", "weight", "sketch"), "node"), "members")
+    # A member of many large buckets lies in the middle of its near copies and is similar to most of them.
+    central = members.groupBy("node").agg(F.sum("size").alias("central"))
+    members = stored(members.join(central, "node").join(single.select("node", "weight", "sketch"), "node"), "members")
 
     def compared(left: str, right: str, pairs: DataFrame) -> DataFrame:
         """The similar ones of candidate pairs in different groups."""
@@ -210,21 +214,19 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return stored(similar_pairs(spread, texts, similarity), "links")
 
     groups = None
-    turn = 0
-    while True:
+    for turn in count():
         now = (members.withColumn("group", F.col("node")) if groups is None else
                members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-        one = now.select("bucket", F.struct("node", "group", "weight", "sketch").alias("one"))
+        one = now.select("bucket", "central", F.struct("node", "group", "weight", "sketch").alias("one"))
         spread = one.groupBy("bucket").agg(F.min("one.group").alias("low"), F.max("one.group").alias("high"))
         unsettled = one.join(spread.where("low < high").select("bucket"), "bucket", "left_semi")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("one.node", F.lit(turn)))
-        leaders = unsettled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
-        links = compared("one", "other", unsettled.join(leaders.select("bucket", F.col("one").alias("other")), "bucket"))
-        if links.isEmpty():
+        order = Window.partitionBy("bucket").orderBy(F.desc("central"), "one.node")
+        leaders = unsettled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (turn + 1) * LEADERS)
+        leaders = leaders.where(F.col("place") > turn * LEADERS).select("bucket", F.col("one").alias("other"))
+        links = compared("one", "other", unsettled.join(leaders, "bucket"))
+        if groups is not None and links.isEmpty():
             break
         groups = connected(links if groups is None else links.union(groups.toDF("a", "b")))
-        turn += 1
-    groups = links.toDF("node", "group") if groups is None else groups
     return nodes.join(groups, "node", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("group", "node").alias("class_id"))
 
