@@ -90,7 +90,7 @@ def load(folder: str, name: str, shard: int) -> np.ndarray:
 
 
 def find(folder: str, name: str, shards: int, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-    """Look sorted keys up shard by shard: the shard, the keys' slice, which are there and their places."""
+    """Look sorted keys up: for each shard that holds any, the keys' slice, which are there and their places."""
     edges = _edges(keys, shards)
     for shard in np.flatnonzero(np.diff(edges)).tolist():
         own = slice(edges[shard], edges[shard + 1])
@@ -98,7 +98,8 @@ def find(folder: str, name: str, shards: int, keys: np.ndarray) -> Iterator[tupl
         at = np.searchsorted(stored, keys[own])
         there = at < len(stored)
         there[there] = stored[at[there]] == keys[own][there]
-        yield shard, own, there, at
+        if there.any():
+            yield shard, own, there, at
 
 
 def by_shard(rows: DataFrame, merge, schema: str) -> DataFrame:
