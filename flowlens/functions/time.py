@@ -86,8 +86,12 @@ def date_to_epoch(day: Column) -> Column:
 
 def local_text(epoch_seconds: Column, tz: Column) -> Column:
     """Epoch seconds rendered as ``yyyy-MM-dd HH:mm:ss`` wall-clock time in zone ``tz``."""
-    wall_clock = F.timestamp_seconds(epoch_seconds).cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(None, tz, wall_clock), "yyyy-MM-dd HH:mm:ss")
+    days = F.floor(epoch_seconds / F.lit(DAY_SECONDS)).cast("int")
+    rest = F.pmod(epoch_seconds, F.lit(DAY_SECONDS)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
+    # The one known zone name that Java reads differently.
+    zone = F.when(tz == "ROC", F.lit("Asia/Taipei")).otherwise(tz)
+    return F.date_format(F.convert_timezone(F.lit("UTC"), zone, utc), "yyyy-MM-dd HH:mm:ss")
 
 
 def lateness_seconds(bucket_ts: Column, ingest_ts: Column) -> Column:

@@ -356,19 +356,15 @@ def module_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Flow exports.
 def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed export rows and quarantined lines, stored per export; a rerun adds only exports not yet stored.
-
-    An export is written in one commit with all its lines, so the export id
-    alone tells whether it is stored.
-    """
+    """Parsed export rows and quarantined lines; a rerun adds the lines not yet stored, also of known exports."""
     exports = load_tables(spark, data_dir).flow_exports
     out = job_dir(spark, "flow_export_ingest", data_dir)
     # Every line is classified once and kept in the shared folder; both tables are written from it.
     lines = I.classify_export_lines(exports).checkpoint(eager=True)
     append_missing(lines.filter("status = 'quarantined'").select("export_id", "line_no", "line", "reason"),
-                   f"{out}/quarantine", ["export_id"])
+                   f"{out}/quarantine", ["export_id", "line_no"])
     stored = append_missing(lines.filter("status = 'parsed'").select(*I.PARSED_COLUMNS), f"{out}/flows",
-                            ["export_id"])
+                            ["export_id", "line_no"])
     return stored.select(*I.PARSED_COLUMNS)
 
 

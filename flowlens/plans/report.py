@@ -225,8 +225,8 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
 
 @functools.lru_cache(maxsize=1)
 def known_time_zones() -> tuple[str, ...]:
-    """IANA zone names known to this installation (read once per process)."""
-    return tuple(sorted(zoneinfo.available_timezones()))
+    """IANA zone names known to this installation (read once per process), without its two placeholders."""
+    return tuple(sorted(zoneinfo.available_timezones() - {"Factory", "localtime"}))
 
 
 def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame,

@@ -15,26 +15,37 @@ from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored rows, or None if nothing was stored at ``path`` yet or only an empty partitioned table."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Read a table back with the schema it was written with, which an empty one doesn't hold."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the new version of a Parquet table and return the stored rows."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the new version of a Parquet table and return the stored rows.
+
+    Partitions that ``df`` no longer has go too, whatever the session's overwrite mode.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _stored(df, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return _stored(df, path)
 
 
 def append_missing(df: DataFrame, path: str, keys: Sequence[str],
@@ -49,7 +60,7 @@ def append_missing(df: DataFrame, path: str, keys: Sequence[str],
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _stored(df, path)
 
 
 def write_text_document(df: DataFrame, column: str, path: str) -> None:
