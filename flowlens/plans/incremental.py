@@ -1,79 +1,63 @@
 """Keeping the daily customer rollup current as flow rows arrive.
 
-Flows are consumed in batches by UTC date of arrival (``ingest_ts``). A batch
-is summed per (customer, bucket day) and added to the stored rollup; only the
-day partitions the batch touches are read and rewritten, so late rows update
-the earlier days they belong to and nothing else is touched. Every rollup row
-records the last batch applied to it (``applied_through``): batches are
-applied in ascending order, so a key whose mark is at or past the batch
-already holds it. Applying a batch again, including after a stop between the
-table write and the log entry, is therefore a no-op. Applied batches are
-also logged so a restart resumes after the last one.
+Flows are consumed by UTC date of arrival (``ingest_ts``). The sums of each
+arrival day are stored per (customer, bucket day) in a folder of their own,
+and the rollup adds them up. A log holds the number of rows applied per
+arrival day: a run takes the days whose number has changed, new days and days
+that gained rows alike, replaces their sums, and rewrites the rollup of the
+bucket days they touch. The log is written last, so a stopped run is done
+again and applying a day twice changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
 from flowlens.plans.timeseries import daily_customer_rollup
-from flowlens.session import shared_dir
-from flowlens.sources.sinks import read_if_exists
+from flowlens.sources.sinks import read_if_exists, replace_partitions
 
 KEYS = ["customer_id", "day"]
 MEASURES = ["rows", "total_flows", "failed_flows", "unknown_failed_flows", "null_error_flows"]
 ROLLUP_COLUMNS = KEYS + MEASURES
+# The arrival day of rows without an arrival time.
+UNDATED = dt.date(1970, 1, 1)
 
 
-def arrival_day() -> F.Column:
-    """UTC date of arrival, the batch key of the rollup."""
-    return T.utc_date(F.col("ingest_ts"))
+def pending_days(flows: DataFrame, log: str) -> DataFrame:
+    """Arrival days whose number of rows (``applied_rows``) differs from the log's."""
+    arrived = F.coalesce(T.utc_date(F.col("ingest_ts")), F.lit(UNDATED)).alias("arrival_day")
+    counts = flows.groupBy(arrived).agg(F.count("*").alias("applied_rows"))
+    done = read_if_exists(flows.sparkSession, log)
+    return counts if done is None else counts.join(done, ["arrival_day", "applied_rows"], "left_anti")
 
 
-def apply_batch(flows: DataFrame, batch_day, table: str) -> None:
-    """Add the rows that arrived on ``batch_day`` to the rollup table at ``table``."""
-    spark = flows.sparkSession
-    batch = flows.filter(arrival_day() == F.lit(batch_day))
-    delta = daily_customer_rollup(batch)
-    # The bucket days one arrival day touches are few (bounded by the calendar, not by the row count);
-    # as literals they prune the stored rollup to exactly those day partitions.
-    touched = sorted(r.day for r in batch.select(T.utc_date(F.col("bucket_ts")).alias("day")).distinct().collect())
-    existing = read_if_exists(spark, table)
-    if existing is None:
-        merged = delta.withColumn("applied_through", F.lit(batch_day))
-    else:
-        old = existing.filter(F.col("day").isin(touched))
-        joined = old.join(delta.select(*KEYS, *[F.col(m).alias(f"_d_{m}") for m in MEASURES]), KEYS, "full")
-        fresh = F.col("applied_through").isNull() | (F.col("applied_through") < F.lit(batch_day))
-        has_delta = F.col("_d_rows").isNotNull()
-        merged = joined.select(
-            *KEYS,
-            *[F.when(has_delta & fresh, F.coalesce(F.col(m), F.lit(0)) + F.col(f"_d_{m}")).otherwise(F.col(m))
-              .cast("long").alias(m) for m in MEASURES],
-            F.when(has_delta & fresh, F.lit(batch_day)).otherwise(F.col("applied_through")).alias("applied_through"))
-    shared_dir(spark)
-    # The new partitions are computed from the old ones, so they are materialised before the overwrite.
-    merged = merged.select(*ROLLUP_COLUMNS, "applied_through").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(table))
+def rows_arrived_on(flows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The flows of some arrival days with their ``arrival_day``; the span of the days reaches the scan."""
+    if UNDATED not in days:
+        first, after = (dt.datetime.combine(d, dt.time(), dt.timezone.utc)
+                        for d in (min(days), max(days) + dt.timedelta(days=1)))
+        flows = flows.filter((F.col("ingest_ts") >= F.lit(first)) & (F.col("ingest_ts") < F.lit(after)))
+    arrived = F.coalesce(T.utc_date(F.col("ingest_ts")), F.lit(UNDATED))
+    return flows.withColumn("arrival_day", arrived).filter(F.col("arrival_day").isin(days))
 
 
 def daily_rollup_upsert(flows: DataFrame, out_dir: str) -> DataFrame:
-    """Apply every arrival day not yet in the log, in ascending order; return the rollup table."""
-    spark = flows.sparkSession
-    table, log = f"{out_dir}/rollup", f"{out_dir}/applied"
-    days = [r.batch_day for r in flows.select(arrival_day().alias("batch_day")).distinct()
-            .orderBy("batch_day").collect()]
-    done = read_if_exists(spark, log)
-    applied = {r.batch_day for r in done.collect()} if done is not None else set()
-    for day in days:
-        if day in applied:
-            continue
-        apply_batch(flows, day, table)
-        spark.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(log)
-    stored = read_if_exists(spark, table)
-    if stored is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {'date' if c == 'day' else 'bigint'}"
-                                                   for c in ROLLUP_COLUMNS))
-    return stored.select(*ROLLUP_COLUMNS)
+    """Bring the rollup up to date with all rows that have arrived and return it."""
+    table, parts, log = f"{out_dir}/table", f"{out_dir}/by-arrival", f"{out_dir}/applied-rows"
+    pending = pending_days(flows, log).collect()
+    if pending:
+        days = [r.arrival_day for r in pending]
+        sums = replace_partitions(daily_customer_rollup(rows_arrived_on(flows, days), ["arrival_day"]), parts,
+                                  ["arrival_day"])
+        touched = sums.filter(F.col("arrival_day").isin(days)).select(F.col("day").alias("touched")).distinct()
+        current = sums.join(touched, F.col("day").eqNullSafe(F.col("touched")), "left_semi").groupBy(*KEYS).agg(
+            *[F.sum(m).alias(m) for m in MEASURES])
+        replace_partitions(current, table, ["day"])
+        replace_partitions(flows.sparkSession.createDataFrame(pending, "arrival_day date, applied_rows long"), log,
+                           ["arrival_day"])
+    stored = read_if_exists(flows.sparkSession, table)
+    return daily_customer_rollup(flows.limit(0)) if stored is None else stored.select(*ROLLUP_COLUMNS)

@@ -9,6 +9,8 @@ one partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +52,11 @@ def failure_rate_by_hour_of_week(flows: DataFrame) -> DataFrame:
     return sums.withColumn("percentage", rate("failed_flows", "total_flows"))
 
 
-def daily_customer_rollup(flows: DataFrame) -> DataFrame:
+def daily_customer_rollup(flows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Daily totals per customer, with failures lacking a reason and flows of unknown outcome."""
     keyed = flows.withColumn("day", T.utc_date(F.col("bucket_ts")))
     err = F.col("error")
-    return keyed.groupBy("customer_id", "day").agg(
+    return keyed.groupBy(*extra_keys, "customer_id", "day").agg(
         F.count(F.lit(1)).alias("rows"), total("flows").alias("total_flows"),
         sum_when(is_true(err), "flows").alias("failed_flows"),
         sum_when(is_true(err) & F.coalesce(F.col("drop_reason") == "", F.lit(False)), "flows")
@@ -186,28 +188,20 @@ def top_customers_per_day(flows: DataFrame, n: int = 5) -> DataFrame:
 def top_customer_churn(flows: DataFrame, n: int = 5) -> DataFrame:
     """Customers entering or leaving the daily top ``n`` from one calendar day to the next.
 
-    Everything comes from the daily top table (at most ``n`` rows per day):
-    the days with rows are exactly the days present in it, and a customer's
-    previous and next top days come from windows over its own top days.
+    Everything comes from the daily top table (at most ``n`` rows per day),
+    which holds every day with rows. A customer's previous and next top days
+    come from windows over its own top days; joins with the days tell whether
+    there was an earlier day to enter from and a next day to be missing on.
     """
     top = top_customers_per_day(flows, n).select("day", "customer_id")
-    everything = Window.partitionBy()
     mine = Window.partitionBy("customer_id").orderBy("day")
-    marked = top.select(
-        "day", "customer_id",
-        # The top table has at most n rows per calendar day, so these whole-table windows stay small.
-        F.min("day").over(everything).alias("_first"),
-        F.collect_set("day").over(everything).alias("_days"),
-        F.lag("day").over(mine).alias("_prev"), F.lead("day").over(mine).alias("_next"))
-    entered = (F.col("day") > F.col("_first")) & (F.col("_prev").isNull()
-                                                  | (F.col("_prev") != F.date_sub("day", 1)))
-    left_day = F.date_add("day", 1)
-    left = (F.col("_next").isNull() | (F.col("_next") != left_day)) & F.array_contains("_days", left_day)
-    changes = F.array(
-        F.when(entered, F.struct(F.col("day").alias("day"), F.lit("entered").alias("change"))),
-        F.when(left, F.struct(left_day.alias("day"), F.lit("left").alias("change"))))
-    out = marked.select("customer_id", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
-    return out.select(F.col("c.day").alias("day"), "customer_id", F.col("c.change").alias("change"))
+    marked = top.withColumns({"_prev": F.lag("day").over(mine), "_next": F.lead("day").over(mine)})
+    entered = marked.filter(F.col("_prev").isNull() | (F.col("_prev") != F.date_sub("day", 1)))
+    entered = entered.join(top.agg(F.min("day").alias("_first")), F.col("day") > F.col("_first")).select(
+        "day", "customer_id", F.lit("entered").alias("change"))
+    gone = marked.filter(F.col("_next").isNull() | (F.col("_next") != F.date_add("day", 1)))
+    left = gone.select(F.date_add("day", 1).alias("day"), "customer_id", F.lit("left").alias("change"))
+    return entered.unionByName(left.join(top.select("day").distinct(), "day", "left_semi"))
 
 
 def customer_flow_concentration(flows: DataFrame) -> DataFrame:

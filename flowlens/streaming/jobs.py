@@ -1,8 +1,8 @@
 """Structured Streaming versions of the flow jobs.
 
 Each job reads flow rows (or export lines) with the file stream source, keeps
-its aggregate in Spark's checkpointed state and writes every micro-batch with
-``foreachBatch`` to a table below ``<shared>/flowlens/<job>/``. A batch is
+its aggregate in Spark's checkpointed state or in a table of its own and
+writes every micro-batch with ``foreachBatch`` below ``<shared>/flowlens/<job>/``. A batch is
 written idempotently (the whole current result replaces the table, or the
 batch replaces its own ``batch_id`` partition), so a batch replayed after a
 failure leaves the same table, and a restart from the checkpoint neither
@@ -14,11 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flowlens import schemas
 from flowlens.functions import time as T
@@ -32,7 +29,6 @@ from flowlens.plans import ingest as I
 from flowlens.functions.sql import metric_sums_sql, metrics_long_sql, rate_sql, scope_sql
 from flowlens.plans.customers import busiest_order, top_customers_sql
 from flowlens.plans.report import customer_blocks, ranked_window_customers, report_documents
-from flowlens.sources.sinks import read_if_exists
 
 # Rows count for their bucket only if they arrive within this long after the bucket ends.
 CLOSE_AFTER_SECONDS = 2 * 3600
@@ -41,8 +37,8 @@ DEDUP_HORIZON_SECONDS = 72 * 3600
 # Spike alerts: minimum bucket flows and failure percentage.
 ALERT_MIN_FLOWS = 500
 ALERT_MIN_PERCENT = 50.0
-# Groups of the dedup state: each group holds the delivery keys hashing to it.
-DEDUP_STATE_GROUPS = 1024
+# Most files read in one batch, so a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
 def single_file_glob(path: str) -> str:
@@ -50,7 +46,7 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]" if not path.endswith("/") else path
 
 
-def flow_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def flow_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Flow rows arriving as Parquet files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schemas.FLOWS)
     if max_files_per_trigger:
@@ -58,7 +54,7 @@ def flow_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schemas.FLOW_EXPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -70,9 +66,8 @@ def _replace(df: DataFrame, path: str) -> None:
 
 
 def _replace_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition, replacing it if the batch runs again."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Write one micro-batch as its own partition, empty or not, replacing it if the batch runs again."""
+    _replace(df, f"{path}/batch_id={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None],
@@ -157,156 +152,104 @@ def _counted(stream: DataFrame) -> DataFrame:
                          (F.unix_micros("ingest_ts") <= close_micros).alias("counted"))
 
 
-def bucket_failure_rates(stream: DataFrame, out_dir: str) -> DataFrame:
-    """Per-bucket failure rates over rows that arrived before the bucket closed, with dropped-row counts."""
-    rows = _counted(stream)
-    counted = F.col("counted")
-    sums = rows.groupBy("bucket").agg(
-        total(F.when(counted, F.col("flows"))).alias("total_flows"),
-        total(F.when(counted & is_true("error"), F.col("flows"))).alias("failed_flows"),
-        F.count(F.when(counted, 1)).alias("_counted_rows"),
-        F.count(F.when(~counted, 1)).alias("dropped_rows"))
+def _closed_sums(stream: DataFrame, keys: Sequence[str], out_dir: str, wanted: Column | None = None) -> DataFrame:
+    """Sums per key and bucket, appended once when the bucket closes; late rows are appended as counts of their own.
 
-    def write(df: DataFrame, _batch_id: int) -> None:
-        _replace(df.filter(F.col("_counted_rows") > 0).select(
-            "bucket", "total_flows", "failed_flows", rate("failed_flows", "total_flows").alias("percentage"),
-            "dropped_rows"), f"{out_dir}/table")
+    Each batch adds its sums to the stored sums of the open buckets. Buckets
+    whose closing time the newest arrival has passed are appended to
+    ``closed`` and leave the open ones, so these stay a few hours' worth. The
+    open sums alternate between two slots: a batch reads the slot of the batch
+    before and writes the other one, so it can run again after a stop.
+    ``wanted`` says which closed sums are worth keeping. The result also holds
+    the buckets still open when the input ends.
+    """
+    measures = ["total_flows", "failed_flows", "counted_rows", "dropped_rows"]
+    columns = [*keys, *measures]
+    wanted = F.lit(True) if wanted is None else wanted
 
-    run_until_caught_up(sums, "complete", write, f"{out_dir}/checkpoint")
-    return stream.sparkSession.read.parquet(f"{out_dir}/table")
+    def write(df: DataFrame, batch_id: int) -> None:
+        counted = F.col("counted")
+        sums = _counted(df).groupBy(*keys).agg(
+            total(F.when(counted, F.col("flows"))).alias("total_flows"),
+            total(F.when(counted & is_true("error"), F.col("flows"))).alias("failed_flows"),
+            F.count(F.when(counted, 1)).alias("counted_rows"), F.count(F.when(~counted, 1)).alias("dropped_rows"),
+            F.max("ingest_ts").alias("arrived"))
+        if batch_id > 0:
+            before = df.sparkSession.read.parquet(f"{out_dir}/open/slot={(batch_id - 1) % 2}")
+            sums = sums.unionByName(before.filter("counted_rows > 0").select(*columns, "arrived")).groupBy(*keys).agg(
+                *[F.sum(m).alias(m) for m in measures], F.max("arrived").alias("arrived"))
+        sums = sums.persist()
+        newest = sums.agg(F.unix_micros(F.max("arrived"))).first()[0]
+        closes = F.unix_micros("bucket") + F.lit((T.BUCKET_SECONDS + CLOSE_AFTER_SECONDS) * T.MICROS)
+        is_open = (F.col("counted_rows") > 0) & (closes >= F.lit(newest))
+        _replace_batch_partition(sums.filter(~is_open & wanted).select(*columns), f"{out_dir}/closed", batch_id)
+        # A row without sums marks the slot's batch, also when no bucket is open.
+        mark = df.sparkSession.range(1).select(F.lit(int(batch_id)).alias("batch_id"))
+        _replace(sums.filter(is_open).withColumn("batch_id", F.lit(int(batch_id)))
+                 .unionByName(mark, allowMissingColumns=True), f"{out_dir}/open/slot={batch_id % 2}")
+        sums.unpersist()
 
+    run_until_caught_up(stream, "append", write, f"{out_dir}/checkpoint")
+    slots = stream.sparkSession.read.parquet(f"{out_dir}/open")
+    last = slots.agg(F.max("batch_id")).first()[0]
+    still_open = slots.filter((F.col("batch_id") == last) & (F.col("counted_rows") > 0) & wanted)
+    return stream.sparkSession.read.parquet(f"{out_dir}/closed").select(*columns).unionByName(
+        still_open.select(*columns))
 
-ALERT_SCHEMA = Ty.StructType([
-    Ty.StructField("customer_id", Ty.LongType()), Ty.StructField("bucket", Ty.TimestampType()),
-    Ty.StructField("total_flows", Ty.LongType()), Ty.StructField("failed_flows", Ty.LongType()),
-    Ty.StructField("percentage", Ty.DoubleType())])
-ALERT_STATE = Ty.StructType([Ty.StructField("customer_id", Ty.ArrayType(Ty.LongType())),
-                             Ty.StructField("bucket_micros", Ty.ArrayType(Ty.LongType())),
-                             Ty.StructField("total_flows", Ty.ArrayType(Ty.LongType())),
-                             Ty.StructField("failed_flows", Ty.ArrayType(Ty.LongType()))])
-# Groups of the alert state: each group holds the open (customer, bucket) pairs hashing to it.
-ALERT_STATE_GROUPS = 256
+
+def bucket_failure_rates(stream: DataFrame, out_dir: str) -> DataFrame:
+    """Per-bucket failure rates over rows that arrived before the bucket closed, with dropped-row counts.
+
+    A bucket's totals are stored once, when it closes. Rows that arrive later
+    only add to its ``dropped_rows``.
+    """
+    sums = _closed_sums(stream, ["bucket"], out_dir).groupBy("bucket").agg(
+        *[F.sum(c).alias(c) for c in ("total_flows", "failed_flows", "counted_rows", "dropped_rows")])
+    return sums.filter("counted_rows > 0").select(
+        "bucket", "total_flows", "failed_flows", rate("failed_flows", "total_flows").alias("percentage"),
+        "dropped_rows")
 
 
 def spike_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
     """One alert per closed (customer, bucket) whose counted rows show a high failure rate.
 
-    (customer, bucket) pairs are hashed into a fixed number of state groups,
-    so even a customer holding a large share of the rows spreads over many
-    groups; a group keeps the sums of its open pairs. The arrival clock
-    (``ingest_ts``, watermark without delay) closes a bucket once it passes
-    bucket end + 2 hours: the pair is evaluated then, its alert emitted once,
-    and it leaves the state, so state holds only open buckets. An event-time
-    timeout at the group's earliest close time closes buckets of groups that
-    receive no new rows. Buckets still open when the input is exhausted are
-    evaluated by ``open_bucket_alerts``.
+    Alerts are stored as their buckets close; those of buckets still open when
+    the input ends come from the stored open sums.
     """
-    close_micros = (T.BUCKET_SECONDS + CLOSE_AFTER_SECONDS) * T.MICROS
-    min_flows, min_pct = ALERT_MIN_FLOWS, ALERT_MIN_PERCENT
-    columns = [f.name for f in ALERT_SCHEMA.fields]
-
-    def on_group(key, batches, state):
-        # Defined inside the job so it is shipped by value: tasks need only pandas.
-        if state.exists:
-            c, b, t, f = state.get
-            sums = pd.DataFrame({"customer_id": c, "bucket_micros": b, "total_flows": t, "failed_flows": f})
-        else:
-            sums = pd.DataFrame({"customer_id": [], "bucket_micros": [], "total_flows": [], "failed_flows": []})
-        if not state.hasTimedOut:
-            new = pd.concat(list(batches), ignore_index=True)
-            if len(new):
-                grouped = new.groupby(["customer_id", "bucket_micros"], as_index=False)[["flows", "failed"]].sum()
-                grouped.columns = ["customer_id", "bucket_micros", "total_flows", "failed_flows"]
-                sums = pd.concat([sums, grouped], ignore_index=True).groupby(
-                    ["customer_id", "bucket_micros"], as_index=False).sum()
-        watermark_micros = state.getCurrentWatermarkMs() * 1000
-        closing = sums["bucket_micros"] + close_micros < watermark_micros
-        done, sums = sums[closing], sums[~closing]
-        if len(sums):
-            state.update((sums["customer_id"].astype("int64").tolist(), sums["bucket_micros"].astype("int64").tolist(),
-                          sums["total_flows"].astype("int64").tolist(), sums["failed_flows"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int((sums["bucket_micros"].min() + close_micros) // 1000) + 1)
-        else:
-            state.remove()
-        pct = done["failed_flows"] * 100.0 / done["total_flows"].where(done["total_flows"] != 0)
-        hit = done[(done["total_flows"] >= min_flows) & (pct >= min_pct)]
-        yield pd.DataFrame({
-            "customer_id": hit["customer_id"].astype("int64"),
-            "bucket": pd.to_datetime(hit["bucket_micros"].astype("int64"), unit="us", utc=True),
-            "total_flows": hit["total_flows"].astype("int64"), "failed_flows": hit["failed_flows"].astype("int64"),
-            "percentage": hit["failed_flows"] * 100.0 / hit["total_flows"]})[columns]
-
-    rows = _counted(stream).filter("counted").select(
-        "customer_id", F.unix_micros("bucket").alias("bucket_micros"), "flows",
-        F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"), "ingest_ts",
-        F.pmod(F.xxhash64("customer_id", "bucket"), F.lit(ALERT_STATE_GROUPS)).alias("_group"))
-    alerts = (rows.withWatermark("ingest_ts", "0 seconds").groupBy("_group")
-              .applyInPandasWithState(on_group, ALERT_SCHEMA, ALERT_STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    table = f"{out_dir}/closed"
-    run_until_caught_up(alerts, "append", lambda df, bid: _replace_batch_partition(df, table, bid),
-                        f"{out_dir}/checkpoint")
-    spark = stream.sparkSession
-    closed = read_if_exists(spark, table)
-    return closed.drop("batch_id") if closed is not None else spark.createDataFrame([], ALERT_SCHEMA)
-
-
-def open_bucket_alerts(rows: DataFrame, closed: DataFrame) -> DataFrame:
-    """Alerts of buckets the stream has not closed yet, computed from the rows directly."""
-    counted = _counted(rows).filter("counted")
-    sums = counted.groupBy("customer_id", "bucket").agg(
-        total("flows").alias("total_flows"), total(F.when(is_true("error"), F.col("flows"))).alias("failed_flows"))
-    alerts = sums.filter((F.col("total_flows") >= ALERT_MIN_FLOWS)
-                         & (rate("failed_flows", "total_flows") >= ALERT_MIN_PERCENT))
-    return alerts.join(closed.select("customer_id", "bucket"), ["customer_id", "bucket"], "left_anti").select(
-        "customer_id", "bucket", "total_flows", "failed_flows", rate("failed_flows", "total_flows").alias("percentage"))
-
-
-DEDUP_STATE = Ty.StructType([Ty.StructField("keys", Ty.ArrayType(Ty.StringType())),
-                             Ty.StructField("last_micros", Ty.ArrayType(Ty.LongType()))])
+    percentage = rate("failed_flows", "total_flows")
+    alarming = (F.col("total_flows") >= ALERT_MIN_FLOWS) & (percentage >= ALERT_MIN_PERCENT)
+    return _closed_sums(stream, ["customer_id", "bucket"], out_dir, alarming).select(
+        "customer_id", "bucket", "total_flows", "failed_flows", percentage.alias("percentage"))
 
 
 def flows_dedup(stream: DataFrame, out_dir: str) -> DataFrame:
     """Arriving rows without repeats: a row equal in all values but ingest_ts to an earlier arrival at most
     72 hours before it is dropped; every other row passes with its own ingest_ts.
 
-    The delivery key is hashed into a fixed number of state groups, so the
-    pandas function runs once per group and batch (not once per key) and
-    decides all of its rows with one sort. Each group keeps, per key, the
-    latest arrival seen and forgets keys whose latest arrival is more than 72
-    hours behind the group's newest arrival.
+    Every distinct arrival is stored with its batch and whether it is a
+    repeat. A batch looks back only at arrivals of the 72 hours before its
+    first row, which the scan finds by their time, and writes only its own
+    folder, so it can run again after a stop.
     """
-    horizon = DEDUP_HORIZON_SECONDS * T.MICROS
-    out_schema = Ty.StructType(list(schemas.FLOWS.fields))
-    columns = [f.name for f in out_schema.fields]
-
-    def on_group(key, batches, state):
-        # Defined inside the job so it is shipped by value: tasks need only pandas.
-        rows = pd.concat(list(batches), ignore_index=True)
-        known = dict(zip(*state.get)) if state.exists else {}
-        rows = rows.sort_values(["_key", "_micros"], kind="mergesort", ignore_index=True)
-        previous = rows.groupby("_key", sort=False)["_micros"].shift(1)
-        first = previous.isna()
-        previous = previous.where(~first, rows["_key"].map(known))
-        repeat = previous.notna() & (rows["_micros"] - previous <= horizon)
-        latest = rows.groupby("_key", sort=False)["_micros"].max()
-        for k, v in latest.items():
-            known[k] = max(int(v), known.get(k, v))
-        newest = max(known.values())
-        known = {k: v for k, v in known.items() if newest - v <= horizon}
-        state.update((list(known.keys()), list(known.values())))
-        yield rows.loc[~repeat, columns]
-
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in schemas.FLOW_VALUE_COLUMNS]
-    identity = F.concat_ws("\u0001", *parts)
-    keyed = stream.select("*", identity.alias("_key"), F.unix_micros("ingest_ts").alias("_micros"))
-    keyed = keyed.withColumn("_group", F.pmod(F.xxhash64("_key"), F.lit(DEDUP_STATE_GROUPS)))
-    kept = keyed.groupBy("_group").applyInPandasWithState(on_group, out_schema, DEDUP_STATE, "append",
-                                                          GroupStateTimeout.NoTimeout)
-    table = f"{out_dir}/table"
-    run_until_caught_up(kept, "append", lambda df, bid: _replace_batch_partition(df, table, bid),
-                        f"{out_dir}/checkpoint")
-    return stream.sparkSession.read.parquet(table).drop("batch_id")
+    columns = [f.name for f in schemas.FLOWS.fields]
+    table = f"{out_dir}/arrivals"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        # Copies with the same arrival time are repeats whatever came before.
+        rows = df.select(*columns).distinct().withColumn("is_new", F.lit(True))
+        first = df.agg(F.unix_micros(F.min("ingest_ts"))).first()[0]
+        if batch_id > 0 and first is not None:
+            since = F.timestamp_micros(F.lit(first - DEDUP_HORIZON_SECONDS * T.MICROS))
+            before = df.sparkSession.read.parquet(table).filter(
+                (F.col("batch_id") < int(batch_id)) & (F.col("ingest_ts") >= since))
+            rows = rows.unionByName(before.select(*columns, F.lit(False).alias("is_new")))
+        earlier = F.lag("ingest_ts").over(Window.partitionBy(*schemas.FLOW_VALUE_COLUMNS).orderBy("ingest_ts", "is_new"))
+        gap = F.unix_micros("ingest_ts") - F.unix_micros(earlier)
+        marked = rows.withColumn("repeated", F.coalesce(gap <= DEDUP_HORIZON_SECONDS * T.MICROS, F.lit(False)))
+        _replace_batch_partition(marked.filter("is_new").drop("is_new"), table, batch_id)
+
+    run_until_caught_up(stream, "append", write, f"{out_dir}/checkpoint")
+    return stream.sparkSession.read.parquet(table).filter("NOT repeated").select(*columns)
 
 
 def export_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -320,8 +263,7 @@ def export_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
         classified.unpersist()
 
     run_until_caught_up(stream, "append", write, f"{out_dir}/checkpoint")
-    parsed = read_if_exists(stream.sparkSession, f"{out_dir}/flows")
-    return parsed.select(*I.PARSED_COLUMNS)
+    return stream.sparkSession.read.parquet(f"{out_dir}/flows").select(*I.PARSED_COLUMNS)
 
 
 # Reference queries (DuckDB): the final result of each job once every row has arrived.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
@@ -17,7 +19,7 @@ from flowlens.operators.breakdown import metrics_long
 from flowlens.operators.scope import cause_scope, metric_sums
 from flowlens.plans import ingest as I
 from flowlens.plans import timeseries as TS
-from flowlens.plans.incremental import apply_batch, daily_rollup_upsert
+from flowlens.plans.incremental import daily_rollup_upsert
 from flowlens.sources import load_tables
 from flowlens.streaming import jobs as S
 from tests.compare import spark_rows
@@ -99,8 +101,7 @@ def test_dedup_survives_restart(spark, small, arrivals):
 
 
 def test_spike_alerts_complete_after_restart(spark, small, arrivals):
-    closed = _run_twice(spark, arrivals, S.spike_alerts)
-    got = closed.unionByName(S.open_bucket_alerts(small.flows, closed))
+    got = _run_twice(spark, arrivals, S.spike_alerts)
     b = T.bucket_start(F.col("bucket_ts"))
     rows = small.flows.filter(F.unix_micros("ingest_ts") <= F.unix_micros(b) + F.lit(8100 * 10 ** 6)).select(
             "customer_id", b.alias("bucket"), "flows", "error")
@@ -122,15 +123,11 @@ def test_export_ingest_stream_equals_batch(spark, small):
     assert _same(got, want) and _same(again, want)
 
 
-def test_daily_rollup_upsert_resumes_and_is_idempotent(spark, small):
+def test_daily_rollup_follows_arrivals_also_within_a_day(spark, small):
     out = tempfile.mkdtemp(prefix="flowlens-rollup-")
-    flows = small.flows
-    days = sorted(r.d for r in flows.select(T.utc_date(F.col("ingest_ts")).alias("d")).distinct().collect())
-    apply_batch(flows, days[0], f"{out}/rollup")
-    apply_batch(flows, days[0], f"{out}/rollup")
-    got = daily_rollup_upsert(flows, out)
-    assert _same(got, TS.daily_customer_rollup(flows))
-    assert _same(daily_rollup_upsert(flows, out), TS.daily_customer_rollup(flows))
+    middle = small.flows.agg(F.timestamp_seconds(F.median(F.unix_seconds("ingest_ts")))).first()[0]
+    for flows in (small.flows.limit(0), small.flows.filter(F.col("ingest_ts") <= F.lit(middle)), small.flows, small.flows):
+        assert _same(daily_rollup_upsert(flows, out), TS.daily_customer_rollup(flows))
 
 
 def test_streaming_report_equals_batch_report_over_all_rows(spark, small, arrivals):
@@ -144,29 +141,62 @@ def test_streaming_report_equals_batch_report_over_all_rows(spark, small, arriva
     assert got.first().report == want.first().report
 
 
-def test_dedup_edges_on_made_up_rows(spark):
-    import datetime as dt
+T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+HOUR = dt.timedelta(hours=1)
+TICK = dt.timedelta(microseconds=1)
 
-    import pyarrow as pa
 
-    from flowlens import schemas
+def _files_of(*files):
+    """A folder with one Parquet file per list of made-up flow rows, in arrival order."""
+    moment = pa.timestamp("us", tz="UTC")
+    schema = pa.schema([("bucket_ts", moment), ("customer_id", pa.int64()), ("flows", pa.int64()), ("error", pa.bool_()),
+                        ("drop_reason", pa.string()), ("modules", pa.string()), ("region_id", pa.string()),
+                        ("ingest_ts", moment)])
+    folder = tempfile.mkdtemp(prefix="flowlens-made-up-")
+    for n, rows in enumerate(files):
+        path = os.path.join(folder, f"part-{n}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    return folder
 
+
+def _utc(moment):
+    return moment.astimezone(dt.timezone.utc)
+
+
+@pytest.mark.parametrize("cut", [0, 1, 2, 4, 5])
+def test_dedup_edges_on_made_up_rows(spark, cut):
     # Made-up deliveries exercising the 72-hour horizon, chains, identical twins and NULL values.
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    h = dt.timedelta(hours=1)
-    a = (t0, 1, 5, True, "", "tls", "1")
-    b = (t0, 2, 7, False, "cfg", "proxy", "2")
-    c = (t0, 3, 9, None, None, None, None)
-    rows = [(*a, t0), (*a, t0 + 72 * h), (*a, t0 + 144 * h + dt.timedelta(microseconds=1)),
-            (*b, t0 + h), (*b, t0 + h), (*c, t0 + 2 * h), (*c, t0 + 3 * h)]
-    columns = [f.name for f in schemas.FLOWS.fields]
-    table = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema=pa.schema([
-        ("bucket_ts", pa.timestamp("us", tz="UTC")), ("customer_id", pa.int64()), ("flows", pa.int64()),
-        ("error", pa.bool_()), ("drop_reason", pa.string()), ("modules", pa.string()), ("region_id", pa.string()),
-        ("ingest_ts", pa.timestamp("us", tz="UTC"))]))
-    folder = tempfile.mkdtemp(prefix="flowlens-dedup-in-")
-    pq.write_table(table, os.path.join(folder, "part-0.parquet"))
-    kept = S.flows_dedup(S.flow_stream(spark, folder), tempfile.mkdtemp(prefix="flowlens-dedup-out-")).collect()
-    got = sorted((r.customer_id, r.ingest_ts.astimezone(dt.timezone.utc) if r.ingest_ts.tzinfo
-                  else r.ingest_ts.replace(tzinfo=dt.timezone.utc)) for r in kept)
-    assert got == [(1, t0), (1, t0 + 144 * h + dt.timedelta(microseconds=1)), (2, t0 + h), (3, t0 + 2 * h)]
+    a = (T0, 1, 5, True, "", "tls", "1")
+    b = (T0, 2, 7, False, "cfg", "proxy", "2")
+    c = (T0, 3, 9, None, None, None, None)
+    rows = [(*a, T0), (*b, T0 + HOUR), (*b, T0 + HOUR), (*c, T0 + 2 * HOUR), (*c, T0 + 3 * HOUR), (*a, T0 + 72 * HOUR),
+            (*a, T0 + 144 * HOUR + TICK)]
+    folder = _files_of(rows[:cut], rows[cut:])
+    kept = S.flows_dedup(S.flow_stream(spark, folder, 1), tempfile.mkdtemp(prefix="flowlens-dedup-out-")).collect()
+    got = sorted((r.customer_id, _utc(r.ingest_ts)) for r in kept)
+    assert got == [(1, T0), (1, T0 + 144 * HOUR + TICK), (2, T0 + HOUR), (3, T0 + 2 * HOUR)]
+
+
+def test_buckets_close_once_and_count_rows_of_equal_arrival_in_the_next_batch(spark):
+    # Made-up rows: the second file begins with the arrival time that ended the first, the last moment that counts.
+    end = T0 + dt.timedelta(hours=2, minutes=15)
+
+    def row(flows, error, arrival, bucket=T0):
+        return (bucket, 1, flows, error, None, None, None, arrival)
+
+    folder = _files_of([row(400, True, T0 + HOUR), row(200, True, end)], [row(100, False, end)],
+                       [row(50, True, end + TICK), row(900, True, end + TICK, T0 + 2 * HOUR)], [row(60, True, end + HOUR)])
+    out = tempfile.mkdtemp(prefix="flowlens-buckets-")
+    rates = S.bucket_failure_rates(S.flow_stream(spark, folder, 1), out).orderBy("bucket").collect()
+    assert [(r.total_flows, r.failed_flows, r.dropped_rows) for r in rates] == [(700, 600, 2), (900, 900, 0)]
+    totals = spark.read.parquet(f"{out}/closed").filter("counted_rows > 0").collect()
+    assert [(r.batch_id, r.total_flows) for r in totals] == [(2, 700)]
+    alerts = S.spike_alerts(S.flow_stream(spark, folder, 1), tempfile.mkdtemp(prefix="flowlens-alerts-"))
+    assert [r.total_flows for r in alerts.orderBy("bucket").collect()] == [700, 900]
+
+
+def test_export_stream_without_a_valid_line(spark):
+    folder = tempfile.mkdtemp(prefix="flowlens-bad-lines-")
+    spark.createDataFrame([(1, 1, "bad")], "export_id long, line_no int, line string").write.parquet(f"{folder}/t")
+    assert S.export_ingest(S.export_stream(spark, f"{folder}/t"), f"{folder}/out").count() == 0
