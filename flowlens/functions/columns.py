@@ -73,14 +73,6 @@ def rate(part, whole) -> Column:
             .otherwise(part.cast("double") * F.lit(100.0) / whole.cast("double")))
 
 
-@reusable
-def ratio(part, whole) -> Column:
-    """``part / whole`` as a double, 0 when the whole is 0 or NULL."""
-    part, whole = col(part), col(whole)
-    return (F.when(whole.isNull() | (whole == 0), F.lit(0.0))
-            .otherwise(part.cast("double") / whole.cast("double")))
-
-
 def _hundredths(num: Column, den: Column) -> Column:
     """``num / den`` rounded half-even to an integer, for integral ``num`` and positive ``den``."""
     rem = F.pmod(num, den)

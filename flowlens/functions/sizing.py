@@ -8,17 +8,9 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that the jobs broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
 
-# Results of earlier checks, per session and logical plan, so a lookup used by
-# several jobs of one session is counted once.
-_checked: dict[tuple[str, int, int], bool] = {}
-
-
 def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

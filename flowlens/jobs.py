@@ -24,9 +24,11 @@ from flowlens.plans import ingest as I
 from flowlens.plans import patterns as P
 from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
+from flowlens.plans.defaults import DEFAULT_END, DEFAULT_START
 from flowlens.plans.incremental import daily_rollup_upsert as _upsert_daily_rollup
 from flowlens.session import job_dir as _job_root
-from flowlens.sources import append_missing, load_tables, replace_partitions, replace_table, write_text_document
+from flowlens.sources import (append_missing, load_tables, replace_partitions, replace_table, without_stored,
+                              write_text_document)
 from flowlens.sources.tables import table_path
 from flowlens.streaming import jobs as S
 
@@ -163,11 +165,18 @@ def reason_metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reports.
-def ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of the default window: stored as a table, a text document and a JSON body."""
+def ops_duty_report(spark: SparkSession, data_dir: str, start: str = str(DEFAULT_START), end: str = str(DEFAULT_END),
+                    tz: str = "UTC") -> DataFrame:
+    """The report of one window: stored as a table, a text document and a JSON body, in a folder for the window.
+
+    ``start`` and ``end`` are epoch seconds, both included; ``tz`` is the zone
+    of the times in the header. Wrong arguments raise ``ValueError`` before
+    any data is read.
+    """
+    window = f"{R.parse_bound(start)}-{R.parse_bound(end)}-{R.checked_zone(tz).replace('/', '-')}"
     t = load_tables(spark, data_dir)
-    report = R.ops_duty_report(t.flows, t.accounts, t.drop_reasons, t.regions)
-    out = job_dir(spark, "ops_duty_report", data_dir)
+    report = R.ops_duty_report(t.flows, t.accounts, t.drop_reasons, t.regions, start, end, tz)
+    out = f"{job_dir(spark, 'ops_duty_report', data_dir)}/{window}"
     stored = replace_table(report, f"{out}/table")
     write_text_document(stored, "report", f"{out}/report")
     write_text_document(stored, "payload", f"{out}/payload")
@@ -183,17 +192,19 @@ def duty_requests_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     loses and duplicates nothing.
     """
     t = load_tables(spark, data_dir)
-    results = R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions)
-    out = job_dir(spark, "duty_requests_reports", data_dir)
-    stored = append_missing(results, f"{out}/table", ["request_id"], partition_by=["status"])
+    table = f"{job_dir(spark, 'duty_requests_reports', data_dir)}/table"
+    requests = without_stored(t.duty_requests, table, ["request_id"])
+    results = R.duty_requests_reports(requests, t.flows, t.accounts, t.drop_reasons, t.regions)
+    stored = append_missing(results, table, ["request_id"], partition_by=["status"])
     return stored.select("request_id", "ticket", "status", "error_reason", "report", "payload")
 
 
 def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-customer rows per valid request; a rerun adds only requests not yet stored."""
     t = load_tables(spark, data_dir)
-    rows = R.request_top_customers(t.duty_requests, t.flows, t.accounts)
-    stored = append_missing(rows, f"{job_dir(spark, 'request_top_customers', data_dir)}/table", ["request_id"])
+    table = f"{job_dir(spark, 'request_top_customers', data_dir)}/table"
+    requests = without_stored(t.duty_requests, table, ["request_id"])
+    stored = append_missing(R.request_top_customers(requests, t.flows, t.accounts), table, ["request_id"])
     return stored.select("request_id", "ticket", "customer_rank", "customer_id", "name", "failed_flows",
                          "total_flows", "percentage", "customer_stats")
 
@@ -359,8 +370,11 @@ def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed export rows and quarantined lines; a rerun adds the lines not yet stored, also of known exports."""
     exports = load_tables(spark, data_dir).flow_exports
     out = job_dir(spark, "flow_export_ingest", data_dir)
-    # Every line is classified once and kept in the shared folder; both tables are written from it.
-    lines = I.classify_export_lines(exports).checkpoint(eager=True)
+    # Every new line is classified once and kept in the shared folder; both tables are written from it.
+    new = exports
+    for table in ("flows", "quarantine"):
+        new = without_stored(new, f"{out}/{table}", ["export_id", "line_no"])
+    lines = I.classify_export_lines(new).checkpoint(eager=True)
     append_missing(lines.filter("status = 'quarantined'").select("export_id", "line_no", "line", "reason"),
                    f"{out}/quarantine", ["export_id", "line_no"])
     stored = append_missing(lines.filter("status = 'parsed'").select(*I.PARSED_COLUMNS), f"{out}/flows",
@@ -368,6 +382,13 @@ def flow_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*I.PARSED_COLUMNS)
 
 
+def flow_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow table handed over as tab-separated text files, and what loading them gives; a rerun replaces them."""
+    files = f"{job_dir(spark, 'flow_export_files', data_dir)}/files"
+    I.flow_lines(_flows(spark, data_dir)).write.mode("overwrite").text(files)
+    return I.flows_of_lines(spark.read.text(files, lineSep="\n"))
+
+
 def flow_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.flow_export_audit(load_tables(spark, data_dir).flow_exports)
 
@@ -431,9 +452,7 @@ def streaming_ops_duty_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts emitted by the stream as buckets close, plus those of buckets still open at the end."""
-    closed = S.spike_alerts(_flow_stream(spark, data_dir), job_dir(spark, "streaming_spike_alerts", data_dir))
-    return closed.unionByName(S.open_bucket_alerts(_flows(spark, data_dir), closed))
+    return S.spike_alerts(_flow_stream(spark, data_dir), job_dir(spark, "streaming_spike_alerts", data_dir))
 
 
 def streaming_flows_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,14 +192,15 @@ def with_day(flows: DataFrame) -> DataFrame:
 def day_file_layout(flows_with_day: DataFrame, partitions: int | None = None) -> DataFrame:
     """Arrange rows so each write task holds one contiguous slice of the (day, bucket_ts) order.
 
-    Range partitioning on the day and the bucket time gives every task one
-    day or a few neighbouring days, so each task writes few, large files per
-    day folder; a day holding many rows is split across several tasks by the
-    bucket time instead of landing in one.
+    Range partitioning gives every task one day or a few neighbouring days, so
+    each task writes few, large files per day folder. A day holding many rows
+    is split across tasks by the bucket time, and a bucket or a customer
+    holding many by the customer and a hash of the row.
     """
     spark = flows_with_day.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return flows_with_day.repartitionByRange(parts, "day", "bucket_ts")
+    return flows_with_day.repartitionByRange(parts, "day", "bucket_ts", "customer_id",
+                                              F.xxhash64("flows", "drop_reason", "modules", "region_id", "ingest_ts"))
 
 
 # Reference queries (DuckDB) that the tests compare the jobs with.

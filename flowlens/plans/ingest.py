@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
-from flowlens.schemas import EXPORT_FIELDS
+from flowlens.functions import time as T
+from flowlens.schemas import EXPORT_FIELDS, FLOWS
 
 HEADER_LINE = "\t".join(EXPORT_FIELDS)
 NULL_MARK = "\\N"
@@ -96,10 +98,37 @@ def flow_export_ingest(exports: DataFrame) -> DataFrame:
     return classify_export_lines(exports).filter(F.col("status") == "parsed").select(*PARSED_COLUMNS)
 
 
-def flow_export_quarantine(exports: DataFrame) -> DataFrame:
-    """Malformed data lines with the first check they fail."""
-    return (classify_export_lines(exports).filter(F.col("status") == "quarantined")
-            .select("export_id", "line_no", "line", "reason"))
+def flow_lines(flows: DataFrame) -> DataFrame:
+    """Each flow row as one line: its columns in table order, separated by tabs.
+
+    Times are UTC, with a fraction if they have one. ``\\N`` is NULL; tabs, line
+    feeds and backslashes within a text are escaped, a carriage return is not.
+    """
+    def text_of(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, TimestampType):
+            micros = F.unix_micros(value)
+            part = F.pmod(micros, F.lit(T.MICROS))
+            seconds = T.local_text(((micros - part) / T.MICROS).cast("long"), F.lit("UTC"))
+            return F.when(part == 0, seconds).otherwise(F.concat(seconds, F.lit("."), F.lpad(part.cast("string"), 6, "0")))
+        text = value.cast("string")
+        for plain, escaped in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n")):
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return text
+
+    return flows.select(F.concat_ws("\t", *[F.coalesce(text_of(f), F.lit(NULL_MARK)) for f in FLOWS.fields]).alias("value"))
+
+
+def flows_of_lines(lines: DataFrame) -> DataFrame:
+    """The flow rows that ``flow_lines`` wrote as text (``value``), with the flow table's types."""
+    def typed(text: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, TimestampType):
+            part = F.rpad(F.substring(text, 21, 6), 6, "0").cast("long")
+            return F.timestamp_micros(F.unix_micros(_timestamp(F.substring(text, 1, 19))) + part)
+        return _unescape(text).cast(field.dataType)
+
+    split = lines.select(F.split("value", "\t", -1).alias("fields"))
+    return split.select(*[typed(F.col("fields")[i], f).alias(f.name) for i, f in enumerate(FLOWS.fields)])
 
 
 def flow_export_audit(exports: DataFrame) -> DataFrame:
@@ -153,6 +182,7 @@ FROM r"""
 CLASSIFIED_LINES_SQL = _classified_lines_sql()
 FLOW_EXPORT_INGEST_SQL = (f"SELECT {', '.join(PARSED_COLUMNS)} FROM ({CLASSIFIED_LINES_SQL}) "
                           f"WHERE status = 'parsed'")
+FLOW_EXPORT_FILES_SQL = "SELECT * FROM flows"
 FLOW_EXPORT_AUDIT_SQL = (
     f"SELECT export_id, count(*) AS lines, count(*) FILTER (WHERE status = 'skipped') AS skipped, "
     f"count(*) FILTER (WHERE status = 'parsed') AS parsed, " + ", ".join(

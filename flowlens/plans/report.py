@@ -7,10 +7,8 @@ below groups by ``window_id``.
 
 * Sums: for a single window, the window filter is pushed into the Parquet scan
   and flows are summed per customer. For many windows, each row meets the
-  windows containing it through an equi-join on its UTC day with the
-  broadcast (window, day) pairs, and a partial aggregate per (window,
-  customer) follows in the same task, so the fact table is read once however
-  many windows there are.
+  windows containing it only after the flows were summed per customer and
+  bucket time, so the fact table is read once however many windows there are.
 * Ranking: a per-window top-n (Spark limits every window group before the
   sort), then the ``k`` largest causes per ranked customer from the same sums.
 * Text: ordered ``collect_list`` over at most ``n`` customers and ``k`` causes
@@ -40,10 +38,10 @@ from flowlens.operators.scope import cause_scope
 from flowlens.plans.breakdown import customer_cause_sums
 from flowlens.plans.customers import busiest_order
 from flowlens.plans.defaults import TOP_K, TOP_N
+from flowlens.session import shared_dir
 
 HEADER_TAIL = "\n\nTop Customer Drops(By highest flows): \n\n"
 BOUND_PATTERN = re.compile(r"[+-]?[0-9]+")
-SUM_COLUMNS = ["raw_total_flows", "raw_failed_flows", "total_flows"]
 # Largest number of (window, day) pairs broadcast to the scan tasks.
 MAX_BROADCAST_PAIRS = 1_000_000
 
@@ -67,51 +65,58 @@ def single_window(spark, start: int, end: int, tz: str | None = "UTC") -> DataFr
                                  "window_id long, start long, end long, tz string")
 
 
-def data_day_span(flows: DataFrame) -> tuple[int, int] | None:
-    """First and last UTC day (days since the epoch) holding flow rows; reads only ``bucket_ts``."""
-    row = flows.agg(F.min(T.unix_day(F.col("bucket_ts"))), F.max(T.unix_day(F.col("bucket_ts")))).first()
-    return None if row[0] is None else (int(row[0]), int(row[1]))
-
-
-def window_days(windows: DataFrame, span: tuple[int, int] | None) -> DataFrame:
-    """Every (window, UTC day) pair of the windows, clipped to the days the flow table spans.
+def window_days(windows: DataFrame, sums: DataFrame) -> DataFrame:
+    """Every (window, UTC day) pair of the windows, clipped to the days that ``sums`` spans.
 
     A window typed as decades long therefore expands into the days that can
     hold data, not into every day it names.
     """
-    if span is None:
-        return windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
-                              T.epoch_to_ts(F.col("end")).alias("_end_ts"), F.lit(0).alias("_day")).limit(0)
-    first = F.greatest(F.floor(F.col("start") / T.DAY_SECONDS).cast("int"), F.lit(span[0]))
-    last = F.least(F.floor(F.col("end") / T.DAY_SECONDS).cast("int"), F.lit(span[1]))
+    day = T.unix_day(F.col("bucket_ts"))
+    low, high = sums.agg(F.min(day), F.max(day)).first()
+    first = F.greatest(F.floor(F.col("start") / T.DAY_SECONDS).cast("int"), F.lit(low).cast("int"))
+    last = F.least(F.floor(F.col("end") / T.DAY_SECONDS).cast("int"), F.lit(high).cast("int"))
     return windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
                           T.epoch_to_ts(F.col("end")).alias("_end_ts"),
-                          F.explode(F.when(first <= last, F.sequence(first, last))
-                                    .otherwise(F.array().cast("array<int>"))).alias("_day"))
+                          F.explode(F.when(F.lit(low is not None) & (first <= last), F.sequence(first, last))).alias("_day"))
 
 
-def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
-                         windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
-    """Per (window_id, customer_id) sums for many windows from one pass over the flows.
+def customer_bucket_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None, start: int,
+                         end: int, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Sums per customer and bucket time between two epoch bounds, which reach the scan.
 
-    Each scope row meets the windows containing it through an equi-join on
-    its UTC day with the (window, day) pairs, broadcast when their number is
-    provably bounded (beyond it, a shuffle join on the day, split by adaptive
-    skew handling); the exact bounds are applied right after. A row covered
-    by several windows is counted in each, and the partial aggregate that
-    follows in the same task collapses those copies before any shuffle.
     Without rules (rankings only) the lookups are not needed and not joined.
     """
+    rows = in_window(flows, start, end)
     if rules:
-        scope = cause_scope(flows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
+        scope = cause_scope(rows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
     else:
-        scope = flows.select("customer_id", "bucket_ts", "flows",
-                             F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"),
-                             F.col("flows").alias("scope_flows"))
-    scope = scope.withColumn("_day", T.unix_day(F.col("bucket_ts")))
-    days = window_days(windows, data_day_span(flows))
+        scope = rows.select("customer_id", "bucket_ts", "flows",
+                            F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"),
+                            F.col("flows").alias("scope_flows"))
+    return scope.groupBy("customer_id", "bucket_ts").agg(
+        *[total(c).alias(c) for c in ("flows", "failed", "scope_flows", *[f"m{r.order}" for r in rules])])
+
+
+def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
+                         windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Per (window_id, customer_id) sums for many windows from one pass over the flows.
+
+    The flows between the earliest start and the latest end are summed per
+    customer and bucket time and kept in the shared folder. These sums then
+    meet the windows containing them through an equi-join on their UTC day
+    with the (window, day) pairs, broadcast when their number is provably
+    bounded (beyond it, a shuffle join on the day, split by adaptive skew
+    handling); the exact bounds are applied right after.
+    """
+    start, end = windows.filter(F.col("start") <= F.col("end")).agg(F.min("start"), F.max("end")).first()
+    shared_dir(flows.sparkSession)
+    # Without any window an empty range is read.
+    sums = customer_bucket_sums(flows, drop_reasons, regions, *((1, 0) if start is None else (start, end)),
+                                rules).checkpoint()
+    days = window_days(windows, sums)
     days = F.broadcast(days) if is_bounded(days, MAX_BROADCAST_PAIRS) else days
-    joined = scope.join(days, "_day").filter(F.col("bucket_ts").between(F.col("_start_ts"), F.col("_end_ts")))
+    joined = sums.withColumn("_day", T.unix_day(F.col("bucket_ts"))).join(days, "_day").filter(
+        F.col("bucket_ts").between(F.col("_start_ts"), F.col("_end_ts")))
     return joined.groupBy("window_id", "customer_id").agg(
         total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
         total("scope_flows").alias("total_flows"), *[total(f"m{r.order}").alias(f"m{r.order}") for r in rules])
@@ -177,17 +182,23 @@ def window_reports(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFram
     return report_documents(windows, customer_blocks(top, k, rules))
 
 
+def checked_zone(tz: str | None) -> str:
+    """The zone to print times in; NULL and '' mean UTC. Raises ``ValueError`` for an unknown name."""
+    if tz and tz not in known_time_zones():
+        raise ValueError(f"unknown time zone {tz!r}")
+    return tz or "UTC"
+
+
 def ops_duty_report(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
                     start: str = "1772409600", end: str = "1773014400", tz: str = "UTC", n: int = TOP_N,
                     k: int = TOP_K, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
     """The report of one window as one row (``report``, ``payload``).
 
-    Both bounds are validated as integers before anything is planned; the
+    Both bounds and the zone are validated before anything is planned; the
     window filter then reaches the Parquet scan and the flows are read once.
     """
     lo, hi = parse_bound(start), parse_bound(end)
-    spark = flows.sparkSession
-    windows = single_window(spark, lo, hi, tz)
+    windows = single_window(flows.sparkSession, lo, hi, checked_zone(tz))
     sums = (customer_cause_sums(in_window(flows, lo, hi), drop_reasons, regions, rules)
             .withColumn("window_id", F.lit(0).cast("long")))
     top = ranked_window_customers(sums, accounts, n, rules)

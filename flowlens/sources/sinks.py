@@ -48,15 +48,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     return _stored(df, path)
 
 
+def without_stored(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose keys the table at ``path`` does not hold yet."""
+    existing = read_if_exists(df.sparkSession, path)
+    return df if existing is None else df.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def append_missing(df: DataFrame, path: str, keys: Sequence[str],
                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows of ``df`` whose keys the table at ``path`` does not hold yet.
 
     A rerun after a stop therefore adds what is missing and duplicates nothing.
     """
-    existing = read_if_exists(df.sparkSession, path)
-    new = df if existing is None else df.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-    writer = new.write.mode("append")
+    writer = without_stored(df, path, keys).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
