@@ -199,12 +199,24 @@ def test_repeated_passages(spark, docs):
     rows = [(2, f"Start here. {common}"), (1, f"{common}\nrest"), (3, None), (4, "short line\nshort line"), (None, common)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = repeated_passages.repeated_units(table.where("doc_id <> 2"))
-    assert found.count() == 0
+    assert [tuple(r) for r in found.collect()] == [(4, 11, 21, 4, 0)]
     table = spark.createDataFrame([*rows, (7, common.upper())], "doc_id long, text string")
     found = repeated_passages.repeated_units(table)
-    assert [tuple(r) for r in found.collect()] == [(7, 0, len(common), 1, 0)]
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2, 11, 12 + len(common), 1, 0), (4, 11, 21, 4, 0), (7, 0, len(common), 1, 0)]
     clean = {r.doc_id: r for r in repeated_passages.without_repeats(table, found).collect()}
     assert clean[7].text == "" and clean[1].text == rows[1][1] and clean[3].text is None
+    assert clean[2].text == "Start here." and clean[4].text == "short line\n"
+
+
+def test_repeated_lines_of_short_sentences(spark):
+    """Lines of short sentences repeat as a whole, and parts of them within other lines."""
+    short = [f"Go {a} now." for a in words(11, 30)]
+    rows = [(1, " ".join(short)), (2, "New.\n" + " ".join(short)), (3, " ".join(["Other start.", *short[7:20], "Other end."])),
+            (4, "Ha ha! " * 20), (5, "---\n \n***\n---")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in repeated_passages.without_repeats(table, repeated_passages.repeated_units(table)).collect()}
+    assert clean == {1: rows[0][1], 2: "New.\n", 3: "Other start. Other end.", 4: "Ha ha! Ha ha! Ha ha! Ha ha!", 5: "---\n \n***\n"}
 
 
 def test_quotations(spark):
