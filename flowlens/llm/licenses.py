@@ -1,16 +1,19 @@
 """Find license notices by an exact set-similarity join of text blocks with license templates.
 
 The words of the templates are ordered by their frequency in all documents. A
-block (a line) that holds enough of a template's words must hold one of the
-template's rarest, so only those are looked up; candidates then pass a length
-and a position filter before their common words are counted.
+block that holds enough of a template's words must hold one of the template's
+rarest, so only those are looked up; candidates then pass a length and a
+position filter before their common words are counted. Blocks are lines and,
+for notices wrapped over several lines, overlapping stretches of words.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +54,8 @@ class TemplateIndex:
     ranks: np.ndarray
     members: np.ndarray
     first: np.ndarray
+    # Words of text within which a wrapped notice must stand: the template's own number and a quarter more.
+    widths: np.ndarray
     # Prefix entries sorted by rank: the template and the place of the word in it.
     posted: np.ndarray
     template: np.ndarray
@@ -63,8 +68,9 @@ def _hashes(text: str) -> np.ndarray:
 
 def index_templates(templates: Iterable[tuple[str, str]], frequency: dict[int, int], least: float) -> TemplateIndex:
     """Order every template's distinct words by ``frequency`` (word hash to count) and post the rarest."""
-    templates = [(label, np.unique(_hashes(text))) for label, text in templates]
-    templates = [(label, words) for label, words in templates if len(words)]
+    templates = [(label, _hashes(text)) for label, text in templates]
+    widths = np.array([len(words) * 5 // 4 for _, words in templates if len(words)], np.int64)
+    templates = [(label, np.unique(words)) for label, words in templates if len(words)]
     known = np.unique(np.concatenate([np.empty(0, np.uint64), *[w for _, w in templates]]))
     order = np.lexsort((known, [frequency.get(int(h), 0) for h in known]))
     ranks = np.empty(len(known), np.int64)
@@ -74,7 +80,8 @@ def index_templates(templates: Iterable[tuple[str, str]], frequency: dict[int, i
                      for i, rank in enumerate(s[:len(s) - math.ceil(least * len(s) - 1e-9) + 1]))
     posted, template, place = np.array(entries, np.int64).reshape(-1, 3).T
     return TemplateIndex(least, [label for label, _ in templates], known, ranks,
-                         np.concatenate([np.empty(0, np.int64), *sets]), np.cumsum([0, *map(len, sets)]), posted, template, place)
+                         np.concatenate([np.empty(0, np.int64), *sets]), np.cumsum([0, *map(len, sets)]), widths,
+                         posted, template, place)
 
 
 def known_words(words: Words, index: TemplateIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +122,42 @@ def matching_blocks(blocks: np.ndarray, ranks: np.ndarray, index: TemplateIndex)
     return block[token][enough], template[enough], share[enough]
 
 
+def _most_together(places: list[int], ranks: list[int], width: int) -> int:
+    """The most different ranks within ``width`` places in a row."""
+    held: Counter[int] = Counter()
+    most = low = 0
+    for place, rank in zip(places, ranks):
+        held[rank] += 1
+        while place - places[low] >= width:
+            held[ranks[low]] -= 1
+            if not held[ranks[low]]:
+                del held[ranks[low]]
+            low += 1
+        most = max(most, len(held))
+    return most
+
+
+def wrapped_notices(words: Words, own: np.ndarray, ranks: np.ndarray, index: TemplateIndex) -> Iterator[tuple[int, int, float]]:
+    """Text, template and containment of notices in stretches of about a template's length, across line breaks."""
+    step = int(index.widths.max(initial=1))
+    # Each block spans two steps and starts one after the last, so any stretch lies whole in one of them.
+    first_block = np.cumsum(np.append(0, words.counts // step + 2))
+    text = words.owners[own]
+    later = first_block[text] + (own - words.first[text]) // step + 1
+    block, template, _ = matching_blocks(np.concatenate([later - 1, later]), np.concatenate([ranks, ranks]), index)
+    owner = np.searchsorted(first_block, block, side="right") - 1
+    # A block's number is that of its second step.
+    start = words.first[owner] + (block - first_block[owner] - 1) * step
+    low = np.searchsorted(own, np.maximum(start, words.first[owner]))
+    high = np.searchsorted(own, np.minimum(start + 2 * step, words.first[owner + 1]))
+    for doc, t, a, b in zip(owner.tolist(), template.tolist(), low.tolist(), high.tolist()):
+        members = index.members[index.first[t]:index.first[t + 1]]
+        inside = np.flatnonzero(np.isin(ranks[a:b], members)) + a
+        share = _most_together(own[inside].tolist(), ranks[inside].tolist(), int(index.widths[t])) / len(members)
+        if share >= index.least - 1e-9:
+            yield doc, t, share
+
+
 def phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     """First words of all places where a phrase's words stand in a row within one text."""
     n = len(words.hashes) - len(phrase) + 1
@@ -152,8 +195,9 @@ def with_licenses(docs: DataFrame, column: str, text: str = "text", templates: l
                   phrases: list[tuple[str, str]] = PHRASES, least: float = CONTAINMENT) -> DataFrame:
     """Add a struct column with the license labels of each document.
 
-    ``labels`` are those of all templates of which a line holds at least the
-    share ``least`` of the distinct words, and of all phrases found; ``score``
+    ``labels`` are those of all templates of which a line, or a stretch of
+    about the template's length over several lines, holds at least the share
+    ``least`` of the distinct words, and of all phrases found; ``score``
     is the largest share reached, 1 for a phrase and 0 without labels.
     ``places`` holds the first word of every phrase found (from 0), once per
     phrase. Words are runs of letters, digits and characters beyond ASCII, A-Z
@@ -173,7 +217,8 @@ def with_licenses(docs: DataFrame, column: str, text: str = "text", templates: l
             lines = np.cumsum(np.append(0, (np.diff(breaks) != 0) | (np.diff(owners) != 0)))[:len(owners)]
             own, ranks = known_words(words, index)
             block, template, share = matching_blocks(lines[own], ranks, index)
-            for doc, t, s in zip(owners[np.searchsorted(lines, block)].tolist(), template.tolist(), share.tolist()):
+            on_lines = zip(owners[np.searchsorted(lines, block)].tolist(), template.tolist(), share.tolist())
+            for doc, t, s in chain(on_lines, wrapped_notices(words, own, ranks, index)):
                 out[doc]["labels"].add(index.labels[t])
                 out[doc]["score"] = max(out[doc]["score"], s)
             for label, phrase in sought:

@@ -133,6 +133,17 @@ def test_licenses(spark):
     assert [r.f.places for r in rows] == [[], [2], [], [1], []]
 
 
+def test_licenses_wrapped_over_lines(spark):
+    bsd = ("/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted "
+           "provided that the following conditions\n * are met:\n */")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal")
+    apart = "released\n" + "\n".join(words(5, 9)) + "\nunder the\n" + "\n".join(words(6, 9)) + "\nlicense of MIT"
+    texts = [" ".join(words(i, i)) + "\n" + t for t in (bsd, mit) for i in range(0, 70, 3)] + [apart]
+    rows = licenses.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "f").orderBy("doc_id").collect()
+    assert [r.f.labels for r in rows] == [["bsd"]] * 24 + [["mit"]] * 24 + [[]]
+
+
 def test_secrets_by_pattern_and_learned():
     """Every credential here is made up for the test."""
     rng = np.random.default_rng(5)
