@@ -182,11 +182,11 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Other columns are ignored.
 
     Exact copies are reduced to one document first. Members of a band bucket
-    are compared with the ``LEADERS`` most central ones, which covers every
-    pair of a bucket of up to ``LEADERS`` + 1. Buckets that still hold several
-    groups get the next leaders, until a turn links nothing; so thousands of
-    near copies fall into one group at a few comparisons each. In a larger
-    bucket, two similar documents stay apart if neither is like any leader.
+    are then compared with its ``LEADERS`` most central ones, and in buckets
+    that still hold several groups with the next leaders, until a turn links
+    nothing; so thousands of near copies fall into one group at a few
+    comparisons each. At last all members of a bucket that are still in
+    different groups are compared with each other.
     """
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(with_text_column(own, "s", SIGNED, "text", _sign("text")).select("id", "s.*"), "signatures")
@@ -227,6 +227,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         if groups is not None and links.isEmpty():
             break
         groups = connected(links if groups is None else links.union(groups.toDF("a", "b")))
+    # Of two members in different groups, one at least is outside the bucket's largest group.
+    sizes = unsettled.groupBy("bucket", F.col("one.group").alias("group")).count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rest = stored(unsettled.join(largest, "bucket").drop("central"), "unsettled")
+    pairs = rest.where("one.group != largest").drop("largest").join(rest.withColumnRenamed("one", "other"), "bucket")
+    links = compared("one", "other", pairs.where("other.group = largest or one.node < other.node"))
+    groups = connected(links.union(groups.toDF("a", "b")))
     return nodes.join(groups, "node", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("group", "node").alias("class_id"))
 

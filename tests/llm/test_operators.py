@@ -109,6 +109,21 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Pages are 0.75 similar; those of a pair have some changes in common and are 0.82 similar."""
+    base, rows = words(21, 3000), []
+    for i in range(80):
+        page = list(base)
+        places = np.random.default_rng(i // 2).permutation(428)[:72]
+        for at in places[:12]:
+            page[7 * at + 3] = f"change{i // 2}"
+        for at in places[12 + i % 2::2]:
+            page[7 * at + 3] = f"change{i // 2}x{i % 2}"
+        rows.append((i, " ".join(page)))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_shared_passages_match_brute_force(docs):
     items = [("1", LONG[300:700]), ("2", "c D, e"), ("3", None), (None, "go GO"), ("4", "c d e")]
     spark = docs.sparkSession
