@@ -255,6 +255,18 @@ def test_quotations(spark):
         (6, 0, 6, None, ""), (7, 0, 7, None, "not me")]
 
 
+def test_copied_conversations_keep_their_own_replies(spark):
+    """The messages are made up for the test. Two conversations share their second message, a third copies the first."""
+    def thread(step, start, opening):
+        return [(start, opening), (start + step, f"> {opening}\nthat is fine with me"),
+                (start + 2 * step, f"> > {opening}\n> that is fine with me\nthen it is settled")]
+
+    rows = thread(10, 1, "shall we meet on monday") + thread(10, 2, "can we talk on friday") + thread(1, 100, "shall we meet on monday")
+    found = quotations.conversations(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == {
+        1: None, 11: 1, 21: 11, 2: None, 12: 2, 22: 12, 100: None, 101: 100, 102: 101}
+
+
 def test_training_order_is_a_permutation_and_resumes(docs, ranks):
     for count in (1, 2, 5, 1000):
         assert sorted(training_order.slots_of(np.arange(count), count, 9).tolist()) == list(range(count))
