@@ -132,7 +132,7 @@ SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("
 
 
 def find_secrets(texts: pa.Array, field: chain_field.ChainField) -> list[list[tuple[int, int, str]]]:
-    """All secrets of each text by start; learned ones that touch a pattern's match are left out."""
+    """All secrets of each text by start; learned ones add letters or digits to the patterns' matches."""
     values = texts.to_pylist()
     out = [pattern_spans(t) for t in values]
     features, tokens, _ = features_of(texts)
@@ -147,7 +147,8 @@ def find_secrets(texts: pa.Array, field: chain_field.ChainField) -> list[list[tu
     for a, b in zip(heads, np.append(heads[1:], len(tagged)) - 1):
         doc = int(owner[a])
         start, end = _char_places(data, offsets[doc], [tokens.starts[tagged[a]], tokens.ends[tagged[b]]])
-        if all(end <= s or start >= e for s, e, _ in out[doc]):
+        near = [(s, e) for s, e, _ in out[doc] if s < end and e > start]
+        if not near or any(values[doc][p].isalnum() and not any(s <= p < e for s, e in near) for p in range(start, end)):
             out[doc].append((start, end, LEARNED))
     order = {kind: k for k, kind in enumerate([*PATTERNS, LEARNED])}
     return [sorted(spans, key=lambda s: (s[0], order[s[2]])) for spans in out]

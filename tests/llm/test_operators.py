@@ -173,6 +173,11 @@ def test_secrets_by_pattern_and_learned():
     found = secrets.find_secrets(pa.array(texts, pa.large_string()), field)
     right = sum(any(t[a:b] == k for a, b, _ in spans) for t, k, spans in zip(texts, hidden, found))
     assert right >= 36 and sum(map(len, found)) <= 44
+    # A pattern matches only the middle of these keys.
+    partly = [k[:12] + "g" + key()[:16] + "g" + k[12:22] for k in hidden]
+    texts = [f"{' '.join(words(i + 400, 20))} credential = {k}. {' '.join(words(i + 700, 20))}" for i, k in enumerate(partly)]
+    found = secrets.find_secrets(pa.array(texts, pa.large_string()), field)
+    assert sum(any(k in t[a:b] for a, b, _ in spans) for t, k, spans in zip(texts, partly, found)) >= 36
     clean = secrets.find_secrets(pa.array([" ".join(words(i + 70, 200)) for i in range(50)] + [""], pa.large_string()), field)
     assert sum(map(len, clean)) == 0
     assert secrets.pattern_spans("é token=secret:abcdefghijklmnop") == []
