@@ -7,13 +7,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from flowlens.functions.sizing import DEFAULT_BROADCAST_ROWS, is_bounded
 from flowlens.session import shared_dir
 
 # Text handed to one Python call, so a worker's memory does not follow the size of Spark's batches.
 PIECE_BYTES = 2 << 20
+# Tasks that share the rows of one key in a join that is too large for a broadcast.
+SHARES = 16
 
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -46,6 +50,21 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column,
+              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` left-joined to a stored ``lookup`` with unique keys.
+
+    A lookup of more than ``max_rows`` rows is joined in ``SHARES`` shares
+    chosen by ``spread``, so that as many tasks divide the rows of a frequent key.
+    """
+    if is_bounded(lookup, max_rows):
+        return rows.join(F.broadcast(lookup), keys, "left")
+    share = free_name(rows, "share")
+    copies = lookup.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    own = rows.withColumn(share, F.pmod(F.xxhash64(spread), F.lit(SHARES)).cast("int"))
+    return own.join(copies, [*keys, share], "left").drop(share)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
     """The texts of a batch, NULL read as empty."""
     return pc.fill_null(batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()), "")

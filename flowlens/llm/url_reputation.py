@@ -17,16 +17,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.sizing import DEFAULT_BROADCAST_ROWS, is_bounded
-from flowlens.llm.frames import free_name, stored
+from flowlens.functions.sizing import DEFAULT_BROADCAST_ROWS
+from flowlens.llm.frames import free_name, looked_up, stored
 
 # A host is blocked if its rate of bad pages exceeds this with a probability of 95%.
 MAX_BAD_RATE = 0.5
 _Z95 = 1.6449
 # Prior weight, in labelled pages, where the labels can't tell, and its range.
 STRENGTH, MIN_STRENGTH, MAX_STRENGTH = 10.0, 1.0, 1000.0
-# Tasks that share the rows of one key in a join that is too large for a broadcast.
-SHARES = 16
 
 # Common public suffixes of two labels; any other suffix is the last label.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp",
@@ -74,19 +72,6 @@ def site_levels(host: Column, suffixes: Collection[str] = TWO_LABEL_SUFFIXES) ->
     return [name, domain, suffix]
 
 
-def looked_up(rows: DataFrame, lookup: DataFrame, key: str, spread: Column, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` left-joined to a stored ``lookup`` with unique keys.
-
-    A lookup of more than ``max_rows`` rows is joined in ``SHARES`` shares, so
-    that the rows of one frequent key are spread over as many tasks.
-    """
-    if is_bounded(lookup, max_rows):
-        return rows.join(F.broadcast(lookup), key, "left")
-    share = free_name(rows, "share")
-    copies = lookup.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return rows.withColumn(share, F.pmod(F.xxhash64(spread), F.lit(SHARES)).cast("int")).join(copies, [key, share], "left").drop(share)
-
-
 def prior_strength(level: DataFrame) -> float:
     """How many labelled pages the rate of the level above is worth to a group of this level.
 
@@ -155,7 +140,7 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, suffixes: Collection
 
     def below(rows: DataFrame, above: DataFrame, key: str, own: str) -> DataFrame:
         up = above.select(key, *[F.col(c).alias(f"up_{c}") for c in ("n", "bad", "expected", "worth")])
-        return expecting(stored(looked_up(rows, up, key, F.col(own), max_broadcast_rows), f"{own}-rates"))
+        return expecting(stored(looked_up(rows, up, [key], F.col(own), max_broadcast_rows), f"{own}-rates"))
 
     domains = stored(sums(hosts, "domain", "suffix"), "domains")
     endings = stored(sums(domains, "suffix"), "suffixes")
@@ -184,7 +169,7 @@ def judged(pages: DataFrame, outcomes: DataFrame, column: str, rules: Sequence[R
         F.col("name").alias(name), F.col("bad_rate_low").alias(low)), "reputations")
     url = F.col("url")
     host, path = host_of(url), path_of(url)
-    rows = looked_up(pages.withColumn(name, site_levels(host, suffixes)[0]), known, name,
+    rows = looked_up(pages.withColumn(name, site_levels(host, suffixes)[0]), known, [name],
                      F.coalesce(F.col("page_id").cast("string"), url), max_broadcast_rows)
     by_length = sorted(rules, key=lambda r: -len(r.text))
     own = F.col(column)
