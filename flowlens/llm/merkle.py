@@ -141,7 +141,8 @@ def _placed(nodes: DataFrame, *order: str) -> DataFrame:
 
     Sorted ranges are numbered apart and then shifted by the sizes of the ranges before them.
     """
-    ranges = nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    # Stored first, as Spark reads the rows once more to choose the ranges.
+    ranges = stored(nodes, "digests").repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     ranges = stored(ranges.withColumn("at", F.monotonically_increasing_id()), "leaves")
     ranges = ranges.withColumn("range", F.shiftright("at", 33))
     counts = ranges.groupBy("tree", "range").agg(F.min("at").alias("start"), F.count("*").alias("n"))

@@ -39,14 +39,15 @@ def conjunction_name(rules: Sequence[CauseRule]) -> str:
     return "m" + "_".join(str(r.order) for r in rules)
 
 
-def _small(lookup: DataFrame) -> DataFrame:
-    """A lookup proven small is collapsed in one partition, without a shuffle; a large one is left as it is."""
-    return lookup.coalesce(1) if is_bounded(lookup, DEFAULT_BROADCAST_ROWS) else lookup
+def _collapsed(lookup: DataFrame, collapse) -> DataFrame:
+    """A lookup collapsed to one row per key.
 
-
-def _broadcast_small(lookup: DataFrame, collapsed: DataFrame) -> DataFrame:
-    """Broadcast a collapsed lookup when its source is proven small (collapsing never adds rows)."""
-    return F.broadcast(collapsed) if is_bounded(lookup, DEFAULT_BROADCAST_ROWS) else collapsed
+    One that is proven small is collapsed in one partition, without a shuffle,
+    and broadcast (collapsing never adds rows); a large one is left to Spark.
+    """
+    if is_bounded(lookup, DEFAULT_BROADCAST_ROWS):
+        return F.broadcast(collapse(lookup.coalesce(1)))
+    return collapse(lookup)
 
 
 def _check_none_of(rules: Sequence[CauseRule]) -> None:
@@ -63,7 +64,7 @@ def reason_lookup(drop_reasons: DataFrame, conjunctions: Sequence[Sequence[Cause
     """
     aggs = _reason_aggregates(tuple(tuple(c) for c in conjunctions),
                               None if none_of is None else tuple(none_of))
-    return _small(drop_reasons).groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
+    return drop_reasons.groupBy(F.col("drop_reason").alias(REASON_KEY)).agg(*aggs)
 
 
 @reusable
@@ -88,7 +89,7 @@ def _reason_aggregates(conjunctions: tuple, none_of: tuple | None) -> tuple[Colu
 
 def region_lookup(regions: DataFrame) -> DataFrame:
     """One row per region id written in decimal, with its number of copies."""
-    return _small(regions).groupBy(F.col("region_id").cast("string").alias(REGION_KEY)).agg(
+    return regions.groupBy(F.col("region_id").cast("string").alias(REGION_KEY)).agg(
         F.count(F.lit(1)).cast("long").alias("region_copies"))
 
 
@@ -111,10 +112,10 @@ def cause_scope(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame |
         conjunctions = [(r,) for r in rules]
     if none_of is not None:
         _check_none_of(none_of)
-    reasons = _broadcast_small(drop_reasons, reason_lookup(drop_reasons, conjunctions, none_of))
+    reasons = _collapsed(drop_reasons, lambda rows: reason_lookup(rows, conjunctions, none_of))
     joined = flows.join(reasons, flows["drop_reason"] == reasons[REASON_KEY], "left")
     if regions is not None:
-        regs = _broadcast_small(regions, region_lookup(regions))
+        regs = _collapsed(regions, region_lookup)
         joined = joined.join(regs, flows["region_id"] == regs[REGION_KEY], "left")
     cols = _scope_columns(tuple(tuple(c) for c in conjunctions), tuple(keep),
                           None if none_of is None else tuple(none_of), regions is not None)

@@ -8,7 +8,8 @@ below groups by ``window_id``.
 * Sums: for a single window, the window filter is pushed into the Parquet scan
   and flows are summed per customer. For many windows, each row meets the
   windows containing it only after the flows were summed per customer and
-  bucket time, so the fact table is read once however many windows there are.
+  piece of time between two window bounds, so the fact table is read once
+  however many windows there are.
 * Ranking: a per-window top-n (Spark limits every window group before the
   sort), then the ``k`` largest causes per ranked customer from the same sums.
 * Text: ordered ``collect_list`` over at most ``n`` customers and ``k`` causes
@@ -22,7 +23,7 @@ import re
 import zoneinfo
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
@@ -65,35 +66,66 @@ def single_window(spark, start: int, end: int, tz: str | None = "UTC") -> DataFr
                                  "window_id long, start long, end long, tz string")
 
 
-def window_days(windows: DataFrame, sums: DataFrame) -> DataFrame:
-    """Every (window, UTC day) pair of the windows, clipped to the days that ``sums`` spans.
+def window_days(windows: DataFrame, flows: DataFrame, pairs: int) -> DataFrame:
+    """Every (window, UTC day) pair of the windows, ``pairs`` in all.
 
-    A window typed as decades long therefore expands into the days that can
-    hold data, not into every day it names.
+    Windows typed as decades long could name millions of days. If so, they are
+    clipped to the days of the flows, for which the bucket times are read once more.
     """
-    day = T.unix_day(F.col("bucket_ts"))
-    low, high = sums.agg(F.min(day), F.max(day)).first()
-    first = F.greatest(F.floor(F.col("start") / T.DAY_SECONDS).cast("int"), F.lit(low).cast("int"))
-    last = F.least(F.floor(F.col("end") / T.DAY_SECONDS).cast("int"), F.lit(high).cast("int"))
-    return windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"),
-                          T.epoch_to_ts(F.col("end")).alias("_end_ts"),
-                          F.explode(F.when(F.lit(low is not None) & (first <= last), F.sequence(first, last))).alias("_day"))
+    first, last = _first_day(), _last_day()
+    if pairs > MAX_BROADCAST_PAIRS:
+        low, high = flows.agg(F.min("bucket_ts").alias("low"), F.max("bucket_ts").alias("high")).select(
+            T.unix_day(F.col("low")), T.unix_day(F.col("high"))).first()
+        first, last = F.greatest(first, F.lit(low).cast("int")), F.least(last, F.lit(high).cast("int"))
+    days = windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"), T.epoch_to_ts(F.col("end")).alias("_end_ts"),
+                          F.explode(F.when(first <= last, F.sequence(first, last))).alias("_day"))
+    return F.broadcast(days) if pairs <= MAX_BROADCAST_PAIRS or is_bounded(days, MAX_BROADCAST_PAIRS) else days
 
 
-def customer_bucket_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None, start: int,
-                         end: int, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
-    """Sums per customer and bucket time between two epoch bounds, which reach the scan.
+def _first_day() -> Column:
+    return F.floor(F.col("start") / T.DAY_SECONDS).cast("int")
 
-    Without rules (rankings only) the lookups are not needed and not joined.
+
+def _last_day() -> Column:
+    return F.floor(F.col("end") / T.DAY_SECONDS).cast("int")
+
+
+def time_pieces(windows: DataFrame) -> DataFrame:
+    """The days in which windows start or end, cut at all these bounds, as (``_slot``, ``_from``, ``_to``) in microseconds.
+
+    A piece is listed once for each 15-minute slot it meets, so a flow row
+    finds its piece among the few of its own slot.
     """
-    rows = in_window(flows, start, end)
+    day, slot = T.DAY_SECONDS * T.MICROS, F.lit(T.BUCKET_SECONDS * T.MICROS)
+    # An end is included, so time is cut right after it.
+    cuts = windows.select(F.explode(F.array(F.col("start") * T.MICROS, F.col("end") * T.MICROS + 1)).alias("_from"))
+    cuts = cuts.withColumn("_date", F.col("_from") - F.pmod("_from", F.lit(day)))
+    cuts = cuts.select("_date", F.explode(F.array("_date", "_from")).alias("_from")).distinct()
+    after = F.lead("_from").over(Window.partitionBy("_date").orderBy("_from"))
+    pieces = cuts.select("_from", F.coalesce(after, F.col("_date") + day).alias("_to"))
+    return pieces.select("_from", "_to", F.explode(F.sequence(
+        F.col("_from") - F.pmod("_from", slot), F.col("_to") - 1, slot)).alias("_slot"))
+
+
+def customer_piece_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None, pieces: DataFrame,
+                        rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Sums per customer and piece of time (``piece``: its start); no window starts or ends within a piece.
+
+    Days without a window bound are one piece each. Without rules (rankings
+    only) the lookups are not needed and not joined.
+    """
+    micros = F.unix_micros("bucket_ts")
+    slot = micros - F.pmod(micros, F.lit(T.BUCKET_SECONDS * T.MICROS))
+    rows = flows.join(pieces, (slot == F.col("_slot")) & (micros >= F.col("_from")) & (micros < F.col("_to")), "left")
+    start = F.coalesce(F.col("_from"), micros - F.pmod(micros, F.lit(T.DAY_SECONDS * T.MICROS)))
+    rows = rows.withColumn("piece", F.timestamp_micros(start))
     if rules:
-        scope = cause_scope(rows, drop_reasons, regions, rules, keep=["customer_id", "bucket_ts"])
+        scope = cause_scope(rows, drop_reasons, regions, rules, keep=["customer_id", "piece"])
     else:
-        scope = rows.select("customer_id", "bucket_ts", "flows",
+        scope = rows.select("customer_id", "piece", "flows",
                             F.when(is_true("error"), F.col("flows")).otherwise(0).alias("failed"),
                             F.col("flows").alias("scope_flows"))
-    return scope.groupBy("customer_id", "bucket_ts").agg(
+    return scope.groupBy("customer_id", "piece").agg(
         *[total(c).alias(c) for c in ("flows", "failed", "scope_flows", *[f"m{r.order}" for r in rules])])
 
 
@@ -102,21 +134,24 @@ def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regio
     """Per (window_id, customer_id) sums for many windows from one pass over the flows.
 
     The flows between the earliest start and the latest end are summed per
-    customer and bucket time and kept in the shared folder. These sums then
+    customer and piece of time between two window bounds. These sums then
     meet the windows containing them through an equi-join on their UTC day
     with the (window, day) pairs, broadcast when their number is provably
     bounded (beyond it, a shuffle join on the day, split by adaptive skew
     handling); the exact bounds are applied right after.
     """
-    start, end = windows.filter(F.col("start") <= F.col("end")).agg(F.min("start"), F.max("end")).first()
-    shared_dir(flows.sparkSession)
+    windows = windows.filter(F.col("start") <= F.col("end"))
+    about = windows.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("windows"),
+                        F.sum(_last_day() - _first_day() + 1).alias("pairs")).first()
     # Without any window an empty range is read.
-    sums = customer_bucket_sums(flows, drop_reasons, regions, *((1, 0) if start is None else (start, end)),
-                                rules).checkpoint()
-    days = window_days(windows, sums)
-    days = F.broadcast(days) if is_bounded(days, MAX_BROADCAST_PAIRS) else days
-    joined = sums.withColumn("_day", T.unix_day(F.col("bucket_ts"))).join(days, "_day").filter(
-        F.col("bucket_ts").between(F.col("_start_ts"), F.col("_end_ts")))
+    rows = in_window(flows, *((about.start, about.end) if about.windows else (1, 0)))
+    pieces = time_pieces(windows)
+    # A window has two bounds; each adds at most a day's slots and two pieces that share one.
+    small = about.windows * 2 * (T.DAY_SECONDS // T.BUCKET_SECONDS + 2) <= MAX_BROADCAST_PAIRS
+    sums = customer_piece_sums(rows, drop_reasons, regions, F.broadcast(pieces) if small else pieces, rules)
+    days = window_days(windows, rows, about.pairs or 0)
+    joined = sums.withColumn("_day", T.unix_day(F.col("piece"))).join(days, "_day").filter(
+        F.col("piece").between(F.col("_start_ts"), F.col("_end_ts")))
     return joined.groupBy("window_id", "customer_id").agg(
         total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
         total("scope_flows").alias("total_flows"), *[total(f"m{r.order}").alias(f"m{r.order}") for r in rules])
@@ -224,7 +259,7 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
 
     start, start_ok = parsed("start_arg")
     end, end_ok = parsed("end_arg")
-    tz_ok = F.col("tz").isNull() | (F.col("tz") == "") | F.col("tz").isin(list(known_zones))
+    tz_ok = F.col("tz").isNull() | (F.col("tz") == "") | (F.find_in_set("tz", F.lit(",".join(known_zones))) > 0)
     reason = (F.when(~start_ok, F.lit("start_arg")).when(~end_ok, F.lit("end_arg"))
               .when(~tz_ok, F.lit("tz")))
     return requests.select(
@@ -234,6 +269,12 @@ def validated_requests(requests: DataFrame, known_zones: Sequence[str]) -> DataF
         reason.alias("error_reason"))
 
 
+def stored_requests(requests: DataFrame, known_zones: Sequence[str] | None) -> DataFrame:
+    """The validated requests, kept in the shared folder because a report plan reads them several times."""
+    shared_dir(requests.sparkSession)
+    return validated_requests(requests, known_zones or known_time_zones()).checkpoint()
+
+
 @functools.lru_cache(maxsize=1)
 def known_time_zones() -> tuple[str, ...]:
     """IANA zone names known to this installation (read once per process), without its two placeholders."""
@@ -244,7 +285,7 @@ def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataF
                           regions: DataFrame, n: int = TOP_N, k: int = TOP_K,
                           known_zones: Sequence[str] | None = None) -> DataFrame:
     """One row per request: valid ones get their report and payload, invalid ones their reason."""
-    checked = validated_requests(requests, known_zones or known_time_zones())
+    checked = stored_requests(requests, known_zones)
     valid = checked.filter(F.col("status") == "ok").select(
         F.col("request_id").alias("window_id"), "start", "end", "tz")
     docs = window_reports(flows, accounts, drop_reasons, regions, valid, n, k).select(
@@ -256,7 +297,7 @@ def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataF
 def request_top_customers(requests: DataFrame, flows: DataFrame, accounts: DataFrame, n: int = TOP_N,
                           known_zones: Sequence[str] | None = None) -> DataFrame:
     """The top-customer rows behind every valid request, tagged with request_id and ticket."""
-    checked = validated_requests(requests, known_zones or known_time_zones())
+    checked = stored_requests(requests, known_zones)
     valid = checked.filter(F.col("status") == "ok")
     windows = valid.select(F.col("request_id").alias("window_id"), "start", "end", "tz")
     sums = window_customer_sums(flows, None, None, windows, rules=[])

@@ -32,16 +32,13 @@ def test_breakdown_reads_only_needed_columns(tables):
 
 
 def test_many_window_reports_read_flows_once_with_broadcast_days(tables):
-    sums = R.customer_bucket_sums(tables.flows, tables.drop_reasons, tables.regions, 1772409600, 1773014400)
-    scans = [line for line in _plan(sums).splitlines() if "FileScan parquet" in line and "flows.parquet" in line]
-    assert len(scans) == 1 and "GreaterThanOrEqual(bucket_ts" in scans[0]
     df = R.daily_duty_reports(tables.flows, tables.accounts, tables.drop_reasons, tables.regions)
     plan = _plan(df)
-    # The reports are made from the stored sums.
-    assert "flows.parquet" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "flows.parquet" in line]
+    assert len(scans) == 1 and "GreaterThanOrEqual(bucket_ts" in scans[0]
     assert "CartesianProduct" not in plan
-    day_joins = [line for line in plan.splitlines() if "Join" in line and "_day" in line]
-    assert day_joins and all("BroadcastHashJoin" in line for line in day_joins)
+    day_joins = [line for line in plan.splitlines() if "Join" in line and ("_day" in line or "_slot" in line)]
+    assert len(day_joins) == 2 and all("BroadcastHashJoin" in line for line in day_joins)
 
 
 def test_customer_list_filter_reaches_the_scan(spark, tables):
