@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from flowlens.plans import approx as A
 from flowlens.plans import breakdown as B
+from flowlens.plans import changes as Ch
 from flowlens.plans import customers as C
 from flowlens.plans import hygiene as H
+from flowlens.plans import incidents as In
 from flowlens.plans import ingest as I
 from flowlens.plans import patterns as P
 from flowlens.plans import report as R
@@ -83,6 +85,11 @@ def account_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.account_name_conflicts(load_tables(spark, data_dir).accounts)
 
 
+def company_failure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return C.company_failure_totals(t.flows, t.accounts)
+
+
 def accounts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account rows, stored as a table that each run replaces."""
     current = C.accounts_current(load_tables(spark, data_dir).accounts)
@@ -155,6 +162,15 @@ def hourly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.hourly_metric_rollup(t.flows, t.drop_reasons, t.regions)
 
 
+def failure_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ch.failure_change_drivers(_flows(spark, data_dir))
+
+
+def platform_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return In.platform_incidents(t.flows, t.drop_reasons, t.regions)
+
+
 def sampled_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return B.sampled_failure_breakdown(t.flows, t.drop_reasons, t.regions)
@@ -209,6 +225,11 @@ def request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                          "total_flows", "percentage", "customer_stats")
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return Ch.report_revisions(t.duty_requests, t.flows, t.accounts)
+
+
 def daily_duty_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per day, stored by day; a rerun replaces the days it covers."""
     t = load_tables(spark, data_dir)

@@ -9,6 +9,10 @@ top-n instead of a global sort.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +76,43 @@ def top_customers_current_names(flows: DataFrame, accounts: DataFrame, start: in
     return _with_rates(top_n(groups, n, busiest_order())).select(*RANKED_COLUMNS)
 
 
+# The characters that Unicode counts as white space.
+WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+# What people write where there is no company.
+NO_COMPANY = ("", "na", "n/a", "null", "-")
+
+
+def company_of(account: str | None) -> str | None:
+    """The name as it is compared: full-width and other variants of letters unified, lower case, single spaces."""
+    if account is None:
+        return None
+    name = WHITE_SPACE.sub(" ", unicodedata.normalize("NFKC", account).lower()).strip(" ")
+    return None if name in NO_COMPANY else name
+
+
+def company_failure_totals(flows: DataFrame, accounts: DataFrame, start: int = DEFAULT_START,
+                           end: int = DEFAULT_END) -> DataFrame:
+    """Traffic and failures per company: customers whose current account names differ only in how they are written.
+
+    Customers without a usable name stand for themselves, with a NULL company.
+    Names are compared after the flows were summed per customer, so each
+    customer's name is normalised once.
+    """
+    @F.pandas_udf("string")
+    def company(names: pd.Series) -> pd.Series:
+        return names.map(company_of, na_action="ignore")
+
+    sums = customer_sums(in_window(flows, start, end))
+    current = current_accounts(accounts).select("config_id", company("account").alias("company"))
+    named = sums.join(current, F.col("customer_id") == F.col("config_id"), "left")
+    own = F.when(F.col("company").isNull(), F.col("customer_id"))
+    groups = named.groupBy("company", own.alias("own")).agg(
+        F.min("customer_id").alias("company_id"), F.count("*").alias("customers"), total("total_flows").alias("total_flows"),
+        total("failed_flows").alias("failed_flows"))
+    return groups.select("company_id", "company", "customers", "total_flows", "failed_flows",
+                         rate("failed_flows", "total_flows").alias("percentage"))
+
+
 def top_customers_by_failure_rate(flows: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END,
                                   n: int = 10, min_flows: int = 10000) -> DataFrame:
     """Highest failure rates among customers with at least ``min_flows`` flows; no account join."""

@@ -66,8 +66,8 @@ def single_window(spark, start: int, end: int, tz: str | None = "UTC") -> DataFr
                                  "window_id long, start long, end long, tz string")
 
 
-def window_days(windows: DataFrame, flows: DataFrame, pairs: int) -> DataFrame:
-    """Every (window, UTC day) pair of the windows, ``pairs`` in all.
+def window_days(windows: DataFrame, flows: DataFrame, pairs: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Every (window, UTC day) pair of the windows, ``pairs`` in all, with the ``keep`` columns of the windows.
 
     Windows typed as decades long could name millions of days. If so, they are
     clipped to the days of the flows, for which the bucket times are read once more.
@@ -77,7 +77,8 @@ def window_days(windows: DataFrame, flows: DataFrame, pairs: int) -> DataFrame:
         low, high = flows.agg(F.min("bucket_ts").alias("low"), F.max("bucket_ts").alias("high")).select(
             T.unix_day(F.col("low")), T.unix_day(F.col("high"))).first()
         first, last = F.greatest(first, F.lit(low).cast("int")), F.least(last, F.lit(high).cast("int"))
-    days = windows.select("window_id", T.epoch_to_ts(F.col("start")).alias("_start_ts"), T.epoch_to_ts(F.col("end")).alias("_end_ts"),
+    days = windows.select("window_id", *keep, T.epoch_to_ts(F.col("start")).alias("_start_ts"),
+                          T.epoch_to_ts(F.col("end")).alias("_end_ts"),
                           F.explode(F.when(first <= last, F.sequence(first, last))).alias("_day"))
     return F.broadcast(days) if pairs <= MAX_BROADCAST_PAIRS or is_bounded(days, MAX_BROADCAST_PAIRS) else days
 
@@ -90,15 +91,13 @@ def _last_day() -> Column:
     return F.floor(F.col("end") / T.DAY_SECONDS).cast("int")
 
 
-def time_pieces(windows: DataFrame) -> DataFrame:
-    """The days in which windows start or end, cut at all these bounds, as (``_slot``, ``_from``, ``_to``) in microseconds.
+def time_pieces(cuts: DataFrame) -> DataFrame:
+    """The days that hold ``cuts`` (one column ``_from``, in microseconds), cut at them, as (``_slot``, ``_from``, ``_to``).
 
     A piece is listed once for each 15-minute slot it meets, so a flow row
     finds its piece among the few of its own slot.
     """
     day, slot = T.DAY_SECONDS * T.MICROS, F.lit(T.BUCKET_SECONDS * T.MICROS)
-    # An end is included, so time is cut right after it.
-    cuts = windows.select(F.explode(F.array(F.col("start") * T.MICROS, F.col("end") * T.MICROS + 1)).alias("_from"))
     cuts = cuts.withColumn("_date", F.col("_from") - F.pmod("_from", F.lit(day)))
     cuts = cuts.select("_date", F.explode(F.array("_date", "_from")).alias("_from")).distinct()
     after = F.lead("_from").over(Window.partitionBy("_date").orderBy("_from"))
@@ -107,18 +106,30 @@ def time_pieces(windows: DataFrame) -> DataFrame:
         F.col("_from") - F.pmod("_from", slot), F.col("_to") - 1, slot)).alias("_slot"))
 
 
-def customer_piece_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None, pieces: DataFrame,
-                        rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
-    """Sums per customer and piece of time (``piece``: its start); no window starts or ends within a piece.
+def with_piece(flows: DataFrame, cuts: DataFrame, most_cuts: int, time: str, name: str) -> DataFrame:
+    """Add the start of the piece of time that holds ``time``: the latest cut or midnight before it.
 
-    Days without a window bound are one piece each. Without rules (rankings
-    only) the lookups are not needed and not joined.
+    Each of the ``most_cuts`` cuts adds at most a day's slots and one piece
+    that shares a slot, which bounds the table to broadcast.
     """
-    micros = F.unix_micros("bucket_ts")
+    pieces = time_pieces(cuts)
+    if most_cuts * (T.DAY_SECONDS // T.BUCKET_SECONDS + 1) <= MAX_BROADCAST_PAIRS:
+        pieces = F.broadcast(pieces)
+    micros = F.unix_micros(time)
     slot = micros - F.pmod(micros, F.lit(T.BUCKET_SECONDS * T.MICROS))
     rows = flows.join(pieces, (slot == F.col("_slot")) & (micros >= F.col("_from")) & (micros < F.col("_to")), "left")
     start = F.coalesce(F.col("_from"), micros - F.pmod(micros, F.lit(T.DAY_SECONDS * T.MICROS)))
-    rows = rows.withColumn("piece", F.timestamp_micros(start))
+    return rows.withColumn(name, F.timestamp_micros(start)).drop("_slot", "_from", "_to")
+
+
+def bounds_of(windows: DataFrame) -> DataFrame:
+    """The cuts at which windows start or end. An end is included, so time is cut right after it."""
+    return windows.select(F.explode(F.array(F.col("start") * T.MICROS, F.col("end") * T.MICROS + 1)).alias("_from"))
+
+
+def customer_piece_sums(rows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
+                        rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+    """Sums per customer and ``piece`` of time. Without rules (rankings only) the lookups are not needed and not joined."""
     if rules:
         scope = cause_scope(rows, drop_reasons, regions, rules, keep=["customer_id", "piece"])
     else:
@@ -129,6 +140,26 @@ def customer_piece_sums(flows: DataFrame, drop_reasons: DataFrame | None, region
         *[total(c).alias(c) for c in ("flows", "failed", "scope_flows", *[f"m{r.order}" for r in rules])])
 
 
+def flows_in_pieces(flows: DataFrame, windows: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The flows that windows can hold with their ``piece``, and the (window, day) pairs with the ``keep`` columns.
+
+    No window starts or ends within a piece, and days without a bound are one piece each.
+    """
+    windows = windows.filter(F.col("start") <= F.col("end"))
+    about = windows.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("windows"),
+                        F.sum(_last_day() - _first_day() + 1).alias("pairs")).first()
+    # Without any window an empty range is read.
+    rows = in_window(flows, *((about.start, about.end) if about.windows else (1, 0)))
+    return (with_piece(rows, bounds_of(windows), 2 * about.windows, "bucket_ts", "piece"),
+            window_days(windows, rows, about.pairs or 0, keep))
+
+
+def in_windows(sums: DataFrame, days: DataFrame) -> DataFrame:
+    """Sums per ``piece``, once for each window that holds the piece."""
+    return sums.withColumn("_day", T.unix_day(F.col("piece"))).join(days, "_day").filter(
+        F.col("piece").between(F.col("_start_ts"), F.col("_end_ts")))
+
+
 def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
                          windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
     """Per (window_id, customer_id) sums for many windows from one pass over the flows.
@@ -140,18 +171,8 @@ def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regio
     bounded (beyond it, a shuffle join on the day, split by adaptive skew
     handling); the exact bounds are applied right after.
     """
-    windows = windows.filter(F.col("start") <= F.col("end"))
-    about = windows.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("windows"),
-                        F.sum(_last_day() - _first_day() + 1).alias("pairs")).first()
-    # Without any window an empty range is read.
-    rows = in_window(flows, *((about.start, about.end) if about.windows else (1, 0)))
-    pieces = time_pieces(windows)
-    # A window has two bounds; each adds at most a day's slots and two pieces that share one.
-    small = about.windows * 2 * (T.DAY_SECONDS // T.BUCKET_SECONDS + 2) <= MAX_BROADCAST_PAIRS
-    sums = customer_piece_sums(rows, drop_reasons, regions, F.broadcast(pieces) if small else pieces, rules)
-    days = window_days(windows, rows, about.pairs or 0)
-    joined = sums.withColumn("_day", T.unix_day(F.col("piece"))).join(days, "_day").filter(
-        F.col("piece").between(F.col("_start_ts"), F.col("_end_ts")))
+    rows, days = flows_in_pieces(flows, windows)
+    joined = in_windows(customer_piece_sums(rows, drop_reasons, regions, rules), days)
     return joined.groupBy("window_id", "customer_id").agg(
         total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
         total("scope_flows").alias("total_flows"), *[total(f"m{r.order}").alias(f"m{r.order}") for r in rules])
@@ -376,7 +397,8 @@ def _payload_sql(report: str) -> str:
     return f"to_json({{'body': '    ' || regexp_replace({report}, chr(10) || '+$', '')}})"
 
 
-def _request_top_customers_sql(n: int = TOP_N) -> str:
+def valid_requests_sql() -> str:
+    """The requests whose arguments are valid, with their bounds ``s`` and ``e``."""
     zones = ", ".join("'" + z.replace("'", "''") + "'" for z in known_time_zones())
 
     def bound(c: str) -> str:
@@ -384,9 +406,13 @@ def _request_top_customers_sql(n: int = TOP_N) -> str:
         return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') AND TRY_CAST({text} AS HUGEINT) "
                 f"BETWEEN 0 AND {T.MAX_EPOCH_SECONDS} THEN CAST(TRY_CAST({text} AS HUGEINT) AS BIGINT) END")
 
+    return (f"SELECT request_id, ticket, requested_at, s, e FROM (SELECT *, {bound('start_arg')} AS s, {bound('end_arg')} AS e "
+            f"FROM duty_requests) WHERE s IS NOT NULL AND e IS NOT NULL AND (tz IS NULL OR tz = '' OR tz IN ({zones}))")
+
+
+def _request_top_customers_sql(n: int = TOP_N) -> str:
     return f"""
-WITH r AS (SELECT request_id, ticket, {bound('start_arg')} AS s, {bound('end_arg')} AS e, tz FROM duty_requests),
-valid AS (SELECT * FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND (tz IS NULL OR tz = '' OR tz IN ({zones}))),
+WITH valid AS ({valid_requests_sql()}),
 named AS (SELECT v.request_id, v.ticket, f.customer_id, {display_name_sql('a.account', 'f.customer_id')} AS name,
                  f.flows, f.error
           FROM valid v JOIN flows f ON f.bucket_ts BETWEEN to_timestamp(v.s) AND to_timestamp(v.e)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from flowlens.plans import breakdown as B
+from flowlens.plans import changes as Ch
 from flowlens.plans import customers as C
 from flowlens.plans import hygiene as H
+from flowlens.plans import incidents as In
 from flowlens.plans import ingest as I
 from flowlens.plans import report as R
 from flowlens.plans import timeseries as TS
@@ -88,6 +90,9 @@ CASES["ops_duty_report"] = (lambda t: R.ops_duty_report(t.flows, t.accounts, t.d
 CASES["duty_requests_reports"] = (
     lambda t: R.duty_requests_reports(t.duty_requests, t.flows, t.accounts, t.drop_reasons, t.regions),
     R.DUTY_REQUESTS_REPORTS_SQL)
+CASES["report_revisions"] = (lambda t: Ch.report_revisions(t.duty_requests, t.flows, t.accounts), Ch.REPORT_REVISIONS_SQL)
+CASES["failure_change_drivers"] = (lambda t: Ch.failure_change_drivers(t.flows), Ch.FAILURE_CHANGE_DRIVERS_SQL)
+CASES["platform_incidents"] = (lambda t: In.platform_incidents(t.flows, t.drop_reasons, t.regions), In.PLATFORM_INCIDENTS_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
