@@ -41,18 +41,19 @@ def report_revisions(requests: DataFrame, flows: DataFrame, accounts: DataFrame,
         sum_when(known, "rows").alias("rows_then"), sum_when(known, "total").alias("total_then"),
         sum_when(known, "failed").alias("failed_then"), total("total").alias("total_now"), total("failed").alias("failed_now"))
     measures = ["total_then", "failed_then", "total_now", "failed_now"]
+    groups = ["window_id", "ticket", "customer_id", "name", *measures, "rows_then"]
     named = with_names(states, accounts, measures, extra_keys=("window_id", "ticket"), carry=("rows_then",))
 
     def ranked(groups: DataFrame, state: str) -> DataFrame:
         """The top groups of one state with their rank in it."""
         top = top_n_per_group(groups.withColumn("total_flows", F.col(f"total_{state}")), ["window_id"], n, busiest_order(), "rank")
         ranks = [F.col("rank") if s == state else F.lit(None).cast("int") for s in ("then", "now")]
-        return top.select("window_id", "ticket", "customer_id", "name", *measures, ranks[0].alias("rank_then"), ranks[1].alias("rank_now"))
+        return top.select(*groups, ranks[0].alias("rank_then"), ranks[1].alias("rank_now"))
 
     tops = ranked(named.filter("rows_then > 0"), "then").union(ranked(named, "now"))
-    return tops.groupBy(F.col("window_id").alias("request_id"), "ticket", "customer_id", "name", *measures).agg(
-        F.max("rank_then").alias("rank_then"), F.max("rank_now").alias("rank_now")).select(
-        "request_id", "ticket", "customer_id", "name", "rank_then", "rank_now", *measures)
+    # Grouping by all columns lets both rankings share one set of sums, and so one scan.
+    return tops.groupBy(*groups).agg(F.max("rank_then").alias("rank_then"), F.max("rank_now").alias("rank_now")).select(
+        F.col("window_id").alias("request_id"), "ticket", "customer_id", "name", "rank_then", "rank_now", *measures)
 
 
 DIMENSIONS = ("customer_id", "region_id", "drop_reason")
