@@ -119,7 +119,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(keys)],
                          "total": [int(counts.sum(dtype=np.int64)) - begin]})
 
-    found = shards.by_shard(docs.mapInArrow(_gather(text, words, count), shards.PACKED), save_words,
+    found = shards.by_shard(docs.mapInArrow(_gather(text, words, count), shards.PACKED), count, save_words,
                             "shard int, size long, total long").collect()
     sizes = np.zeros(count, np.int64)
     sizes[[r.shard for r in found]] = [r.size for r in found]
@@ -161,14 +161,15 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             return pa.table({"shard": pa.array([shard], pa.int32()), "sizes": [sizes_of.tolist()]})
         uses = np.zeros((4, sizes[shard]), np.uint32)
         for kind, keys, counts in zip(*(table.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
-            uses[kind, np.frombuffer(keys, np.uint32)] += np.frombuffer(counts, np.uint32)
+            if kind is not None:
+                uses[kind, np.frombuffer(keys, np.uint32)] += np.frombuffer(counts, np.uint32)
         shards.save(folder, "uses", shard, uses)
         return pa.table({"shard": pa.array([shard], pa.int32()), "sizes": [[int((uses[0] == k).sum()) for k in (1, 2, 3, 4)]
                                                                          + [int((uses[0] > 0).sum())]]})
 
-    counted = shards.by_shard(docs.mapInArrow(_gather(text, pairs, count), shards.PACKED), save_pairs,
+    counted = shards.by_shard(docs.mapInArrow(_gather(text, pairs, count), shards.PACKED), count, save_pairs,
                               "shard int, kind int, keys binary, counts binary, sizes array<long>")
-    result = shards.by_shard(counted, save_uses, "shard int, sizes array<long>").collect()
+    result = shards.by_shard(counted, count, save_uses, "shard int, sizes array<long>").collect()
     pair_sizes = next((r.sizes for r in result if r.shard < 0), [0] * 5)
     word_sizes = np.sum([[0] * 5, *(r.sizes for r in result if r.shard >= 0)], axis=0).tolist()
     word_discounts = _discounts(word_sizes[:4])

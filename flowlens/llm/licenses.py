@@ -24,20 +24,21 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from flowlens.llm.frames import pieces, read_documents, texts_of, with_text_column
 from flowlens.llm.words import PLAIN, Words, text_bytes, words_of
 
-# Wording by which licenses announce themselves, and the label of each.
+# Wording by which licenses announce themselves, the label of each, and words that must not be missing: short
+# notices share all others with those of other licenses.
 TEMPLATES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "Apache"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+            "provided that the following conditions are met", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "Creative Attribution"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "CC NC"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "GNU General"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"),
-    ("mit", "Released under the MIT License"),
+            "GNU General Public License as published by the Free Software Foundation", ""),
+    ("mit", "Released under the MIT License", "MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+            "associated documentation files", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla"),
 ]
 # Phrases that count wherever their words stand in a row.
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
@@ -53,6 +54,7 @@ class TemplateIndex:
     hashes: np.ndarray
     ranks: np.ndarray
     members: np.ndarray
+    needed: np.ndarray
     first: np.ndarray
     # Words of text within which a wrapped notice must stand: the template's own number and a quarter more.
     widths: np.ndarray
@@ -66,21 +68,22 @@ def _hashes(text: str) -> np.ndarray:
     return words_of(pa.array([text]), PLAIN).hashes
 
 
-def index_templates(templates: Iterable[tuple[str, str]], frequency: dict[int, int], least: float) -> TemplateIndex:
+def index_templates(templates: Iterable[tuple[str, str, str]], frequency: dict[int, int], least: float) -> TemplateIndex:
     """Order every template's distinct words by ``frequency`` (word hash to count) and post the rarest."""
-    templates = [(label, _hashes(text)) for label, text in templates]
-    widths = np.array([len(words) * 5 // 4 for _, words in templates if len(words)], np.int64)
-    templates = [(label, np.unique(words)) for label, words in templates if len(words)]
-    known = np.unique(np.concatenate([np.empty(0, np.uint64), *[w for _, w in templates]]))
+    templates = [(label, _hashes(text), _hashes(needed)) for label, text, needed in templates if len(_hashes(text))]
+    widths = np.array([len(words) * 5 // 4 for _, words, _ in templates], np.int64)
+    known = np.unique(np.concatenate([np.empty(0, np.uint64), *[w for _, w, _ in templates]]))
     order = np.lexsort((known, [frequency.get(int(h), 0) for h in known]))
     ranks = np.empty(len(known), np.int64)
     ranks[order] = np.arange(len(known))
-    sets = [np.sort(ranks[np.searchsorted(known, words)]) for _, words in templates]
+    sets = [np.unique(ranks[np.searchsorted(known, words)]) for _, words, _ in templates]
+    needed = [np.isin(s, ranks[np.isin(known, words)]) for s, (_, _, words) in zip(sets, templates)]
     entries = sorted((int(rank), t, i) for t, s in enumerate(sets)
                      for i, rank in enumerate(s[:len(s) - math.ceil(least * len(s) - 1e-9) + 1]))
     posted, template, place = np.array(entries, np.int64).reshape(-1, 3).T
-    return TemplateIndex(least, [label for label, _ in templates], known, ranks,
-                         np.concatenate([np.empty(0, np.int64), *sets]), np.cumsum([0, *map(len, sets)]), widths,
+    return TemplateIndex(least, [label for label, _, _ in templates], known, ranks,
+                         np.concatenate([np.empty(0, np.int64), *sets]), np.concatenate([np.empty(0, bool), *needed]),
+                         np.cumsum([0, *map(len, sets)]), widths,
                          posted, template, place)
 
 
@@ -118,12 +121,14 @@ def matching_blocks(blocks: np.ndarray, ranks: np.ndarray, index: TemplateIndex)
     found = np.isin(np.repeat(block[token], many) * size + index.members[member], tokens)
     common = np.bincount(np.repeat(np.arange(len(token)), many)[found], minlength=len(token))
     share = common / np.maximum(many, 1)
-    enough = common >= need[keep]
+    pair = np.repeat(np.arange(len(token)), many)
+    missing = np.bincount(pair[~found & index.needed[member]], minlength=len(token))
+    enough = (common >= need[keep]) & (missing == 0)
     return block[token][enough], template[enough], share[enough]
 
 
-def _most_together(places: list[int], ranks: list[int], width: int) -> int:
-    """The most different ranks within ``width`` places in a row."""
+def _most_together(places: list[int], ranks: list[int], width: int, needed: set[int]) -> int:
+    """The most different ranks within ``width`` places in a row that hold all ``needed`` ones."""
     held: Counter[int] = Counter()
     most = low = 0
     for place, rank in zip(places, ranks):
@@ -133,7 +138,8 @@ def _most_together(places: list[int], ranks: list[int], width: int) -> int:
             if not held[ranks[low]]:
                 del held[ranks[low]]
             low += 1
-        most = max(most, len(held))
+        if len(held) > most and needed <= held.keys():
+            most = len(held)
     return most
 
 
@@ -151,9 +157,11 @@ def wrapped_notices(words: Words, own: np.ndarray, ranks: np.ndarray, index: Tem
     low = np.searchsorted(own, np.maximum(start, words.first[owner]))
     high = np.searchsorted(own, np.minimum(start + 2 * step, words.first[owner + 1]))
     for doc, t, a, b in zip(owner.tolist(), template.tolist(), low.tolist(), high.tolist()):
-        members = index.members[index.first[t]:index.first[t + 1]]
+        own_words = slice(index.first[t], index.first[t + 1])
+        members = index.members[own_words]
+        needed = set(members[index.needed[own_words]].tolist())
         inside = np.flatnonzero(np.isin(ranks[a:b], members)) + a
-        share = _most_together(own[inside].tolist(), ranks[inside].tolist(), int(index.widths[t])) / len(members)
+        share = _most_together(own[inside].tolist(), ranks[inside].tolist(), int(index.widths[t]), needed) / len(members)
         if share >= index.least - 1e-9:
             yield doc, t, share
 
@@ -170,7 +178,7 @@ def phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     return at[owners[at] == owners[at + len(phrase) - 1]]
 
 
-def _frequencies(docs: DataFrame, text: str, templates: list[tuple[str, str]]) -> dict[int, int]:
+def _frequencies(docs: DataFrame, text: str, templates: list[tuple[str, str, str]]) -> dict[int, int]:
     """How often each template word occurs in all documents."""
     index = index_templates(templates, {}, 1.0)
 
@@ -191,13 +199,13 @@ FOUND = StructType([
     StructField("score", DoubleType())])
 
 
-def with_licenses(docs: DataFrame, column: str, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES,
+def with_licenses(docs: DataFrame, column: str, text: str = "text", templates: list[tuple[str, str, str]] = TEMPLATES,
                   phrases: list[tuple[str, str]] = PHRASES, least: float = CONTAINMENT) -> DataFrame:
     """Add a struct column with the license labels of each document.
 
     ``labels`` are those of all templates of which a line, or a stretch of
     about the template's length over several lines, holds at least the share
-    ``least`` of the distinct words, and of all phrases found; ``score``
+    ``least`` of the distinct words and all needed ones, and of all phrases found; ``score``
     is the largest share reached, 1 for a phrase and 0 without labels.
     ``places`` holds the first word of every phrase found (from 0), once per
     phrase. Words are runs of letters, digits and characters beyond ASCII, A-Z

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from flowlens.llm.components import connected
-from flowlens.llm.frames import pieces, read_documents, stored, texts_of, with_text_column
+from flowlens.llm.frames import free_name, pieces, read_documents, stored, texts_of, with_text_column
 from flowlens.llm.words import PLAIN, mixed, numbered, shingles_of, words_of
 
 SHINGLE = 5
@@ -248,5 +248,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that share an id all are kept or none; rows without an id are kept.
     """
-    classes = duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias("repeated")).distinct()
-    return docs.join(stored(classes, "repeated"), F.col("doc_id") == F.col("repeated"), "left_anti")
+    repeated = free_name(docs, "repeated")
+    classes = duplicate_classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias(repeated)).distinct()
+    return docs.join(stored(classes, "repeated"), F.col("doc_id") == F.col(repeated), "left_anti")

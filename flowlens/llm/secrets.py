@@ -98,7 +98,10 @@ def _char_places(data: np.ndarray, start: int, places: list[int]) -> list[int]:
 
 
 def learn(texts: list[str]) -> chain_field.ChainField:
-    """Train the field on the pattern matches of sample texts, in windows of a few tokens."""
+    """Train the field on the pattern matches of sample texts, in windows of a few tokens.
+
+    Texts with fewer tokens than a window give a field that tags nothing.
+    """
     array = pa.array(texts, pa.large_string())
     features, tokens, size = features_of(array)
     data, offsets = text_bytes(array)
@@ -117,7 +120,7 @@ def learn(texts: list[str]) -> chain_field.ChainField:
     # All windows with a secret, and ten times as many without, evenly spread.
     rest = np.flatnonzero(~hit)
     chosen = np.concatenate([np.flatnonzero(hit), rest[::max(1, len(rest) // (10 * int(hit.sum()) + 500))]])
-    return chain_field.train(features[:whole].reshape(len(windows), _WINDOW, -1)[chosen], windows[chosen], size)
+    return chain_field.train(features[:whole].reshape(-1, _WINDOW, features.shape[1])[chosen], windows[chosen], size)
 
 
 def fit(docs: DataFrame, text: str = "text") -> chain_field.ChainField:

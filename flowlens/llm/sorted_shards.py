@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKED = "shard int, keys binary, counts binary"
 # Keys gathered in a task before they are summed and sent on.
@@ -30,11 +31,11 @@ def mounted(path: str) -> str:
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort keys and add up the counts of equal ones."""
+    """Sort keys and add up the counts of equal ones, in 64 bits."""
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=counts.dtype) if len(starts) else counts[:0]
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
 
 
 def packed(parts: Iterable[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,7 @@ def _rows(keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     for shard in np.flatnonzero(np.diff(edges)).tolist():
         own = slice(edges[shard], edges[shard + 1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([shard], pa.int32()), pa.array([keys[own].tobytes()]), pa.array([counts[own].tobytes()])],
+            [pa.array([shard], pa.int32()), pa.array([keys[own].tobytes()]), pa.array([counts[own].astype(np.uint32).tobytes()])],
             ["shard", "keys", "counts"])
 
 
@@ -84,9 +85,8 @@ def save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
 
 @lru_cache(maxsize=4096)
 def load(folder: str, name: str, shard: int) -> np.ndarray:
-    """Map one shard's array into memory; one that was never written is empty."""
-    path = f"{folder}/{name}-{shard:07d}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.empty(0, np.uint64)
+    """Map one shard's array into memory. A missing file is an error: the folder isn't mounted on this machine."""
+    return np.load(f"{folder}/{name}-{shard:07d}.npy", mmap_mode="r")
 
 
 def find(folder: str, name: str, shards: int, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
@@ -102,6 +102,8 @@ def find(folder: str, name: str, shards: int, keys: np.ndarray) -> Iterator[tupl
             yield shard, own, there, at
 
 
-def by_shard(rows: DataFrame, merge, schema: str) -> DataFrame:
-    """Apply a function to all rows of each shard."""
-    return rows.groupBy("shard").applyInArrow(merge, schema)
+def by_shard(rows: DataFrame, shards: int, merge, schema: str) -> DataFrame:
+    """Apply a function to all rows of each shard, and to a row without keys for shards that have none."""
+    none = F.lit(b"")
+    every = rows.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), none.alias("keys"), none.alias("counts"))
+    return rows.unionByName(every, allowMissingColumns=True).groupBy("shard").applyInArrow(merge, schema)

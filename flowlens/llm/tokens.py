@@ -3,15 +3,16 @@
 The tiktoken library merges the bytes; the rank file and the split pattern are
 parameters. Long texts are cut into parts first, always between a character
 that is no white space and one that is: a match of the split pattern never
-covers such a pair, so the parts give the ids of the whole text.
+covers such a pair, so the parts give the ids of the whole text. Very long runs
+of white space, at which the library's pattern search fails, are encoded apart.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Characters encoded in one call.
 PART_CHARS = 1 << 16
 _BOUNDARY = regex.compile(r"(?<=\S)[ \n]")
-_codecs: dict[bytes, tiktoken.Encoding] = {}
+_LONG_SPACE = regex.compile(r"\s{20000,}+")
+# Encodes a text as one match of the split pattern.
+_UNSPLIT = r"(?s:.+)"
 
 
 def read_ranks(path: str) -> bytes:
@@ -39,14 +42,12 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=8)
 def codec(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding for a rank file's content, built once per Python process."""
-    key = hashlib.sha256(pattern.encode() + b"\0" + ranks).digest()
-    if key not in _codecs:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        _codecs[key] = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-    return _codecs[key]
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -61,11 +62,22 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+def encode_text(ranks: bytes, text: str) -> list[int]:
     """Ids of one text, special tokens read as ordinary text."""
+    encoding = codec(ranks)
     if len(text) <= PART_CHARS:
         return encoding.encode_ordinary(text)
-    return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
+    ids, start = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # The pattern leaves the last white-space character to the text that follows.
+        end = space.end() - (space.end() < len(text))
+        for part in parts(text[start:space.start()]):
+            ids += encoding.encode_ordinary(part)
+        ids += codec(ranks, _UNSPLIT).encode_ordinary(text[space.start():end])
+        start = end
+    for part in parts(text[start:]):
+        ids += encoding.encode_ordinary(part)
+    return ids
 
 
 def decode_ids(encoding: tiktoken.Encoding, ids: bytes) -> bytes:
@@ -87,7 +99,7 @@ def encode(docs: DataFrame, ranks: bytes, column: str = "tokens", text: str = "t
         encoding = codec(ranks)
 
         def compute(batch: pa.RecordBatch) -> pa.Array:
-            ids = [np.array(encode_text(encoding, t), "<u4").tobytes() for t in texts_of(batch, text).to_pylist()]
+            ids = [np.array(encode_text(ranks, t), "<u4").tobytes() for t in texts_of(batch, text).to_pylist()]
             values = [ids, [decode_ids(encoding, i) for i in ids]] if decode else [ids]
             return pa.StructArray.from_arrays([pa.array(v, pa.binary()) for v in values], fields)
         return compute

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.frames import pieces, read_documents, scratch_path, stored, texts_of
 from flowlens.llm.sorted_shards import mounted
-from flowlens.llm.tokens import RANK_FILE, codec, encode_text, read_ranks
+from flowlens.llm.tokens import RANK_FILE, encode_text, read_ranks
 from flowlens.llm.words import mixed
 
 LENGTH = 1024
@@ -77,7 +77,7 @@ def packed_sequences(docs: DataFrame, ranks: bytes, text: str = "text", length:
     Every document, also an empty or NULL one, is followed by ``END``.
     """
     def pack(batches):
-        encoding, held, number = codec(ranks), [], 0
+        held, number = [], 0
         part = TaskContext.get().partitionId()
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
@@ -89,7 +89,7 @@ def packed_sequences(docs: DataFrame, ranks: bytes, text: str = "text", length:
 
         for piece in pieces(batches, text):
             for value in texts_of(piece, text).to_pylist():
-                held += encode_text(encoding, value)
+                held += encode_text(ranks, value)
                 held.append(END)
             whole = len(held) // length * length
             yield rows(np.array(held[:whole], _WIDTH))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm import (chain_field, contamination, language_model, licenses, near_duplicates, quality, quotations,
-                          repeated_passages, secrets, tokens, training_order)
+                          repeated_passages, secrets, sorted_shards, tokens, training_order)
 from flowlens.llm.words import PLAIN, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, Found string, tokens string, size int"
@@ -63,6 +63,15 @@ def test_long_texts_are_cut_at_safe_places(ranks):
     assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\u3000 \t"])
+def test_long_white_space_keeps_the_ids_of_the_whole_text(ranks, run):
+    """A run that the library can still encode at once, at the start, between words and at the end."""
+    for text in (run * 100_000 + "word", "a  b" * 9000 + run * 100_000 + "\nword\n", "word" + run * 100_000):
+        assert tokens.encode_text(ranks, text) == tokens.codec(ranks).encode_ordinary(text)
+    text = "start " + run * 1_000_000 + "end " * 30_000
+    assert tokens.codec(ranks).decode(tokens.encode_text(ranks, text)) == text
+
+
 def test_quality_counts_match_brute_force(spark, docs):
     text = "a b c a b c\n# x\n# x\n\n a b"
     row = spark.createDataFrame([(text,)], "text string").select(quality.counts_of(F.col("text")).alias("c")).first().c
@@ -104,6 +113,9 @@ def test_near_duplicates_match_brute_force(spark, docs):
                 group = {k: low if v == high else v for k, v in group.items()}
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.class_id for r in found.collect()} == group
+    clashing = docs.withColumn("Repeated", F.lit(1))
+    kept = near_duplicates.one_of_each(clashing)
+    assert kept.columns == clashing.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 3, 4, 5, 7, 8]
     odd = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert odd == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8}
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
@@ -148,6 +160,14 @@ def test_licenses(spark):
     assert [r.f.places for r in rows] == [[], [2], [], [1], []]
 
 
+def test_notices_of_other_licenses_are_not_mistaken(spark):
+    texts = ["Released under the Apache License", "Released under the BSD License", "Licensed under CC BY 4.0",
+             "Licensed under the GPL License, Version 2.0", "Licensed under\nthe GPL License,\nVersion 2.0",
+             "Licensed under the Apache\nLicense, Version 2.0"]
+    rows = licenses.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "f").orderBy("doc_id").collect()
+    assert [r.f.labels for r in rows] == [[], [], ["cc-by"], [], [], ["apache"]]
+
+
 def test_licenses_wrapped_over_lines(spark):
     bsd = ("/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted "
            "provided that the following conditions\n * are met:\n */")
@@ -184,6 +204,14 @@ def test_secrets_by_pattern_and_learned():
     assert secrets.pattern_spans('Api_Key: "abcdefghijkl" 0123456789abcdef') == [(0, 22, "assign"), (24, 40, "hex")]
 
 
+def test_secrets_in_few_texts(spark, docs):
+    """Where there is too little to learn from, the patterns still count. The credential is made up for the test."""
+    for texts in ([], ["token=abcdefghijklm"], ["x " * 20_000 + "token=abcdefghijklm", None]):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = secrets.with_secrets(table, secrets.fit(table), "found").collect()
+        assert [len(r.found) for r in found] == [int("token" in (t or "")) for t in texts]
+
+
 def test_viterbi_matches_full_search():
     rng = np.random.default_rng(0)
     field = chain_field.ChainField(rng.normal(size=(9, 3)) * 3, rng.normal(size=(3, 3)))
@@ -209,6 +237,11 @@ def test_redaction_keeps_columns(docs):
     assert secrets.redacted(docs).columns == docs.columns
 
 
+def test_counts_beyond_32_bits():
+    keys, counts = sorted_shards.summed(np.array([5, 4, 5], np.uint64), np.full(3, 3_000_000_000, np.uint32))
+    assert keys.tolist() == [4, 5] and counts.tolist() == [3_000_000_000, 6_000_000_000]
+
+
 def test_language_model_sums_to_one_and_beats_single_words(spark, docs):
     rows = [(i, "the cat sat on the mat " * 3 + " ".join(words(i, 20))) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
