@@ -1,12 +1,11 @@
 """Keeping the daily customer rollup current as flow rows arrive.
 
-Flows are consumed by UTC date of arrival (``ingest_ts``). The sums of each
-arrival day are stored per (customer, bucket day) in a folder of their own,
-and the rollup adds them up. A log holds the number of rows applied per
-arrival day: a run takes the days whose number has changed, new days and days
-that gained rows alike, replaces their sums, and rewrites the rollup of the
-bucket days they touch. The log is written last, so a stopped run is done
-again and applying a day twice changes nothing.
+Flows are consumed by UTC date of arrival (``ingest_ts``), one day after the
+other. The sums of each arrival day are stored in a folder of their own, split
+by bucket day, and the rollup adds them up. A log holds the number of rows and
+a checksum per arrival day, written once the day is done: a run takes only the
+days that differ from it, so a stopped run goes on after its last day, replaced
+rows are noticed, and applying a day twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,46 +17,56 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
 from flowlens.plans.timeseries import daily_customer_rollup
-from flowlens.sources.sinks import read_if_exists, replace_partitions
+from flowlens.sources.sinks import read_if_exists, replace_partitions, replace_table
 
 KEYS = ["customer_id", "day"]
 MEASURES = ["rows", "total_flows", "failed_flows", "unknown_failed_flows", "null_error_flows"]
 ROLLUP_COLUMNS = KEYS + MEASURES
+# The columns that the rollup depends on.
+SUMMED = ["bucket_ts", "customer_id", "flows", "error", "drop_reason"]
 # The arrival day of rows without an arrival time.
 UNDATED = dt.date(1970, 1, 1)
 
 
 def pending_days(flows: DataFrame, log: str) -> DataFrame:
-    """Arrival days whose number of rows (``applied_rows``) differs from the log's."""
+    """Arrival days whose rows differ from those applied, by their number and checksum."""
     arrived = F.coalesce(T.utc_date(F.col("ingest_ts")), F.lit(UNDATED)).alias("arrival_day")
-    counts = flows.groupBy(arrived).agg(F.count("*").alias("applied_rows"))
+    found = flows.groupBy(arrived).agg(F.count("*").alias("applied_rows"),
+                                       F.sum(F.xxhash64(*SUMMED).cast("decimal(38,0)")).alias("checksum"))
     done = read_if_exists(flows.sparkSession, log)
-    return counts if done is None else counts.join(done, ["arrival_day", "applied_rows"], "left_anti")
+    return found if done is None else found.join(done, found.columns, "left_anti")
 
 
-def rows_arrived_on(flows: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The flows of some arrival days with their ``arrival_day``; the span of the days reaches the scan."""
-    if UNDATED not in days:
-        first, after = (dt.datetime.combine(d, dt.time(), dt.timezone.utc)
-                        for d in (min(days), max(days) + dt.timedelta(days=1)))
-        flows = flows.filter((F.col("ingest_ts") >= F.lit(first)) & (F.col("ingest_ts") < F.lit(after)))
-    arrived = F.coalesce(T.utc_date(F.col("ingest_ts")), F.lit(UNDATED))
-    return flows.withColumn("arrival_day", arrived).filter(F.col("arrival_day").isin(days))
+def rows_arrived_on(flows: DataFrame, day: dt.date) -> DataFrame:
+    """The flows of one arrival day; the day's bounds reach the scan."""
+    if day == UNDATED:
+        return flows.filter(F.coalesce(T.utc_date(F.col("ingest_ts")), F.lit(UNDATED)) == F.lit(day))
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return flows.filter((F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(start + dt.timedelta(days=1))))
+
+
+def apply_day(flows: DataFrame, day: dt.date, parts: str, table: str) -> None:
+    """Replace the sums of one arrival day and rewrite the rollup of the bucket days that it touches or touched before.
+
+    Only the folders of these bucket days are read.
+    """
+    own = f"{parts}/arrival_day={day}"
+    before = read_if_exists(flows.sparkSession, own)
+    touched = set() if before is None else {r.day for r in before.select("day").distinct().collect()}
+    sums = replace_table(daily_customer_rollup(rows_arrived_on(flows, day)), own, ["day"])
+    touched |= {r.day for r in sums.select("day").distinct().collect()}
+    wanted = F.col("day").isin([d for d in touched if d]) | (F.col("day").isNull() if None in touched else F.lit(False))
+    current = flows.sparkSession.read.schema(sums.schema).parquet(parts).filter(wanted).groupBy(*KEYS).agg(
+        *[F.sum(m).alias(m) for m in MEASURES])
+    replace_partitions(current, table, ["day"])
 
 
 def daily_rollup_upsert(flows: DataFrame, out_dir: str) -> DataFrame:
     """Bring the rollup up to date with all rows that have arrived and return it."""
-    table, parts, log = f"{out_dir}/table", f"{out_dir}/by-arrival", f"{out_dir}/applied-rows"
-    pending = pending_days(flows, log).collect()
-    if pending:
-        days = [r.arrival_day for r in pending]
-        sums = replace_partitions(daily_customer_rollup(rows_arrived_on(flows, days), ["arrival_day"]), parts,
-                                  ["arrival_day"])
-        touched = sums.filter(F.col("arrival_day").isin(days)).select(F.col("day").alias("touched")).distinct()
-        current = sums.join(touched, F.col("day").eqNullSafe(F.col("touched")), "left_semi").groupBy(*KEYS).agg(
-            *[F.sum(m).alias(m) for m in MEASURES])
-        replace_partitions(current, table, ["day"])
-        replace_partitions(flows.sparkSession.createDataFrame(pending, "arrival_day date, applied_rows long"), log,
-                           ["arrival_day"])
+    table, parts, log = f"{out_dir}/table", f"{out_dir}/by-arrival", f"{out_dir}/applied-days"
+    pending = pending_days(flows, log)
+    for row in sorted(pending.collect()):
+        apply_day(flows, row.arrival_day, parts, table)
+        replace_partitions(flows.sparkSession.createDataFrame([row], pending.schema), log, ["arrival_day"])
     stored = read_if_exists(flows.sparkSession, table)
     return daily_customer_rollup(flows.limit(0)) if stored is None else stored.select(*ROLLUP_COLUMNS)

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows, or None if nothing was stored at ``path`` yet or only an empty partitioned table."""
+def read_if_exists(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """The stored rows, or None if nothing was stored at ``path`` yet or only an empty partitioned table.
+
+    ``path`` may name some partitions of the table at ``base``; only their folders are then listed.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", base or path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

@@ -12,10 +12,12 @@ available and stops, which is how scheduled runs and the tests use them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from flowlens import schemas
 from flowlens.functions import time as T
@@ -29,11 +31,13 @@ from flowlens.plans import ingest as I
 from flowlens.functions.sql import metric_sums_sql, metrics_long_sql, rate_sql, scope_sql
 from flowlens.plans.customers import busiest_order, top_customers_sql
 from flowlens.plans.report import customer_blocks, ranked_window_customers, report_documents
+from flowlens.sources.sinks import read_if_exists, replace_partitions
 
 # Rows count for their bucket only if they arrive within this long after the bucket ends.
 CLOSE_AFTER_SECONDS = 2 * 3600
 # Repeats are recognised within this arrival-time distance.
 DEDUP_HORIZON_SECONDS = 72 * 3600
+EPOCH_DAY = dt.date(1970, 1, 1)
 # Spike alerts: minimum bucket flows and failure percentage.
 ALERT_MIN_FLOWS = 500
 ALERT_MIN_PERCENT = 50.0
@@ -226,10 +230,10 @@ def flows_dedup(stream: DataFrame, out_dir: str) -> DataFrame:
     """Arriving rows without repeats: a row equal in all values but ingest_ts to an earlier arrival at most
     72 hours before it is dropped; every other row passes with its own ingest_ts.
 
-    Every distinct arrival is stored with its batch and whether it is a
-    repeat. A batch looks back only at arrivals of the 72 hours before its
-    first row, which the scan finds by their time, and writes only its own
-    folder, so it can run again after a stop.
+    Every distinct arrival is stored by arrival day and batch, with whether it
+    is a repeat. A batch lists and reads only the days of the 72 hours before
+    its first row, however long the stream has run, and writes only its own
+    folders, so it can run again after a stop.
     """
     columns = [f.name for f in schemas.FLOWS.fields]
     table = f"{out_dir}/arrivals"
@@ -239,17 +243,23 @@ def flows_dedup(stream: DataFrame, out_dir: str) -> DataFrame:
         rows = df.select(*columns).distinct().withColumn("is_new", F.lit(True))
         first = df.agg(F.unix_micros(F.min("ingest_ts"))).first()[0]
         if batch_id > 0 and first is not None:
-            since = F.timestamp_micros(F.lit(first - DEDUP_HORIZON_SECONDS * T.MICROS))
-            before = df.sparkSession.read.parquet(table).filter(
-                (F.col("batch_id") < int(batch_id)) & (F.col("ingest_ts") >= since))
-            rows = rows.unionByName(before.select(*columns, F.lit(False).alias("is_new")))
+            since = first - DEDUP_HORIZON_SECONDS * T.MICROS
+            days = range(since // (T.DAY_SECONDS * T.MICROS), first // (T.DAY_SECONDS * T.MICROS) + 1)
+            names = ",".join(str(EPOCH_DAY + dt.timedelta(days=d)) for d in days)
+            before = read_if_exists(df.sparkSession, f"{table}/arrival_day={{{names}}}", table)
+            if before is not None:
+                before = before.filter((F.col("batch_id") < int(batch_id)) & (F.col("ingest_ts") >= F.timestamp_micros(F.lit(since))))
+                rows = rows.unionByName(before.select(*columns, F.lit(False).alias("is_new")))
         earlier = F.lag("ingest_ts").over(Window.partitionBy(*schemas.FLOW_VALUE_COLUMNS).orderBy("ingest_ts", "is_new"))
         gap = F.unix_micros("ingest_ts") - F.unix_micros(earlier)
         marked = rows.withColumn("repeated", F.coalesce(gap <= DEDUP_HORIZON_SECONDS * T.MICROS, F.lit(False)))
-        _replace_batch_partition(marked.filter("is_new").drop("is_new"), table, batch_id)
+        own = marked.filter("is_new").drop("is_new").withColumns(
+            {"arrival_day": T.utc_date(F.col("ingest_ts")), "batch_id": F.lit(int(batch_id))})
+        replace_partitions(own, table, ["arrival_day", "batch_id"])
 
     run_until_caught_up(stream, "append", write, f"{out_dir}/checkpoint")
-    return stream.sparkSession.read.parquet(table).filter("NOT repeated").select(*columns)
+    return stream.sparkSession.read.schema(StructType([*schemas.FLOWS.fields, StructField("repeated", BooleanType())])).parquet(table).filter(
+        "NOT repeated").select(*columns)
 
 
 def export_ingest(stream: DataFrame, out_dir: str) -> DataFrame:

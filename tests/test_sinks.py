@@ -76,6 +76,20 @@ def test_export_files_source_matches_table_lines(spark, tables):
     assert I.flow_export_ingest(read.drop("export_file")).count() > 0
 
 
+def test_lines_of_a_split_export_file_are_numbered_in_order(spark, tmp_path):
+    from flowlens.sources.exports import read_export_files
+
+    for name, count in (("long", 3000), ("short", 3), ("empty", 0)):
+        (tmp_path / name).write_text("".join(f"{name} {i}" + "x" * (i % 50) + "\n" for i in range(1, count + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        read = read_export_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 10 and read.count() == 3003
+        assert all(r.line.split("x")[0].split()[1] == str(r.line_no) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_scale_conf_sizes_partitions():
     from flowlens.session import scale_conf
 

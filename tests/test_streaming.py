@@ -13,13 +13,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flowlens import schemas
 from flowlens.functions import time as T
 from flowlens.functions.columns import is_true, rate
 from flowlens.operators.breakdown import metrics_long
 from flowlens.operators.scope import cause_scope, metric_sums
+from flowlens.plans import incremental
 from flowlens.plans import ingest as I
 from flowlens.plans import timeseries as TS
-from flowlens.plans.incremental import daily_rollup_upsert
+from flowlens.plans.incremental import apply_day, daily_rollup_upsert
 from flowlens.sources import load_tables
 from flowlens.streaming import jobs as S
 from tests.compare import spark_rows
@@ -130,6 +132,38 @@ def test_daily_rollup_follows_arrivals_also_within_a_day(spark, small):
         assert _same(daily_rollup_upsert(flows, out), TS.daily_customer_rollup(flows))
 
 
+def test_daily_rollup_notices_replaced_rows_and_resumes(spark, monkeypatch):
+    """Made-up rows: a day's row is replaced by one of another bucket day, and a run stops on its second day."""
+    day, out = 24 * HOUR, tempfile.mkdtemp(prefix="flowlens-rollup-")
+    rows = [(T0, 1, 10, True, None, None, None, T0), (T0, 1, 5, False, None, None, None, T0 + day),
+            (T0 + day, 2, 7, None, "a", None, None, T0 + day), (T0, 3, 1, None, None, None, None, None)]
+    applied = []
+    monkeypatch.setattr(incremental, "apply_day", lambda flows, d, *a: (applied.append(str(d)), apply_day(flows, d, *a)))
+
+    def check(rows):
+        flows = spark.createDataFrame(rows, schemas.FLOWS)
+        assert _same(daily_rollup_upsert(flows, out), TS.daily_customer_rollup(flows))
+
+    check(rows)
+    check([*rows[:2], (T0 + day, 2, 8, None, "a", None, None, T0 + day), rows[3]])
+    assert applied == ["1970-01-01", "2026-03-02", "2026-03-03", "2026-03-03"]
+
+    def stop(flows, d, *a):
+        if str(d) == "2026-03-03":
+            raise RuntimeError("stopped")
+        applied.append(str(d))
+        apply_day(flows, d, *a)
+
+    del applied[:]
+    changed = [(*r[:2], r[2] + 1, *r[3:]) for r in rows]
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "apply_day", stop)
+        with pytest.raises(RuntimeError):
+            daily_rollup_upsert(spark.createDataFrame(changed, schemas.FLOWS), out)
+    check(changed)
+    assert applied == ["1970-01-01", "2026-03-02", "2026-03-03"]
+
+
 def test_streaming_report_equals_batch_report_over_all_rows(spark, small, arrivals):
     from flowlens.plans import report as R
 
