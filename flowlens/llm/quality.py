@@ -31,22 +31,25 @@ MIN_GROUP = 100
 class Measure:
     """A share or mean of each document that is rejected when it is unusually high.
 
-    The limit is the group's median plus ``SPREADS`` times the distance from
-    its 10th percentile to the median, or ``least`` if that is larger. Looking
-    below the median keeps junk, which lies above, from widening the limit.
+    The limit lies above the group's ``upper`` quantile by ``SPREADS`` times
+    the distance from the median to that quantile. The quantile is chosen so
+    that the junk a measure finds lies above it and can't widen the limit.
+    ``least`` is the smallest distance, for groups in which nearly all
+    documents are alike.
     """
 
     name: str
     value: Callable[[dict[str, Column]], Column]
+    upper: float
     least: float
 
 
-SPREADS = 4
+SPREADS = 6
 MEASURES = [
-    Measure("symbol_share", lambda m: F.try_divide(m["n_symbols"], m["word_chars"]), 0.01),
-    Measure("duplicate_line_share", lambda m: F.try_divide(m["n_dup_lines"], m["n_lines"]), 0.1),
-    Measure("repeated_word_share", lambda m: F.try_divide(m["n_repeat_words"], m["n_words"]), 0.1),
-    Measure("mean_word_length", lambda m: F.try_divide(m["word_chars"], m["n_words"]), 0.75),
+    Measure("symbol_share", lambda m: F.try_divide(m["n_symbols"], m["word_chars"]), 0.9, 0.005),
+    Measure("duplicate_line_share", lambda m: F.try_divide(m["n_dup_lines"], m["n_lines"]), 0.95, 0.05),
+    Measure("repeated_word_share", lambda m: F.try_divide(m["n_repeat_words"], m["n_words"]), 0.95, 0.01),
+    Measure("mean_word_length", lambda m: F.try_divide(m["word_chars"], m["n_words"]), 0.9, 0.1),
 ]
 
 
@@ -117,8 +120,8 @@ def thresholds(measured: DataFrame, keys: list[str], measures: str) -> DataFrame
 
     def limit(m: Measure) -> Column:
         middle = F.kll_sketch_get_quantile_double(m.name, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(m.name, F.lit(0.1))
-        return (middle + SPREADS * F.greatest(middle - low, F.lit(m.least))).alias(f"max_{m.name}")
+        upper = F.kll_sketch_get_quantile_double(m.name, F.lit(m.upper))
+        return (upper + SPREADS * F.greatest(upper - middle, F.lit(m.least))).alias(f"max_{m.name}")
 
     return out.select(*keys, *[limit(m) for m in MEASURES])
 

@@ -91,6 +91,19 @@ def test_quality_limits_follow_the_source(spark):
     assert {r.doc_id for r in rows.select("doc_id").collect()} == {r[0] for r in plain + code}
 
 
+def test_quality_limits_come_from_the_sketches(spark):
+    """Repetition that is usual in one source is too much in another, though no fixed limit changed."""
+    def text(seed, repeated):
+        return " ".join(words(seed, 120 - 4 * repeated) + ["again", "and", "again", "so"] * repeated)
+
+    def rows(start, source, repeated):
+        return [(start + i, text(start + i, repeated(i)), "en", source) for i in range(150)]
+
+    table = rows(0, "songs", lambda i: i % 7) + rows(1000, "news", lambda i: 0) + [(5000, text(7, 8), "en", "songs"), (5001, text(7, 8), "en", "news")]
+    found = quality.judged(spark.createDataFrame(table, "doc_id long, text string, lang string, source string"), "q")
+    assert [r.doc_id for r in found.where("not q.kept").collect()] == [5001]
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     base = words(3, 200)
     rows = []
