@@ -111,6 +111,12 @@ def metric_value(count, total_flows) -> Column:
     return F.concat(col(count).cast("string"), F.lit(":"), percent_text(count, total_flows), F.lit("%"))
 
 
+def module_tokens(modules) -> Column:
+    """The distinct modules of a comma-separated list, trimmed and in lower case; NULL for NULL."""
+    tokens = F.transform(F.split(col(modules), ","), lambda t: F.lower(strip_ws(t)))
+    return F.array_distinct(F.filter(tokens, lambda t: t != ""))
+
+
 def strip_ws(text) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, line feeds)."""
     return F.regexp_replace(col(text), r"^\s+|\s+$", "")

@@ -20,11 +20,13 @@ from flowlens.plans import approx as A
 from flowlens.plans import breakdown as B
 from flowlens.plans import changes as Ch
 from flowlens.plans import customers as C
+from flowlens.plans import hotspots as Ho
 from flowlens.plans import hygiene as H
 from flowlens.plans import incidents as In
 from flowlens.plans import ingest as I
 from flowlens.plans import patterns as P
 from flowlens.plans import report as R
+from flowlens.plans import silences as Si
 from flowlens.plans import timeseries as TS
 from flowlens.plans.defaults import DEFAULT_END, DEFAULT_START
 from flowlens.plans.incremental import daily_rollup_upsert as _upsert_daily_rollup
@@ -90,6 +92,11 @@ def company_failure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.company_failure_totals(t.flows, t.accounts)
 
 
+def traffic_by_name_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return C.traffic_by_name_at_the_time(t.flows, t.accounts)
+
+
 def accounts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account rows, stored as a table that each run replaces."""
     current = C.accounts_current(load_tables(spark, data_dir).accounts)
@@ -166,6 +173,18 @@ def failure_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ch.failure_change_drivers(_flows(spark, data_dir))
 
 
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ho.failure_hotspots(_flows(spark, data_dir))
+
+
+def unknown_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ho.unknown_failure_causes(_flows(spark, data_dir))
+
+
+def traffic_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Si.traffic_dropouts(_flows(spark, data_dir))
+
+
 def platform_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return In.platform_incidents(t.flows, t.drop_reasons, t.regions)
@@ -410,6 +429,13 @@ def flow_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.flows_of_lines(spark.read.text(files, lineSep="\n"))
 
 
+def flow_export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow table with the exported rows that it lacked, stored as a table that each run replaces."""
+    t = load_tables(spark, data_dir)
+    filled = I.flow_export_backfill(t.flows, t.flow_exports)
+    return replace_table(filled, f"{job_dir(spark, 'flow_export_backfill', data_dir)}/table")
+
+
 def flow_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.flow_export_audit(load_tables(spark, data_dir).flow_exports)
 

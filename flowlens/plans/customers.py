@@ -13,10 +13,10 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import is_true, rate, strip_ws, sum_when, summary_line, total
+from flowlens.functions.columns import display_name, is_true, rate, strip_ws, sum_when, summary_line, total
 from flowlens.functions.sql import display_name_sql, pct_text_sql, rate_sql, window_sql
 from flowlens.operators.accounts import current_accounts, name_copies, with_names
 from flowlens.operators.filters import in_window
@@ -76,6 +76,34 @@ def top_customers_current_names(flows: DataFrame, accounts: DataFrame, start: in
     return _with_rates(top_n(groups, n, busiest_order())).select(*RANKED_COLUMNS)
 
 
+def account_periods(accounts: DataFrame) -> DataFrame:
+    """The account of each customer (``config_id``) over time, from ``since`` until just before ``until``.
+
+    Of rows changed at the same time the smallest name that isn't NULL counts.
+    A customer's first account also holds for all time before it, and the last
+    one has no end.
+    """
+    changes = accounts.groupBy("config_id", "updated_at").agg(F.min("account").alias("account"))
+    in_time = Window.partitionBy("config_id").orderBy(F.col("updated_at").asc_nulls_first())
+    since = F.when(F.row_number().over(in_time) > 1, F.col("updated_at"))
+    return changes.select("config_id", "account", since.alias("since"), F.lead("updated_at").over(in_time).alias("until"))
+
+
+def traffic_by_name_at_the_time(flows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each customer's traffic under every account name it had, as of the time of the flows.
+
+    Flows are summed per customer and bucket time before they meet the
+    accounts, so a busy customer sends few rows to the join.
+    """
+    sums = customer_sums(flows, ("customer_id", "bucket_ts"))
+    periods = account_periods(accounts)
+    held = ((F.col("customer_id") == F.col("config_id")) & (F.col("since").isNull() | (F.col("bucket_ts") >= F.col("since")))
+            & (F.col("until").isNull() | (F.col("bucket_ts") < F.col("until"))))
+    return sums.join(periods, held, "left").groupBy("customer_id", display_name("account", "customer_id").alias("name")).agg(
+        F.min("bucket_ts").alias("first_bucket"), F.max("bucket_ts").alias("last_bucket"),
+        total("total_flows").alias("total_flows"), total("failed_flows").alias("failed_flows"))
+
+
 # The characters that Unicode counts as white space.
 WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 # What people write where there is no company.
@@ -235,6 +263,20 @@ SELECT s.customer_id, CAST(a.n AS INTEGER) AS account_rows, CAST(s.t AS BIGINT)
 FROM s JOIN a ON s.customer_id = a.config_id
 """
 
+TRAFFIC_BY_NAME_AT_THE_TIME_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, bucket_ts FROM flows),
+seen AS (
+  SELECT c.*, a.account, row_number() OVER (PARTITION BY c.customer_id, c.bucket_ts ORDER BY
+           coalesce(a.updated_at > c.bucket_ts, FALSE),
+           CASE WHEN a.updated_at > c.bucket_ts THEN epoch_us(a.updated_at) ELSE -epoch_us(a.updated_at) END NULLS LAST,
+           a.account NULLS LAST) AS rk
+  FROM c LEFT JOIN accounts a ON c.customer_id = a.config_id)
+SELECT f.customer_id, {display_name_sql('s.account', 'f.customer_id')} AS name, min(f.bucket_ts) AS first_bucket,
+       max(f.bucket_ts) AS last_bucket, CAST(sum(flows) AS BIGINT) AS total_flows,
+       CAST(coalesce(sum(flows) FILTER (WHERE error), 0) AS BIGINT) AS failed_flows
+FROM flows f JOIN seen s ON f.customer_id = s.customer_id AND f.bucket_ts = s.bucket_ts AND s.rk = 1 GROUP BY 1, 2
+"""
+
 ACCOUNT_NAME_CONFLICTS_SQL = """
 SELECT config_id, CAST(count(*) AS INTEGER) AS rows,
        coalesce(list_sort(list_distinct(list(account) FILTER (WHERE account IS NOT NULL))), []) AS names,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
-from flowlens.functions.columns import is_true, rate, strip_ws, sum_when, total
+from flowlens.functions.columns import is_true, module_tokens, rate, strip_ws, sum_when, total
 from flowlens.functions.sizing import broadcast_if_bounded
 from flowlens.functions.sql import window_sql
 from flowlens.operators.filters import in_window
@@ -174,11 +174,8 @@ def region_failure_map(flows: DataFrame, regions: DataFrame) -> DataFrame:
 
 def module_failure_breakdown(flows: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
     """Failure volume and rate per processing module token of the comma-separated lists."""
-    tokens = F.array_distinct(F.filter(F.transform(F.split(F.col("modules"), ","),
-                                                   lambda t: F.lower(F.regexp_replace(t, r"^\s+|\s+$", ""))),
-                                       lambda t: t != ""))
     rows = in_window(flows, start, end).filter(F.col("modules").isNotNull()).select(
-        F.explode(tokens).alias("module"), "flows", "error")
+        F.explode(module_tokens("modules")).alias("module"), "flows", "error")
     sums = rows.groupBy("module").agg(F.count(F.lit(1)).alias("rows"), total("flows").alias("total_flows"),
                                       sum_when(is_true("error"), "flows").alias("failed_flows"))
     return sums.withColumn("percentage", rate("failed_flows", "total_flows"))

@@ -98,6 +98,19 @@ def flow_export_ingest(exports: DataFrame) -> DataFrame:
     return classify_export_lines(exports).filter(F.col("status") == "parsed").select(*PARSED_COLUMNS)
 
 
+def flow_export_backfill(flows: DataFrame, exports: DataFrame) -> DataFrame:
+    """All flow rows, and once each exported row that the table lacks; ``source`` says where a row comes from.
+
+    Rows are compared by all values but the arrival time, which exported rows
+    don't have; NULLs are equal to each other.
+    """
+    values = PARSED_COLUMNS[2:]
+    exported = flow_export_ingest(exports).select(*values).distinct()
+    same = [flows[c].eqNullSafe(exported[c]) for c in values]
+    missing = exported.join(flows, same, "left_anti").withColumn("ingest_ts", F.lit(None).cast("timestamp"))
+    return flows.withColumn("source", F.lit("table")).unionByName(missing.withColumn("source", F.lit("export")))
+
+
 def flow_lines(flows: DataFrame) -> DataFrame:
     """Each flow row as one line: its columns in table order, separated by tabs.
 
@@ -183,6 +196,10 @@ CLASSIFIED_LINES_SQL = _classified_lines_sql()
 FLOW_EXPORT_INGEST_SQL = (f"SELECT {', '.join(PARSED_COLUMNS)} FROM ({CLASSIFIED_LINES_SQL}) "
                           f"WHERE status = 'parsed'")
 FLOW_EXPORT_FILES_SQL = "SELECT * FROM flows"
+_VALUES = ", ".join(PARSED_COLUMNS[2:])
+FLOW_EXPORT_BACKFILL_SQL = (
+    f"SELECT {_VALUES}, ingest_ts, 'table' AS source FROM flows UNION ALL SELECT {_VALUES}, NULL, 'export' FROM ("
+    f"SELECT {_VALUES} FROM ({FLOW_EXPORT_INGEST_SQL}) EXCEPT SELECT {_VALUES} FROM flows)")
 FLOW_EXPORT_AUDIT_SQL = (
     f"SELECT export_id, count(*) AS lines, count(*) FILTER (WHERE status = 'skipped') AS skipped, "
     f"count(*) FILTER (WHERE status = 'parsed') AS parsed, " + ", ".join(

@@ -7,10 +7,12 @@ import pytest
 from flowlens.plans import breakdown as B
 from flowlens.plans import changes as Ch
 from flowlens.plans import customers as C
+from flowlens.plans import hotspots as Ho
 from flowlens.plans import hygiene as H
 from flowlens.plans import incidents as In
 from flowlens.plans import ingest as I
 from flowlens.plans import report as R
+from flowlens.plans import silences as Si
 from flowlens.plans import timeseries as TS
 from tests.compare import assert_same_rows
 
@@ -93,6 +95,11 @@ CASES["duty_requests_reports"] = (
 CASES["report_revisions"] = (lambda t: Ch.report_revisions(t.duty_requests, t.flows, t.accounts), Ch.REPORT_REVISIONS_SQL)
 CASES["failure_change_drivers"] = (lambda t: Ch.failure_change_drivers(t.flows), Ch.FAILURE_CHANGE_DRIVERS_SQL)
 CASES["platform_incidents"] = (lambda t: In.platform_incidents(t.flows, t.drop_reasons, t.regions), In.PLATFORM_INCIDENTS_SQL)
+CASES["flow_export_backfill"] = (lambda t: I.flow_export_backfill(t.flows, t.flow_exports), I.FLOW_EXPORT_BACKFILL_SQL)
+CASES["traffic_by_name_at_the_time"] = (lambda t: C.traffic_by_name_at_the_time(t.flows, t.accounts), C.TRAFFIC_BY_NAME_AT_THE_TIME_SQL)
+CASES["traffic_dropouts"] = (lambda t: Si.traffic_dropouts(t.flows), Si.TRAFFIC_DROPOUTS_SQL)
+CASES["failure_hotspots"] = (lambda t: Ho.failure_hotspots(t.flows), Ho.FAILURE_HOTSPOTS_SQL)
+CASES["unknown_failure_causes"] = (lambda t: Ho.unknown_failure_causes(t.flows), Ho.UNKNOWN_FAILURE_CAUSES_SQL)
 CASES["failure_rollup_cube"] = (lambda t: H.failure_rollup_cube(t.flows), H.FAILURE_ROLLUP_CUBE_SQL)
 
 
