@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.frames import pieces, stored, texts_of
 
-# Shorter lines and passages are too common to tell their origin.
+# Shorter lines are too common to tell their origin alone; a whole message of few words still does.
 MIN_WORDS = 3
 _MARKS = re.compile(r"(?:[ \t]*>)+[ \t]?|")
 _WORD = re.compile(r"\w+")
@@ -57,7 +57,7 @@ def marks_of(lines: list[tuple[int, str]], quoted: int) -> list[int]:
     context = hashlib.blake2b(digest_size=8)
     for level in range(max(levels, default=-1) + 1):
         context.update(repr(levels.get(level, [])).encode())
-        if level or sum(line.count(" ") + 1 for line in levels.get(0, [])) >= MIN_WORDS:
+        if level or 0 in levels:
             out.add(("passage", level, context.hexdigest()))
     return sorted(int.from_bytes(hashlib.blake2b(repr(x).encode(), digest_size=8).digest(), "little", signed=True) for x in out)
 

@@ -306,6 +306,14 @@ def test_quotations(spark):
         (6, 0, 6, None, ""), (7, 0, 7, None, "not me")]
 
 
+def test_replies_to_short_messages(spark):
+    """The messages are made up for the test. Of equal short messages the last one before the reply counts."""
+    rows = [(1, "lunch today?"), (2, "ok"), (3, "> lunch today?\nyes"), (4, "ok"), (5, "> ok\ngood"), (6, "> > lunch today?\n> yes\nwhere"),
+            (7, "> \nnothing quoted"), (8, "> never said\nhm")]
+    found = quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: None, 5: 4, 6: 3, 7: None, 8: None}
+
+
 def test_copied_conversations_keep_their_own_replies(spark):
     """The messages are made up for the test. Two conversations share their second message, a third copies the first."""
     def thread(step, start, opening):
