@@ -10,6 +10,8 @@ below groups by ``window_id``.
   windows containing it only after the flows were summed per customer and
   piece of time between two window bounds, so the fact table is read once
   however many windows there are.
+* Requests: a request table can name thousands of windows, so the customers
+  that lead each window are found first, and only theirs are summed in full.
 * Ranking: a per-window top-n (Spark limits every window group before the
   sort), then the ``k`` largest causes per ranked customer from the same sums.
 * Text: ordered ``collect_list`` over at most ``n`` customers and ``k`` causes
@@ -28,11 +30,12 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import time as T
 from flowlens.functions.columns import is_true, rate, strip_ws, summary_line, total
-from flowlens.functions.sizing import is_bounded
+from flowlens.functions.sizing import broadcast_if_bounded, is_bounded
 from flowlens.functions.sql import display_name_sql, metric_sums_sql, metrics_long_sql, pct_text_sql, scope_sql
 from flowlens.operators.accounts import with_names
 from flowlens.operators.breakdown import cause_lines
 from flowlens.operators.filters import in_window
+from flowlens.operators.leaders import window_leaders
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.rules import DEFAULT_RULES, CauseRule
 from flowlens.operators.scope import cause_scope
@@ -110,10 +113,11 @@ def with_piece(flows: DataFrame, cuts: DataFrame, most_cuts: int, time: str, nam
     """Add the start of the piece of time that holds ``time``: the latest cut or midnight before it.
 
     Each of the ``most_cuts`` cuts adds at most a day's slots and one piece
-    that shares a slot, which bounds the table to broadcast.
+    that shares a slot, which bounds the table to broadcast. Many cuts share
+    their days, so beyond that bound the pieces are counted.
     """
     pieces = time_pieces(cuts)
-    if most_cuts * (T.DAY_SECONDS // T.BUCKET_SECONDS + 1) <= MAX_BROADCAST_PAIRS:
+    if most_cuts * (T.DAY_SECONDS // T.BUCKET_SECONDS + 1) <= MAX_BROADCAST_PAIRS or is_bounded(pieces, MAX_BROADCAST_PAIRS):
         pieces = F.broadcast(pieces)
     micros = F.unix_micros(time)
     slot = micros - F.pmod(micros, F.lit(T.BUCKET_SECONDS * T.MICROS))
@@ -154,14 +158,23 @@ def flows_in_pieces(flows: DataFrame, windows: DataFrame, keep: Sequence[str] =
             window_days(windows, rows, about.pairs or 0, keep))
 
 
-def in_windows(sums: DataFrame, days: DataFrame) -> DataFrame:
-    """Sums per ``piece``, once for each window that holds the piece."""
-    return sums.withColumn("_day", T.unix_day(F.col("piece"))).join(days, "_day").filter(
+def in_windows(sums: DataFrame, days: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+    """Sums per ``piece``, once for each window that holds the piece; with ``leaders``, only for the customers that lead it."""
+    keys = ["_day"]
+    if leaders is not None:
+        days, keys = days.join(leaders.select("window_id", "customer_id"), "window_id"), ["customer_id", "_day"]
+    return sums.withColumn("_day", T.unix_day(F.col("piece"))).join(days, keys).filter(
         F.col("piece").between(F.col("_start_ts"), F.col("_end_ts")))
 
 
+def of_leaders(flows: DataFrame, leaders: DataFrame | None) -> DataFrame:
+    """The flows of the customers that lead any window."""
+    return flows if leaders is None else flows.join(broadcast_if_bounded(leaders.select("customer_id").distinct()), "customer_id", "left_semi")
+
+
 def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regions: DataFrame | None,
-                         windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+                         windows: DataFrame, rules: Sequence[CauseRule] = DEFAULT_RULES,
+                         leaders: DataFrame | None = None) -> DataFrame:
     """Per (window_id, customer_id) sums for many windows from one pass over the flows.
 
     The flows between the earliest start and the latest end are summed per
@@ -169,10 +182,11 @@ def window_customer_sums(flows: DataFrame, drop_reasons: DataFrame | None, regio
     meet the windows containing them through an equi-join on their UTC day
     with the (window, day) pairs, broadcast when their number is provably
     bounded (beyond it, a shuffle join on the day, split by adaptive skew
-    handling); the exact bounds are applied right after.
+    handling); the exact bounds are applied right after. ``leaders`` limits
+    the sums to its pairs of ``window_id`` and ``customer_id``.
     """
-    rows, days = flows_in_pieces(flows, windows)
-    joined = in_windows(customer_piece_sums(rows, drop_reasons, regions, rules), days)
+    rows, days = flows_in_pieces(of_leaders(flows, leaders), windows)
+    joined = in_windows(customer_piece_sums(rows, drop_reasons, regions, rules), days, leaders)
     return joined.groupBy("window_id", "customer_id").agg(
         total("flows").alias("raw_total_flows"), total("failed").alias("raw_failed_flows"),
         total("scope_flows").alias("total_flows"), *[total(f"m{r.order}").alias(f"m{r.order}") for r in rules])
@@ -231,9 +245,9 @@ def report_documents(windows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def window_reports(flows: DataFrame, accounts: DataFrame, drop_reasons: DataFrame, regions: DataFrame,
                    windows: DataFrame, n: int = TOP_N, k: int = TOP_K,
-                   rules: Sequence[CauseRule] = DEFAULT_RULES) -> DataFrame:
+                   rules: Sequence[CauseRule] = DEFAULT_RULES, leaders: DataFrame | None = None) -> DataFrame:
     """Report and payload for every row of ``windows`` (columns kept, plus ``report`` and ``payload``)."""
-    sums = window_customer_sums(flows, drop_reasons, regions, windows, rules)
+    sums = window_customer_sums(flows, drop_reasons, regions, windows, rules, leaders)
     top = ranked_window_customers(sums, accounts, n, rules)
     return report_documents(windows, customer_blocks(top, k, rules))
 
@@ -309,7 +323,8 @@ def duty_requests_reports(requests: DataFrame, flows: DataFrame, accounts: DataF
     checked = stored_requests(requests, known_zones)
     valid = checked.filter(F.col("status") == "ok").select(
         F.col("request_id").alias("window_id"), "start", "end", "tz")
-    docs = window_reports(flows, accounts, drop_reasons, regions, valid, n, k).select(
+    leaders = window_leaders(flows, accounts, valid, n).checkpoint()
+    docs = window_reports(flows, accounts, drop_reasons, regions, valid, n, k, leaders=leaders).select(
         F.col("window_id").alias("request_id"), "report", "payload")
     return checked.join(docs, "request_id", "left").select(
         "request_id", "ticket", "status", "error_reason", "report", "payload")
