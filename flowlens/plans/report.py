@@ -336,7 +336,8 @@ def request_top_customers(requests: DataFrame, flows: DataFrame, accounts: DataF
     checked = stored_requests(requests, known_zones)
     valid = checked.filter(F.col("status") == "ok")
     windows = valid.select(F.col("request_id").alias("window_id"), "start", "end", "tz")
-    sums = window_customer_sums(flows, None, None, windows, rules=[])
+    leaders = window_leaders(flows, accounts, windows, n).checkpoint()
+    sums = window_customer_sums(flows, None, None, windows, [], leaders)
     top = ranked_window_customers(sums, accounts, n, rules=[])
     return top.join(valid.select(F.col("request_id").alias("window_id"), "ticket"), "window_id").select(
         F.col("window_id").alias("request_id"), "ticket", "customer_rank", "customer_id", "name", "failed_flows",

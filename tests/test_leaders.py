@@ -50,4 +50,5 @@ def test_request_sums_hold_only_leaders(spark, monkeypatch):
     requests = spark.createDataFrame([(i, "a", str(START - i), str(START), None, MONDAY) for i in range(10)], schemas.DUTY_REQUESTS)
     accounts, reasons, regions = (spark.createDataFrame([], s) for s in (schemas.ACCOUNTS, schemas.DROP_REASONS, schemas.REGIONS))
     assert R.duty_requests_reports(requests, table, accounts, reasons, regions, n=2).filter("report like '%49 : 0/49%48 : 0/48%'").count() == 10
-    assert summed == [20]
+    assert R.request_top_customers(requests, table, accounts, n=2).count() == 20
+    assert summed == [20, 20]
