@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,49 +12,78 @@ from flowlens.functions import time as T
 from flowlens.functions.columns import is_true, sum_when, total
 from flowlens.functions.sql import display_name_sql, window_sql
 from flowlens.operators.accounts import with_names
+from flowlens.operators.leaders import window_leaders
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.plans.customers import busiest_order
 from flowlens.plans.defaults import DEFAULT_END, DEFAULT_START, NEXT_END, NEXT_START, TOP_N
-from flowlens.plans.report import flows_in_pieces, in_windows, stored_requests, valid_requests_sql, with_piece
+from flowlens.plans.report import flows_in_pieces, in_windows, of_leaders, stored_requests, valid_requests_sql, with_piece
 from flowlens.session import shared_dir
 
 
+MEASURES = ["total_then", "failed_then", "total_now", "failed_now"]
+
+
 def report_revisions(requests: DataFrame, flows: DataFrame, accounts: DataFrame, n: int = TOP_N,
                      known_zones: Sequence[str] | None = None) -> DataFrame:
     """The top customers of every valid request as they were when it was made and as they are now.
 
     'Then' counts the flow rows that had arrived by ``requested_at`` (without
-    one, none had). The flows are summed once, per customer, piece of time
-    between window bounds and piece of arrival time between requests; both
-    states are sums of these pieces. Only customers in either top ``n`` are
-    returned, with a NULL rank where they are outside.
+    one, none had). Only customers in either top ``n`` are returned, with a
+    NULL rank where they are outside.
+
+    Flows are counts, so a customer had at most its present total then. Once
+    ``n`` customers had more than the last of today's leaders has now, nobody
+    behind those leaders was in the top ``n``. Few late rows need few leaders;
+    windows that these don't settle get more, and at last all customers.
     """
     valid = stored_requests(requests, known_zones).filter(F.col("status") == "ok")
     windows = valid.select(F.col("request_id").alias("window_id"), "ticket", "requested_at", "start", "end")
-    rows, days = flows_in_pieces(flows, windows, keep=["ticket", "requested_at"])
+    parts = []
+    for most in (4 * n, 40 * n):
+        leaders = window_leaders(flows, accounts, windows, most).checkpoint()
+        states = window_states(flows, accounts, windows, leaders).checkpoint()
+        behind = leaders.filter(F.col("place") == most).select("window_id", "total")
+        least = _top_then(states, n).filter(F.col("rank") == n).select("window_id", F.col("total_then").alias("least"))
+        unsettled = behind.join(least, "window_id", "left").filter(F.coalesce(F.col("least") <= F.col("total"), F.lit(True)))
+        windows = windows.join(unsettled, "window_id", "left_semi").checkpoint()
+        parts.append(states.join(windows, "window_id", "left_anti"))
+        if windows.isEmpty():
+            break
+    else:
+        parts.append(window_states(flows, accounts, windows).checkpoint())
+    named = reduce(DataFrame.union, parts)
+    groups = ["window_id", "ticket", "customer_id", "name", *MEASURES, "rows_then"]
+    none = F.lit(None).cast("int")
+    now = top_n_per_group(named.withColumn("total_flows", F.col("total_now")), ["window_id"], n, busiest_order(), "rank")
+    tops = _top_then(named, n).select(*groups, F.col("rank").alias("rank_then"), none.alias("rank_now")).union(
+        now.select(*groups, none, "rank"))
+    return tops.groupBy(*groups).agg(F.max("rank_then").alias("rank_then"), F.max("rank_now").alias("rank_now")).select(
+        F.col("window_id").alias("request_id"), "ticket", "customer_id", "name", "rank_then", "rank_now", *MEASURES)
+
+
+def _top_then(states: DataFrame, n: int) -> DataFrame:
+    known = states.filter("rows_then > 0").withColumn("total_flows", F.col("total_then"))
+    return top_n_per_group(known, ["window_id"], n, busiest_order(), "rank")
+
+
+def window_states(flows: DataFrame, accounts: DataFrame, windows: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+    """Each name group's sums in each window, over the rows that had arrived by ``requested_at`` and over all rows.
+
+    The flows are summed once, per customer, piece of time between window
+    bounds and piece of arrival time between requests; both states are sums
+    of these pieces. ``leaders`` limits them to its windows and customers.
+    """
+    rows, days = flows_in_pieces(of_leaders(flows, leaders), windows, keep=["ticket", "requested_at"])
     # Rows that arrive in the very moment of a request still count, so time is cut right after it.
     moments = windows.select((F.unix_micros("requested_at") + 1).alias("_from")).where("_from is not null")
     rows = with_piece(rows, moments, windows.count(), "ingest_ts", "arrived")
     sums = rows.groupBy("customer_id", "piece", "arrived").agg(
         F.count("*").alias("rows"), total("flows").alias("total"), sum_when(is_true("error"), "flows").alias("failed"))
     known = F.coalesce(F.col("arrived") <= F.col("requested_at"), F.lit(False))
-    states = in_windows(sums, days).groupBy("window_id", "ticket", "customer_id").agg(
+    states = in_windows(sums, days, leaders).groupBy("window_id", "ticket", "customer_id").agg(
         sum_when(known, "rows").alias("rows_then"), sum_when(known, "total").alias("total_then"),
         sum_when(known, "failed").alias("failed_then"), total("total").alias("total_now"), total("failed").alias("failed_now"))
-    measures = ["total_then", "failed_then", "total_now", "failed_now"]
-    groups = ["window_id", "ticket", "customer_id", "name", *measures, "rows_then"]
-    named = with_names(states, accounts, measures, extra_keys=("window_id", "ticket"), carry=("rows_then",))
-
-    def ranked(groups: DataFrame, state: str) -> DataFrame:
-        """The top groups of one state with their rank in it."""
-        top = top_n_per_group(groups.withColumn("total_flows", F.col(f"total_{state}")), ["window_id"], n, busiest_order(), "rank")
-        ranks = [F.col("rank") if s == state else F.lit(None).cast("int") for s in ("then", "now")]
-        return top.select(*groups, ranks[0].alias("rank_then"), ranks[1].alias("rank_now"))
-
-    tops = ranked(named.filter("rows_then > 0"), "then").union(ranked(named, "now"))
-    # Grouping by all columns lets both rankings share one set of sums, and so one scan.
-    return tops.groupBy(*groups).agg(F.max("rank_then").alias("rank_then"), F.max("rank_now").alias("rank_now")).select(
-        F.col("window_id").alias("request_id"), "ticket", "customer_id", "name", "rank_then", "rank_now", *measures)
+    return with_names(states, accounts, MEASURES, extra_keys=("window_id", "ticket"), carry=("rows_then",))
 
 
 DIMENSIONS = ("customer_id", "region_id", "drop_reason")

@@ -8,10 +8,12 @@ from collections import Counter
 
 from flowlens import schemas
 from flowlens.operators import leaders as L
+from flowlens.plans import changes as Ch
 from flowlens.plans import report as R
 
 MONDAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 START = int(MONDAY.timestamp())
+HOUR = dt.timedelta(hours=1)
 
 
 def flows(spark, rows):
@@ -52,3 +54,13 @@ def test_request_sums_hold_only_leaders(spark, monkeypatch):
     assert R.duty_requests_reports(requests, table, accounts, reasons, regions, n=2).filter("report like '%49 : 0/49%48 : 0/48%'").count() == 10
     assert R.request_top_customers(requests, table, accounts, n=2).count() == 20
     assert summed == [20, 20]
+
+
+def test_revisions_where_todays_leaders_arrived_late(spark):
+    """The leader at the time of the request is far behind all those whose flows arrived later."""
+    rows = [(MONDAY, c, 100 + c, MONDAY + 2 * HOUR) for c in range(60)] + [(MONDAY, 70, 5, MONDAY), (MONDAY, 71, 4, MONDAY)]
+    requests = spark.createDataFrame([(1, "a", str(START), str(START), None, MONDAY + HOUR), (2, "b", str(START), str(START), None, MONDAY + 3 * HOUR)],
+                                     schemas.DUTY_REQUESTS)
+    found = Ch.report_revisions(requests, flows(spark, rows), spark.createDataFrame([], schemas.ACCOUNTS), n=1).collect()
+    assert sorted((r.request_id, r.customer_id, r.rank_then, r.rank_now, r.total_then, r.total_now) for r in found) == [
+        (1, 59, None, 1, 0, 159), (1, 70, 1, None, 5, 5), (2, 59, 1, 1, 159, 159)]
