@@ -23,11 +23,20 @@ LATE_SECONDS = 3600
 STALE_DAYS = 30
 
 
+def copies_together(flows: DataFrame) -> DataFrame:
+    """The flows with all copies of a row in one partition.
+
+    Few rows have copies. Grouping them before the shuffle as well would fill
+    each reading task's memory and save next to nothing.
+    """
+    return flows.repartition(*FLOW_VALUE_COLUMNS)
+
+
 def flows_duplicate_groups(flows: DataFrame) -> DataFrame:
     """Sets of two or more rows equal in every column but ingest_ts (NULLs equal)."""
-    grouped = flows.groupBy(*FLOW_VALUE_COLUMNS).agg(
-        F.count(F.lit(1)).cast("int").alias("copies"),
-        F.count_distinct("ingest_ts").cast("int").alias("arrivals"),
+    arrivals = copies_together(flows).groupBy(*FLOW_VALUE_COLUMNS, "ingest_ts").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = arrivals.groupBy(*FLOW_VALUE_COLUMNS).agg(
+        F.sum("_n").cast("int").alias("copies"), F.count("ingest_ts").cast("int").alias("arrivals"),
         F.min("ingest_ts").alias("first_ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts"))
     return grouped.filter(F.col("copies") >= 2)
 
