@@ -43,7 +43,7 @@ def flows_duplicate_groups(flows: DataFrame) -> DataFrame:
 
 def flows_deduplicated(flows: DataFrame) -> DataFrame:
     """One row per set of repeated deliveries, carrying the earliest arrival time."""
-    return flows.groupBy(*FLOW_VALUE_COLUMNS).agg(F.min("ingest_ts").alias("ingest_ts"))
+    return copies_together(flows).groupBy(*FLOW_VALUE_COLUMNS).agg(F.min("ingest_ts").alias("ingest_ts"))
 
 
 def quarantine_reason(bucket_ts: F.Column, ingest_ts: F.Column) -> F.Column:

@@ -13,7 +13,7 @@ def moves(df) -> list[str]:
     return [word for line in plan for word in ("HashAggregate", "SortAggregate", "Exchange hashpartitioning", "FileScan") if word in line]
 
 
-@pytest.mark.parametrize("job", [H.flows_duplicate_groups])
+@pytest.mark.parametrize("job", [H.flows_duplicate_groups, H.flows_deduplicated])
 def test_rows_are_grouped_only_after_their_one_shuffle(tables, job):
     steps = moves(job(tables.flows))
     assert steps.count("Exchange hashpartitioning") == 1
