@@ -26,10 +26,13 @@ def failure_hotspots(flows: DataFrame, start: int = DEFAULT_START, end: int = DE
     The surroundings are the combinations that free some of the dimensions,
     the whole window included. A combination with fewer failed flows than a
     hotspot needs can't be one, and neither can any within it. So only the few
-    with enough are kept, whatever the size of the table, and compared.
+    with enough are kept, whatever the size of the table, and compared. The
+    many customers and regions without enough are left out before combining.
     """
     shared_dir(flows.sparkSession)
-    rows = in_window(flows, start, end).groupBy(T.utc_date(F.col("bucket_ts")).alias("day"), "customer_id", "region_id", "modules").agg(
+    window = in_window(flows, start, end)
+    failed = window.agg(sum_when(is_true("error"), "flows")).first()[0]
+    rows = without_rare(window, failed, parts).groupBy(T.utc_date(F.col("bucket_ts")).alias("day"), "customer_id", "region_id", "modules").agg(
         total("flows").alias("total_flows"), sum_when(is_true("error"), "flows").alias("failed_flows"))
     # Once with the module free, and once for each module.
     nothing = F.array(F.lit(None).cast("string"))
@@ -44,7 +47,6 @@ def failure_hotspots(flows: DataFrame, start: int = DEFAULT_START, end: int = DE
     fixed = (F.col("c.fixed") + F.when(F.col("module").isNotNull(), 8).otherwise(0)).alias("fixed")
     sums = combined.groupBy(fixed, *[f"c.{d}" for d in DIMENSIONS[:3]], "module").agg(
         total("total_flows").alias("total_flows"), total("failed_flows").alias("failed_flows"))
-    failed = in_window(flows, start, end).agg(sum_when(is_true("error"), "flows")).first()[0]
     kept = sums.filter((F.col("failed_flows") > 0) & (F.col("failed_flows") * parts >= failed)).checkpoint()
 
     own_rate = F.when(F.col("total_flows") == 0, F.lit(0.0)).otherwise(F.col("failed_flows") / F.col("total_flows"))
@@ -58,6 +60,19 @@ def failure_hotspots(flows: DataFrame, start: int = DEFAULT_START, end: int = DE
     return found.filter((F.col("excess") > 0) & (F.col("excess") * parts >= failed)).drop("rate")
 
 
+def without_rare(flows: DataFrame, failed: int, parts: int) -> DataFrame:
+    """The flows with NULL for every customer and region that has less than one of ``parts`` parts of the ``failed`` flows.
+
+    At most ``parts`` customers and as many regions remain. No combination fixes a NULL.
+    """
+    rows = flows
+    for d in ("customer_id", "region_id"):
+        enough = flows.filter(is_true("error")).groupBy(F.col(d).alias("_value")).agg(total("flows").alias("_failed")).filter(
+            (F.col("_failed") > 0) & (F.col("_failed") * parts >= failed)).select("_value")
+        rows = rows.join(F.broadcast(enough), F.col(d) == F.col("_value"), "left").withColumn(d, F.col("_value")).drop("_value")
+    return rows
+
+
 FEATURES = ["customer_id", "region_id", "module_set", "hour"]
 
 

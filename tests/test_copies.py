@@ -1,11 +1,17 @@
-"""Jobs that look for copies move each flow row once."""
+"""Jobs that look for copies move each flow row once; hotspots leave out what can't be one before combining."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from flowlens import schemas
+from flowlens.plans import hotspots as Ho
 from flowlens.plans import hygiene as H
 
+MONDAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
 
 def moves(df) -> list[str]:
     """The steps of the plan that read, group or shuffle by value, last one first."""
@@ -18,3 +24,10 @@ def test_rows_are_grouped_only_after_their_one_shuffle(tables, job):
     steps = moves(job(tables.flows))
     assert steps.count("Exchange hashpartitioning") == 1
     assert steps[-2:] == ["Exchange hashpartitioning", "FileScan"]
+
+
+def test_rare_customers_and_regions_are_left_out(spark):
+    rows = [(MONDAY, c, 1000 if c < 2 else 1, c != 1, None, None, "7" if c < 2 else f"r{c}", MONDAY) for c in range(50)]
+    kept = Ho.without_rare(spark.createDataFrame(rows, schemas.FLOWS), 1048, 10)
+    assert kept.count() == 50
+    assert {(r.customer_id, r.region_id) for r in kept.collect()} == {(0, "7"), (None, "7"), (None, None)}
