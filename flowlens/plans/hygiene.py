@@ -89,7 +89,7 @@ def flows_quality_profile(flows: DataFrame, drop_reasons: DataFrame, regions: Da
     repeats); every other count is a condition on the group's values weighted
     by its row count, so the table is read and shuffled once.
     """
-    groups = flows.groupBy(*flows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = copies_together(flows).groupBy(*flows.columns).agg(F.count(F.lit(1)).alias("_n"))
     joined = (groups
               .join(_reason_keys(drop_reasons), F.col("drop_reason") == F.col("_reason_key"), "left")
               .join(_region_keys(regions), F.col("region_id") == F.col("_region_key"), "left"))

@@ -19,6 +19,12 @@ def moves(df) -> list[str]:
     return [word for line in plan for word in ("HashAggregate", "SortAggregate", "Exchange hashpartitioning", "FileScan") if word in line]
 
 
+def test_quality_profile_groups_rows_after_their_shuffle(tables):
+    steps = moves(H.flows_quality_profile(tables.flows, tables.drop_reasons, tables.regions))
+    flows = steps.index("FileScan")
+    assert steps[flows - 1] == "Exchange hashpartitioning" and steps[:flows].count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("job", [H.flows_duplicate_groups, H.flows_deduplicated])
 def test_rows_are_grouped_only_after_their_one_shuffle(tables, job):
     steps = moves(job(tables.flows))
