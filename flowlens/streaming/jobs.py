@@ -30,6 +30,7 @@ from flowlens.operators.scope import cause_scope, metric_sums
 from flowlens.plans import ingest as I
 from flowlens.functions.sql import metric_sums_sql, metrics_long_sql, rate_sql, scope_sql
 from flowlens.plans.customers import busiest_order, top_customers_sql
+from flowlens.plans.hygiene import copies_together
 from flowlens.plans.report import customer_blocks, ranked_window_customers, report_documents
 from flowlens.sources.sinks import read_if_exists, replace_partitions
 
@@ -239,8 +240,7 @@ def flows_dedup(stream: DataFrame, out_dir: str) -> DataFrame:
     table = f"{out_dir}/arrivals"
 
     def write(df: DataFrame, batch_id: int) -> None:
-        # Copies with the same arrival time are repeats whatever came before.
-        rows = df.select(*columns).distinct().withColumn("is_new", F.lit(True))
+        rows = df.select(*columns, F.lit(True).alias("is_new"))
         first = df.agg(F.unix_micros(F.min("ingest_ts"))).first()[0]
         if batch_id > 0 and first is not None:
             since = first - DEDUP_HORIZON_SECONDS * T.MICROS
@@ -250,6 +250,8 @@ def flows_dedup(stream: DataFrame, out_dir: str) -> DataFrame:
             if before is not None:
                 before = before.filter((F.col("batch_id") < int(batch_id)) & (F.col("ingest_ts") >= F.timestamp_micros(F.lit(since))))
                 rows = rows.unionByName(before.select(*columns, F.lit(False).alias("is_new")))
+        # Copies with the same arrival time are repeats whatever came before.
+        rows = copies_together(rows).distinct()
         earlier = F.lag("ingest_ts").over(Window.partitionBy(*schemas.FLOW_VALUE_COLUMNS).orderBy("ingest_ts", "is_new"))
         gap = F.unix_micros("ingest_ts") - F.unix_micros(earlier)
         marked = rows.withColumn("repeated", F.coalesce(gap <= DEDUP_HORIZON_SECONDS * T.MICROS, F.lit(False)))

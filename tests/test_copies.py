@@ -9,6 +9,7 @@ import pytest
 from flowlens import schemas
 from flowlens.plans import hotspots as Ho
 from flowlens.plans import hygiene as H
+from flowlens.streaming import jobs as S
 
 MONDAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -37,3 +38,11 @@ def test_rare_customers_and_regions_are_left_out(spark):
     kept = Ho.without_rare(spark.createDataFrame(rows, schemas.FLOWS), 1048, 10)
     assert kept.count() == 50
     assert {(r.customer_id, r.region_id) for r in kept.collect()} == {(0, "7"), (None, "7"), (None, None)}
+
+
+def test_arriving_rows_are_shuffled_once(spark, sf001, tmp_path, monkeypatch):
+    plans, write = [], S.replace_partitions
+    monkeypatch.setattr(S, "replace_partitions", lambda df, *a: plans.append(moves(df)) or write(df, *a))
+    stream = S.flow_stream(spark, S.single_file_glob(f"{sf001}/flows.parquet"))
+    S.flows_dedup(stream, str(tmp_path))
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1]
