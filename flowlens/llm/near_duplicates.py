@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from flowlens.llm.components import connected
-from flowlens.llm.frames import free_name, pieces, read_documents, stored, texts_of, with_text_column
+from flowlens.llm.frames import free_name, looked_up, pieces, read_documents, stored, texts_of, with_text_column
 from flowlens.llm.words import PLAIN, mixed, numbered, shingles_of, words_of
 
 SHINGLE = 5
@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with probability 6e-5.
 BANDS, ROWS = 32, 6
 LEADERS = 3
+# Near copies from which their common text is taken, and how many common texts are sent to every task.
+_SAMPLE, _SENT = 128, 256
 # Darts expected per signature: all coordinates are hit in 98 of 100 documents, the others get more.
 _DARTS = BANDS * ROWS * (math.log(BANDS * ROWS) + 4)
 _UNHIT = np.uint64(2 ** 64 - 1)
@@ -170,6 +172,83 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _common(members: pa.Table) -> pa.Table:
+    """The regions of several near copies, sorted, and how rare it is to change them.
+
+    Regions that most copies have make up the common text. They hold the
+    complement of the number of copies without them, so they are negative;
+    others hold the number of copies with them.
+    """
+    keys, counts = np.unique(regions_of(pa.concat_arrays(members.column("text").chunks))[0], return_counts=True)
+    times = np.where(counts > len(members) / 2, ~(len(members) - counts), counts).astype(np.int16)
+    known = times != 1
+    return pa.table({"anchor": members.column("anchor")[:1], "regions": pa.array([keys[known].tobytes()], pa.binary()),
+                     "times": pa.array([times[known].tobytes()], pa.binary())})
+
+
+def _changes():
+    """Per text, the regions in which it differs from the common text, those that few copies change first."""
+    def compute(batch: pa.RecordBatch) -> pa.Array:
+        keys, _, totals = regions_of(texts_of(batch, "text"))
+        common = (batch.column(batch.schema.get_field_index(name)).to_pylist() for name in ("regions", "times"))
+        out = []
+        for own, regions, times in zip(np.split(keys, np.cumsum(totals)[:-1]), *common):
+            regions, times = np.frombuffer(regions, np.uint64), np.frombuffer(times, np.int16)
+            lacking = (times < 0) & ~np.isin(regions, own)
+            added = own[~np.isin(own, regions[times < 0])]
+            at = np.minimum(np.searchsorted(regions, added), max(len(regions) - 1, 0))
+            seen = np.where(regions[at] == added, times[at], 1) if len(regions) else np.ones(len(added), np.int16)
+            changes = np.concatenate([added, regions[lacking]])
+            order = np.lexsort((changes, np.concatenate([seen, ~times[lacking]])))
+            out.append((changes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        return pa.array(out, pa.list_(pa.int32()))
+    return compute
+
+
+def pairs_by_changes(members: DataFrame, leaders: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Candidate pairs (``one``, ``other``) of bucket members that changed enough of a common text alike.
+
+    Near copies of one text share most regions, so these don't tell which of
+    them are similar to each other; their changes against the common text do.
+    Two texts differ in the changes that only one of them has. Let a member's
+    ``surplus`` be its number of changes less ``(1 - least) / (1 + least)``
+    times its weight: a pair is similar exactly if it shares at least half the
+    sum of its surpluses. If that is not positive, both are similar to the
+    member of least surplus. All other similar pairs share one of the first
+    changes of both, before too few are left. This holds for any common text
+    and any order of changes, so a sample of the members will do for these.
+    """
+    anchors = leaders.where("place = 1").select("bucket", F.col("one.group").alias("anchor"))
+    own = stored(members.join(anchors, "bucket").select("anchor", "one", F.col("one.node").alias("id"))
+                 .dropDuplicates(["anchor", "id"]), "anchored")
+    any_order = Window.partitionBy("anchor").orderBy(F.xxhash64("id"), "id")
+    sample = own.select("anchor", "id").withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= _SAMPLE)
+    common = stored(sample.join(texts, "id").select("anchor", "text").groupBy("anchor")
+                    .applyInArrow(_common, "anchor long, regions binary, times binary"), "common-texts")
+    compared = looked_up(own.join(texts, "id"), common, ["anchor"], F.col("id"), _SENT)
+    changed = stored(with_text_column(compared, "changes", ArrayType(IntegerType()), "text", _changes).select(
+        "anchor", "id", "one", "changes",
+        (F.size("changes") - F.col("one.weight") * ((1 - least) / (1 + least)) - 1e-6).alias("surplus")), "changes")
+    nearest = stored(changed.groupBy("anchor").agg(F.min("surplus").alias("low"), F.min_by("one", F.struct("surplus", "id")).alias("other")),
+                     "nearest")
+    placed = looked_up(changed, nearest, ["anchor"], F.col("id"))
+    # Of any other pair, one member at least lies outside.
+    outside = F.col("surplus") + F.col("low") > 0
+    beyond = stored(placed.where(outside).groupBy("anchor").agg(F.min("surplus").alias("high")), "beyond")
+    inner = looked_up(changed, beyond, ["anchor"], F.col("id")).where("high is not null")
+
+    def first_changes(rows: DataFrame, bound: str, name: str) -> DataFrame:
+        """The changes of which a similar pair shares one, if the other surplus is ``bound`` or more."""
+        wanted = F.size("changes") - F.ceil((F.col("surplus") + F.col(bound)) / 2) + 1
+        return rows.select("anchor", F.col("one").alias(name), (F.size("changes") - F.col("surplus") / 2).alias(f"{name}_last"),
+                           (F.col("surplus") / 2).alias(f"{name}_half"),
+                           F.posexplode(F.slice("changes", F.lit(1), F.greatest(wanted, F.lit(0)).cast("int"))).alias(f"{name}_at", "change"))
+
+    alike = first_changes(placed.where(outside), "low", "one").join(first_changes(inner, "high", "other"), ["anchor", "change"])
+    alike = alike.where("one_at <= one_last - other_half and other_at <= other_last - one_half")
+    return placed.where(~outside).select("one", "other").union(alike.select("one", "other"))
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with ``class_id``, the smallest id in its group of near-duplicates.
@@ -185,8 +264,8 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     are then compared with its ``LEADERS`` most central ones, and in buckets
     that still hold several groups with the next leaders, until a turn links
     nothing; so thousands of near copies fall into one group at a few
-    comparisons each. At last all members of a bucket that are still in
-    different groups are compared with each other.
+    comparisons each. At last those members of a bucket that are still in
+    different groups are compared if they changed enough alike.
     """
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(with_text_column(own, "s", SIGNED, "text", _sign("text")).select("id", "s.*"), "signatures")
@@ -222,17 +301,18 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         unsettled = one.join(spread.where("low < high").select("bucket"), "bucket", "left_semi")
         order = Window.partitionBy("bucket").orderBy(F.desc("central"), "one.node")
         leaders = unsettled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (turn + 1) * LEADERS)
-        leaders = leaders.where(F.col("place") > turn * LEADERS).select("bucket", F.col("one").alias("other"))
-        links = compared("one", "other", unsettled.join(leaders, "bucket"))
+        new = leaders.where(F.col("place") > turn * LEADERS).select("bucket", F.col("one").alias("other"))
+        links = compared("one", "other", unsettled.join(new, "bucket"))
         if groups is not None and links.isEmpty():
             break
         groups = connected(links if groups is None else links.union(groups.toDF("a", "b")))
-    # Of two members in different groups, one at least is outside the bucket's largest group.
-    sizes = unsettled.groupBy("bucket", F.col("one.group").alias("group")).count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    rest = stored(unsettled.join(largest, "bucket").drop("central"), "unsettled")
-    pairs = rest.where("one.group != largest").drop("largest").join(rest.withColumnRenamed("one", "other"), "bucket")
-    links = compared("one", "other", pairs.where("other.group = largest or one.node < other.node"))
+    # All leaders so far were compared with every member of their bucket.
+    leaders = stored(leaders, "leaders")
+    done = leaders.select("bucket", F.col("one.node").alias("node"))
+    rest = unsettled.withColumn("node", F.col("one.node")).join(done, ["bucket", "node"], "left_anti").select("bucket", "one")
+    spread = rest.groupBy("bucket").agg(F.min("one.group").alias("low"), F.max("one.group").alias("high"))
+    rest = stored(rest.join(spread.where("low < high").select("bucket"), "bucket", "left_semi"), "unsettled")
+    links = compared("one", "other", pairs_by_changes(rest, leaders, texts, similarity))
     groups = connected(links.union(groups.toDF("a", "b")))
     return nodes.join(groups, "node", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("group", "node").alias("class_id"))
