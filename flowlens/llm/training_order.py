@@ -100,6 +100,18 @@ def packed_sequences(docs: DataFrame, ranks: bytes, text: str = "text", length:
     return docs.select(text).mapInArrow(pack, "part int, number long, ids binary")
 
 
+def sent_by_shard(slot: np.ndarray, ids: pa.Array, shard_slots: int) -> pa.RecordBatch:
+    """One compressed row per shard with all sequences that go there, as they take most of the shuffle's disk space."""
+    codec = pa.Codec("zstd")
+    by_slot = np.argsort(slot)
+    slot, ids = slot[by_slot], ids.take(pa.array(by_slot)).to_pylist()
+    shards, starts = np.unique(slot // shard_slots, return_index=True)
+    runs = list(zip(starts, np.append(starts[1:], len(slot))))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards.astype(np.int32)), pa.array([slot[i:j].tobytes() for i, j in runs], pa.binary()),
+         pa.array([codec.compress(b"".join(ids[i:j]), asbytes=True) for i, j in runs], pa.binary())], ["shard", "slots", "ids"])
+
+
 def write_in_training_order(docs: DataFrame, ranks: bytes, key: int, text: str = "text", length: int = LENGTH,
                             shard_slots: int = SHARD_SLOTS) -> tuple[TrainingOrder, DataFrame]:
     """Write all sequences to shards and list them: ``slot``, ``shard``, ``offset`` in bytes and ``n_tokens``.
@@ -115,29 +127,33 @@ def write_in_training_order(docs: DataFrame, ranks: bytes, key: int, text: str =
     starts = dict(zip(parts, np.cumsum([0, *(sizes[p] for p in parts)]).tolist()))
     order = TrainingOrder(mounted(scratch_path(spark, "training-order")), sum(sizes.values()), length, shard_slots)
     sent = spark.sparkContext.broadcast(starts)
+    stride = length * _WIDTH.itemsize
 
     def place(batches):
         for batch in batches:
             first = np.array([sent.value[p] for p in batch.column(0).to_pylist()], np.int64)
             slot = slots_of(first + batch.column(1).to_numpy(), order.count, key)
-            yield pa.RecordBatch.from_arrays([pa.array((slot // shard_slots).astype(np.int32)), pa.array(slot), batch.column(2)],
-                                             ["shard", "slot", "ids"])
+            yield sent_by_shard(slot, batch.column(2), shard_slots)
 
     def write(table: pa.Table) -> pa.Table:
-        table = table.sort_by("slot")
+        codec = pa.Codec("zstd")
+        slots = [np.frombuffer(x, np.int64) for x in table.column("slots").to_pylist()]
+        ids = [np.frombuffer(codec.decompress(x, len(s) * stride, asbytes=True), _WIDTH).reshape(-1, length)
+               for x, s in zip(table.column("ids").to_pylist(), slots)]
+        slot = np.concatenate(slots)
+        by_slot = np.argsort(slot)
         shard = table.column("shard")[0].as_py()
         os.makedirs(order.folder, exist_ok=True)
         draft = f"{order.folder}/{uuid.uuid4().hex}"
         with open(draft, "wb") as file:
-            for ids in table.column("ids"):
-                file.write(ids.as_buffer())
+            file.write(np.concatenate(ids)[by_slot].tobytes())
         os.replace(draft, f"{order.folder}/{shard:07d}.bin")
-        return table.select(["slot", "shard"])
+        return pa.table({"slot": slot[by_slot], "shard": np.full(len(slot), shard, np.int32)})
 
-    placed = sequences.select("part", "number", "ids").mapInArrow(place, "shard int, slot long, ids binary")
+    placed = sequences.select("part", "number", "ids").mapInArrow(place, "shard int, slots binary, ids binary")
     written = placed.groupBy("shard").applyInArrow(write, "slot long, shard int")
     return order, stored(written, "slots").select(
-        "slot", "shard", (F.col("slot") % shard_slots * length * _WIDTH.itemsize).alias("offset"), F.lit(length).alias("n_tokens"))
+        "slot", "shard", (F.col("slot") % shard_slots * stride).alias("offset"), F.lit(length).alias("n_tokens"))
 
 
 def shuffled_training_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

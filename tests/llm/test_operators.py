@@ -361,3 +361,10 @@ def test_training_order_is_a_permutation_and_resumes(docs, ranks):
     found.pop(training_order.END)
     assert found == expected
     assert list(training_order.write_in_training_order(docs.limit(0), ranks, key=3)[0].read()) == []
+
+
+def test_sequences_are_sent_compressed():
+    ids = np.random.default_rng(1).integers(0, 300, (200, 1024)).astype("<u2")
+    sent = training_order.sent_by_shard(np.arange(200)[::-1], pa.array([row.tobytes() for row in ids]), 100)
+    assert sent.column("shard").to_pylist() == [0, 1]
+    assert sum(map(len, sent.column("ids").to_pylist())) < 0.7 * ids.nbytes
